@@ -109,5 +109,8 @@ def round_to_integer(c: ColumnOrName) -> Column:
 
 
 def load_timestamp(run_ts: dt.datetime) -> Column:
-    """The run's load instant as a zone-less timestamp, fixed once per run."""
-    return F.lit(run_ts).cast("timestamp_ntz")
+    """The run's load instant as a zone-less timestamp, fixed once per run.
+
+    Passed as text so no calendar or time-zone conversion touches it.
+    """
+    return F.lit(run_ts.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -40,8 +40,9 @@ def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
 
 
 def fill_sentinel(df: DataFrame, column: str, value) -> DataFrame:
-    """Replace NULLs in ``column`` with a marker value."""
-    return df.withColumn(column, F.coalesce(F.col(column), F.lit(value)))
+    """Replace NULLs in ``column`` with a marker value (a literal or a Column)."""
+    marker = value if isinstance(value, Column) else F.lit(value)
+    return df.withColumn(column, F.coalesce(F.col(column), marker))
 
 
 def delete_where(df: DataFrame, predicate: Column) -> DataFrame:

@@ -62,6 +62,15 @@ from starloom.sources.regional import Sources
 # a real day equal to it is treated as missing too.
 SENTINEL_DAY = dt.date(1111, 1, 1)
 
+
+def sentinel_day():
+    """The sentinel as a date literal.
+
+    Built from text: Python date objects reach the JVM through the hybrid
+    Julian calendar, which shifts days this early by a week.
+    """
+    return F.lit(SENTINEL_DAY.isoformat()).cast("date")
+
 # Text date formats of the West region, tried in this order.
 WYR_DATE_FORMATS = ["MM-dd-yyyy", "dd-MM-yyyy", "yyyy-MM-dd"]
 
@@ -134,14 +143,13 @@ def extract_wyr(src: Sources) -> DataFrame:
 
 def missing_day(column: str = "admission_date"):
     """A missing admission day: NULL, or the sentinel day."""
-    return F.col(column).isNull() | (to_day(column) == F.lit(SENTINEL_DAY))
+    return F.col(column).isNull() | (to_day(column) == sentinel_day())
 
 
 def cleanse(stacked: DataFrame) -> DataFrame:
     """Stage 1 cleansing: drop missing days, fold case, keep the calendar day, conform status."""
-    filled = fill_sentinel(stacked, "admission_date",
-                           dt.datetime.combine(SENTINEL_DAY, dt.time()))
-    kept = delete_where(filled, to_day("admission_date") == F.lit(SENTINEL_DAY))
+    filled = fill_sentinel(stacked, "admission_date", sentinel_day().cast("timestamp_ntz"))
+    kept = delete_where(filled, to_day("admission_date") == sentinel_day())
     folded = update_where(kept, {**{c: fold_case(c) for c in TEXT_COLUMNS},
                                  "admission_date": to_day("admission_date")})
     return recode_values(folded, "bed_status", STATUS_RECODE)
@@ -210,7 +218,7 @@ class OccupancyMart:
     @cached_property
     def date_errors(self) -> DataFrame:
         """Numbered log of rows with a missing day, in raw case and without town."""
-        columns = [F.lit(SENTINEL_DAY).alias("admission_date"), "bed_status", "ward_capacity",
+        columns = [sentinel_day().alias("admission_date"), "bed_status", "ward_capacity",
                    "ward_id", "ward_name", "care_centre_name", "datasource"]
         return quarantine_rows(self.stacked, missing_day(), columns, "error_id", LOG_ORDER)
 
@@ -399,7 +407,7 @@ def rejected_stage_rows(spark: SparkSession, location: str) -> DataFrame:
     return mart(spark, location).rejects
 
 
-def report_view(spark: SparkSession, location: str) -> DataFrame:
+def published_report(spark: SparkSession, location: str) -> DataFrame:
     """The denormalised occupancy report, published as a temporary view."""
     report = mart(spark, location).report
     report.createOrReplaceTempView(REPORT_VIEW)
