@@ -79,13 +79,15 @@ def merge_facts_since(kept: DataFrame, recomputed: DataFrame, grain: Sequence[st
     Both inputs carry the grain columns.  Rerunning with the same input changes
     nothing.
     """
-    fresh = recomputed.filter(F.col(day) >= F.lit(since))
-    old = kept.filter(F.col(day) >= F.lit(since))
+    since_day = F.lit(since.isoformat()).cast("date")
+    fresh = recomputed.filter(F.col(day) >= since_day)
+    old = kept.filter(F.col(day) >= since_day)
     keys = old.select(*grain, key)
+    fresh = fresh.drop(key)
     matched = fresh.join(keys, list(grain), "inner")
-    unmatched = fresh.join(keys, list(grain), "left_anti")
+    unmatched = fresh.join(keys.select(*grain), list(grain), "left_anti")
     numbered = assign_keys(unmatched, key, list(order_by), start=next_key_after(kept, key))
-    before = kept.filter(F.col(day) < F.lit(since))
+    before = kept.filter(F.col(day) < since_day)
     columns = kept.columns
     return before.select(*columns).unionByName(matched.select(*columns)).unionByName(
         numbered.select(*columns))
