@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import fold_case, month_number, year_number
 from starloom.operators.approx import approx_distinct, approx_quantiles
-from starloom.operators.conform import union_sources
+from starloom.operators.conform import join_small, union_sources
 from starloom.plans.occupancy import mart, nyr_beds, wyr_admission_day, wyr_beds
 from starloom.plans.source_checks import EARLIEST_PLAUSIBLE_DAY, MICROS_PER_HOUR
 from starloom.sources.regional import Sources
@@ -25,14 +25,14 @@ QUANTILE_ACCURACY = 10_000
 
 def admitted_beds(src: Sources) -> DataFrame:
     """Extract rows of both regions with their bed, centre and admission day."""
-    nyr = (src["nyr_admission"].select("bed_id", "admission_date")
-           .join(nyr_beds(src), "bed_id")
+    nyr = (join_small(src["nyr_admission"].select("bed_id", "admission_date"), nyr_beds(src),
+                      "bed_id")
            .select(F.lit("NYR").alias("datasource"), "bed_id", "admission_date",
                    "care_centre_name", "town"))
     reservations = src["wyr_reservation"].select(
         "reservation_id", wyr_admission_day().alias("admission_date"))
-    wyr = (src["wyr_bedassigned"].select("reservation_id", "bed_no")
-           .join(reservations, "reservation_id").join(wyr_beds(src), "bed_no")
+    wyr = (join_small(src["wyr_bedassigned"].select("reservation_id", "bed_no")
+                      .join(reservations, "reservation_id"), wyr_beds(src), "bed_no")
            .select(F.lit("WYR").alias("datasource"), F.col("bed_no").alias("bed_id"),
                    "admission_date", "care_centre_name", "town"))
     return union_sources([nyr, wyr]).filter(F.col("admission_date").isNotNull())

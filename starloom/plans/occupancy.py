@@ -16,9 +16,10 @@ Design notes for large inputs:
 
 * each source is read with a declared schema and only the columns a step uses;
 * the bed -> ward -> centre chain (the small side) is flattened first, and the
-  admissions join it once; Spark broadcasts that side when its measured size
-  is small and otherwise shuffles, with adaptive execution splitting the hot
-  bed that takes a tenth of all admissions;
+  admissions join it once; that side is broadcast when its counted size is
+  small (so the admissions, with the hot bed that takes a tenth of them, are
+  never shuffled for the join) and otherwise joined by shuffle, with adaptive
+  execution splitting skewed partitions;
 * cleansing is a chain of projections and filters that fuse into one stage;
 * the daily aggregate is partially aggregated before its shuffle;
 * only the stages that fan out to several consumers are pinned (the keyed
@@ -45,6 +46,7 @@ from starloom.operators.conform import (
     blank_text_to_null,
     delete_where,
     fill_sentinel,
+    join_small,
     recode_values,
     tag_source,
     union_sources,
@@ -124,7 +126,7 @@ def _finish_extract(rows: DataFrame, label: str) -> DataFrame:
 def extract_nyr(src: Sources) -> DataFrame:
     """Each North admission with its bed, ward and centre; orphans drop out, repeats stay."""
     admissions = src["nyr_admission"].select("bed_id", "admission_date")
-    return _finish_extract(admissions.join(nyr_beds(src), "bed_id"), "NYR")
+    return _finish_extract(join_small(admissions, nyr_beds(src), "bed_id"), "NYR")
 
 
 def wyr_admission_day(text_column: str = "admission_date"):
@@ -137,7 +139,7 @@ def extract_wyr(src: Sources) -> DataFrame:
     reservations = src["wyr_reservation"].select(
         "reservation_id", wyr_admission_day().alias("admission_date"))
     bridge = src["wyr_bedassigned"].select("reservation_id", "bed_no")
-    rows = bridge.join(reservations, "reservation_id").join(wyr_beds(src), "bed_no")
+    rows = join_small(bridge.join(reservations, "reservation_id"), wyr_beds(src), "bed_no")
     return _finish_extract(rows, "WYR")
 
 

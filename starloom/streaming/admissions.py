@@ -37,7 +37,7 @@ from starloom.plans.occupancy import (
     nyr_beds,
 )
 from starloom.functions import month_abbrev, percent, year_number
-from starloom.operators.conform import blank_text_to_null, tag_source
+from starloom.operators.conform import blank_text_to_null, join_small, tag_source
 from starloom.plans.source_checks import parse_outcomes
 from starloom.session import fresh_folder
 from starloom.sources.regional import SOURCE_SCHEMAS, Sources, table_path
@@ -110,7 +110,7 @@ def start_ward_occupancy(spark: SparkSession, location: str, sink: str, errors:
     """Arriving North admissions joined, cleansed and counted per day and ward."""
     arriving = read_stream(spark, location, "nyr_admission")
     beds = nyr_beds(Sources(spark, location))
-    joined = arriving.join(beds, "bed_id")
+    joined = join_small(arriving, beds, "bed_id")
     recent = joined.filter(missing_day() | (F.col("recorded_at") <= recording_deadline()))
     staged = blank_text_to_null(tag_source(recent, "NYR").select(*STAGE_COLUMNS), TEXT_COLUMNS)
 
