@@ -13,10 +13,11 @@ _HERE = Path(__file__).parent
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for the query whose job is named ``name``."""
-    body = (_HERE / f"{name}.sql").read_text()
-    if body.lstrip().upper().startswith("WITH"):
-        return body
-    return (_HERE / "occupancy_stages.sql").read_text() + "\n" + body
+    body = (_HERE / f"{name}.sql").read_text().strip()
+    stages = (_HERE / "occupancy_stages.sql").read_text().rstrip()
+    if body.upper().startswith("WITH "):
+        return stages + ",\n" + body[len("WITH "):]
+    return stages + "\n" + body
 
 
 def available() -> list[str]:
