@@ -88,6 +88,11 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
     ``large`` is neither shuffled nor skewed by hot keys; above that Spark plans
     a shuffled join, where adaptive execution splits skewed partitions.
     """
-    if small.count() <= max_rows:
+    if is_small(small, max_rows):
         small = F.broadcast(small)
     return large.join(small, on, how)
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
+    return df.limit(max_rows + 1).count() <= max_rows

@@ -11,20 +11,25 @@ from starloom.functions import indicator, percent
 
 
 def conditional_count(df: DataFrame, keys: Sequence[str], predicate: Column,
-                      name: str = "matches") -> DataFrame:
-    """Rows per group where ``predicate`` holds; groups with none give 0, NULL keys group together."""
-    return df.groupBy(*keys).agg(F.sum(indicator(predicate)).cast("long").alias(name))
+                      name: str = "matches", weight: str | None = None) -> DataFrame:
+    """Rows per group where ``predicate`` holds; groups with none give 0, NULL keys group together.
+
+    With ``weight``, each row stands for that many rows (pre-aggregated input).
+    """
+    hits = indicator(predicate) if weight is None else F.when(predicate, F.col(weight)).otherwise(0)
+    return df.groupBy(*keys).agg(F.sum(hits).cast("long").alias(name))
 
 
 def capacity_measures(df: DataFrame, keys: Sequence[str], predicate: Column, capacity: str,
-                      used: str = "used", free: str = "free", ratio: str = "ratio") -> DataFrame:
+                      used: str = "used", free: str = "free", ratio: str = "ratio",
+                      weight: str | None = None) -> DataFrame:
     """Used count per group, free = capacity - used, and the exact two-decimal percentage.
 
     ``capacity`` must be one of ``keys`` (it is an attribute of the group).
     ``free`` is NULL where capacity is NULL and may be negative; the ratio is
     NULL where capacity is 0 or NULL and is not clamped.
     """
-    counted = conditional_count(df, keys, predicate, used)
+    counted = conditional_count(df, keys, predicate, used, weight)
     return counted.withColumns({
         free: F.col(capacity) - F.col(used),
         ratio: percent(F.col(used), F.col(capacity)),

@@ -43,9 +43,11 @@ from starloom.functions import (
     year_number,
 )
 from starloom.operators.conform import (
+    BROADCAST_MAX_ROWS,
     blank_text_to_null,
     delete_where,
     fill_sentinel,
+    is_small,
     join_small,
     recode_values,
     tag_source,
@@ -98,6 +100,8 @@ REPORT_COLUMNS = ["report_id", "admission_date", "the_year", "the_month", "ward_
                   "care_centre_name", "town", "total_occupied_bed", "total_available_bed",
                   "bed_to_ward_ratio"]
 REPORT_VIEW = "bed_occupancy_report_v"
+# Row-count column of pre-aggregated stage rows.
+WEIGHT = "n"
 AUDIT_TABLE = "S1_STAGEAREA"
 
 
@@ -123,10 +127,11 @@ def _finish_extract(rows: DataFrame, label: str) -> DataFrame:
     return blank_text_to_null(tagged, TEXT_COLUMNS)
 
 
-def extract_nyr(src: Sources) -> DataFrame:
+def extract_nyr(src: Sources, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Each North admission with its bed, ward and centre; orphans drop out, repeats stay."""
     admissions = src["nyr_admission"].select("bed_id", "admission_date")
-    return _finish_extract(join_small(admissions, nyr_beds(src), "bed_id"), "NYR")
+    return _finish_extract(join_small(admissions, nyr_beds(src), "bed_id", max_rows=max_rows),
+                           "NYR")
 
 
 def wyr_admission_day(text_column: str = "admission_date"):
@@ -134,15 +139,56 @@ def wyr_admission_day(text_column: str = "admission_date"):
     return parse_date(F.col(text_column), WYR_DATE_FORMATS).cast("timestamp_ntz")
 
 
-def extract_wyr(src: Sources) -> DataFrame:
+def extract_wyr(src: Sources, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Each assigned bed of a West reservation with its ward and centre and parsed day."""
     reservations = src["wyr_reservation"].select(
         "reservation_id", wyr_admission_day().alias("admission_date"))
     bridge = src["wyr_bedassigned"].select("reservation_id", "bed_no")
-    rows = join_small(bridge.join(reservations, "reservation_id"), wyr_beds(src), "bed_no")
+    rows = join_small(bridge.join(reservations, "reservation_id"), wyr_beds(src), "bed_no",
+                      max_rows=max_rows)
     return _finish_extract(rows, "WYR")
 
 
+def nyr_day_counts(src: Sources) -> DataFrame:
+    """North admissions with a usable day, counted per (bed, day) before any join.
+
+    Partial aggregation runs in every scan task, so the hot bed that holds a
+    tenth of the admissions reaches the shuffle as at most one row per day
+    and task instead of as raw rows.
+    """
+    admissions = src["nyr_admission"].select("bed_id", "admission_date").filter(~missing_day())
+    return admissions.groupBy("bed_id", to_day("admission_date").alias("day")).agg(
+        F.count(F.lit(1)).alias(WEIGHT))
+
+
+def wyr_day_counts(src: Sources) -> DataFrame:
+    """West bed assignments with a usable parsed day, counted per (bed, day)."""
+    reservations = src["wyr_reservation"].select(
+        "reservation_id", wyr_admission_day().alias("admission_date"))
+    bridge = src["wyr_bedassigned"].select("reservation_id", "bed_no")
+    rows = bridge.join(reservations, "reservation_id").filter(~missing_day())
+    return rows.groupBy("bed_no", to_day("admission_date").alias("day")).agg(
+        F.count(F.lit(1)).alias(WEIGHT))
+
+
+def weighted_stack(src: Sources, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Stage rows with a usable day, one per (source, bed, day) with a row count ``n``.
+
+    The counts are joined to the flattened beds; that join moves at most one
+    row per bed and day, so it is shuffled safely when the beds are too many
+    to broadcast.
+    """
+    parts = []
+    for counts, beds, bed_key, label in [
+            (nyr_day_counts(src), nyr_beds(src), "bed_id", "NYR"),
+            (wyr_day_counts(src), wyr_beds(src), "bed_no", "WYR")]:
+        joined = join_small(counts, beds, bed_key, max_rows=max_rows)
+        rows = tag_source(joined.withColumn("admission_date", F.col("day").cast("timestamp_ntz")),
+                          label)
+        parts.append(blank_text_to_null(rows.select(*STAGE_COLUMNS, WEIGHT), TEXT_COLUMNS))
+    return union_sources(parts)
+
+
 def missing_day(column: str = "admission_date"):
     """A missing admission day: NULL, or the sentinel day."""
     return F.col(column).isNull() | (to_day(column) == sentinel_day())
@@ -157,11 +203,15 @@ def cleanse(stacked: DataFrame) -> DataFrame:
     return recode_values(folded, "bed_status", STATUS_RECODE)
 
 
-def daily_occupancy(cleansed: DataFrame) -> DataFrame:
-    """Stage 2: one row per day, ward and centre with occupied, available and percentage."""
+def daily_occupancy(cleansed: DataFrame, weight: str | None = None) -> DataFrame:
+    """Stage 2: one row per day, ward and centre with occupied, available and percentage.
+
+    ``weight`` names a row-count column when the input is pre-aggregated.
+    """
     measured = capacity_measures(
         cleansed, DAILY_KEYS, F.col("bed_status") == F.lit(OCCUPIED), "ward_capacity",
-        used="total_occupied_beds", free="total_available_beds", ratio="bed_to_ward_ratio")
+        used="total_occupied_beds", free="total_available_beds", ratio="bed_to_ward_ratio",
+        weight=weight)
     return measured.withColumns({
         "the_month": month_abbrev("admission_date"),
         "the_year": year_number("admission_date"),
@@ -197,9 +247,11 @@ class OccupancyMart:
     instead of recomputing the load.
     """
 
-    def __init__(self, sources: Sources, run_ts: dt.datetime = DEFAULT_RUN_TS):
+    def __init__(self, sources: Sources, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                 broadcast_max_rows: int = BROADCAST_MAX_ROWS):
         self.sources = sources
         self.run_ts = run_ts
+        self.broadcast_max_rows = broadcast_max_rows
 
     @property
     def spark(self) -> SparkSession:
@@ -207,11 +259,11 @@ class OccupancyMart:
 
     @cached_property
     def extract_nyr(self) -> DataFrame:
-        return extract_nyr(self.sources)
+        return extract_nyr(self.sources, self.broadcast_max_rows)
 
     @cached_property
     def extract_wyr(self) -> DataFrame:
-        return extract_wyr(self.sources)
+        return extract_wyr(self.sources, self.broadcast_max_rows)
 
     @cached_property
     def stacked(self) -> DataFrame:
@@ -250,7 +302,14 @@ class OccupancyMart:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return daily_occupancy(self.cleansed)
+        """Stage 2.  With beds small enough to broadcast, the cleansed rows are
+        aggregated directly (the admissions are never shuffled before the
+        aggregate); otherwise admissions are first counted per bed and day, so
+        the shuffled bed join carries no hot key."""
+        src, limit = self.sources, self.broadcast_max_rows
+        if is_small(nyr_beds(src), limit) and is_small(wyr_beds(src), limit):
+            return daily_occupancy(self.cleansed)
+        return daily_occupancy(cleanse(weighted_stack(src, limit)), weight=WEIGHT)
 
     @cached_property
     def keyed(self) -> DataFrame:
