@@ -132,3 +132,65 @@ def test_history_checks_flag_broken_rules(spark):
 def test_history_reports_are_consistent(spark, small, job):
     out = job(spark, small)
     assert out.count() > 0
+
+
+@pytest.fixture(scope="module")
+def extracts_and_history(spark, small):
+    df = spark.read.parquet(os.path.join(small, "ward_extracts.parquet"))
+    pdf = df.toPandas().astype(object).where(lambda x: x.notna(), None)
+    return df, pdf, brute_force_history(pdf)
+
+
+def _by_ward(history):
+    wards: dict = {}
+    for v in history:
+        wards.setdefault((v[1], v[2]), []).append(v)
+    for versions in wards.values():
+        versions.sort(key=lambda v: v[5])
+    return wards
+
+
+def test_changed_and_new_wards_match_brute_force(spark, extracts_and_history):
+    df, _, history = extracts_and_history
+    changed, new = [], []
+    for (ds, no), versions in _by_ward(history).items():
+        first = versions[0]
+        new.append((first[5], ds, no, first[3], first[4]))
+        for prev, cur in zip(versions, versions[1:]):
+            changed.append((cur[5], ds, no, prev[4], cur[4]))
+    hist = ward_history.ward_history(df)
+    assert _collect(ward_history.capacity_changes(hist)) == sorted(changed, key=repr)
+    assert _collect(ward_history.first_versions(hist)) == sorted(new, key=repr)
+
+
+def test_capacity_timeline_matches_brute_force(spark, extracts_and_history):
+    df, pdf, history = extracts_and_history
+    runs = sorted({pd.Timestamp(t).normalize().to_pydatetime() for t in pdf["extracted_at"]})
+    sources = sorted(set(pdf["datasource"]))
+    expected = []
+    for run in runs:
+        for ds in sources:
+            open_caps = [v[4] for v in history if v[1] == ds and v[5] <= run
+                         and (v[6] is None or run < v[6])]
+            known = [c for c in open_caps if c is not None]
+            expected.append((run, ds, len(open_caps), sum(known) if known else None))
+    got = ward_history.capacity_after_runs(df, ward_history.ward_history(df))
+    assert _collect(got) == sorted(expected, key=repr)
+
+
+def test_capacity_as_of_matches_brute_force(spark, small, extracts_and_history):
+    from starloom.plans.occupancy import mart
+    df, _, history = extracts_and_history
+    keyed = mart(spark, small).keyed
+    wards = _by_ward(history)
+    expected = []
+    for r in keyed.select("stage_id", "datasource", "ward_no", "admission_date").collect():
+        t = dt.datetime.combine(r["admission_date"], dt.time())
+        hit = (None, None)
+        for i, v in enumerate(wards.get((r["datasource"], r["ward_no"]), [])):
+            starts = i == 0 or v[5] <= t
+            if starts and (v[6] is None or t < v[6]):
+                hit = (v[0], v[4])
+        expected.append((r["stage_id"], r["datasource"], r["ward_no"], r["admission_date"], *hit))
+    got = ward_history.capacity_as_of(keyed, ward_history.ward_history(df))
+    assert _collect(got) == sorted(expected, key=repr)
