@@ -14,6 +14,10 @@ every step stays distributed:
    is bounded by the partition count, not by the data -- turn the counts into
    running offsets and broadcast them back.
 
+Inputs proven small by a bounded count (at most ``SINGLE_TASK_MAX_ROWS`` rows,
+such as a time or care-centre dimension) are numbered by one ``row_number``
+window instead, which skips the checkpoint.
+
 Rows that tie on the ordering may swap keys between runs, so callers order by a
 total key, or by every column when tied rows are identical.
 """
@@ -25,6 +29,9 @@ from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_root
 
+# Inputs up to this many rows are numbered in a single task.
+SINGLE_TASK_MAX_ROWS = 100_000
+
 _PID = "__key_pid"
 _POS = "__key_pos"
 
@@ -48,20 +55,25 @@ def pin_ranges(df: DataFrame, order_by: list[str | Column],
 
 
 def assign_keys(df: DataFrame, name: str, order_by: list[str | Column], start: int | Column = 1,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None,
+                single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
     ``start`` may be a literal or a one-value Column expression such as the
     highest existing key plus one (see :func:`next_key_after`).  The key column
     comes first; the other columns keep their order.
     """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if single_task_max_rows and df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+        numbered = df.withColumn(name, (F.row_number().over(Window.orderBy(*sort_columns(order_by)))
+                                        + start_col - 1).cast("long"))
+        return numbered.select(name, *[c for c in df.columns if c != name])
     pinned = pin_ranges(df, order_by, num_partitions)
     per_partition = pinned.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = per_partition.select(
         _PID,
         (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__offset"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     local = F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)
     keyed = pinned.join(F.broadcast(offsets), _PID, "inner").withColumn(
         name, (start_col + F.coalesce(F.col("__offset"), F.lit(0)) + local).cast("long"))
