@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import month_abbrev, year_number
-from starloom.operators.keys import assign_keys, next_key_after
+from starloom.operators.keys import SINGLE_TASK_MAX_ROWS, assign_keys, next_key_after
 
 
 def distinct_members(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,18 +20,7 @@ def time_dimension(df: DataFrame, date: str, key: str = "time_id") -> DataFrame:
     """Keyed distinct days of ``date`` with month abbreviation and year, in day order."""
     days = distinct_members(df.filter(F.col(date).isNotNull()), [date])
     attrs = days.withColumns({"the_month": month_abbrev(date), "the_year": year_number(date)})
-    return assign_keys(attrs, key, [date])
-
-
-def null_safe_match(left: DataFrame, right: DataFrame, columns: Sequence[str],
-                    null_safe: Sequence[str] = ()) -> Column:
-    """Join condition equal on ``columns``, NULL-safe on ``null_safe``."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & (left[c] == right[c])
-    for c in null_safe:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
+    return assign_keys(attrs, key, [date], single_task_max_rows=SINGLE_TASK_MAX_ROWS)
 
 
 def new_members(incoming: DataFrame, existing: DataFrame, columns: Sequence[str],
@@ -58,9 +47,10 @@ def build_dimension(incoming: DataFrame, natural_key: Sequence[str], key: str,
     order = list(natural_key) + list(null_safe)
     members = distinct_members(incoming, order)
     if existing is None:
-        return assign_keys(members, key, order)
+        return assign_keys(members, key, order, single_task_max_rows=SINGLE_TASK_MAX_ROWS)
     fresh = new_members(members, existing.select(*order), natural_key, null_safe)
-    added = assign_keys(fresh, key, order, start=next_key_after(existing, key))
+    added = assign_keys(fresh, key, order, start=next_key_after(existing, key),
+                        single_task_max_rows=SINGLE_TASK_MAX_ROWS)
     return existing.select(key, *order).unionByName(added)
 
 

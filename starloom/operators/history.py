@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import load_timestamp
-from starloom.operators.keys import assign_keys, next_key_after
+from starloom.operators.keys import SINGLE_TASK_MAX_ROWS, assign_keys, next_key_after
 
 
 def _open(df: DataFrame, valid_from: Column) -> DataFrame:
@@ -32,7 +32,7 @@ def first_load_versions(members: DataFrame, natural_key: Sequence[str], run_ts:
     """One open version per member, stamped with the load instant, keyed in natural-key order."""
     attrs = [c for c in members.columns]
     opened = _open(members, load_timestamp(run_ts))
-    keyed = assign_keys(opened, key, list(natural_key))
+    keyed = assign_keys(opened, key, list(natural_key), single_task_max_rows=SINGLE_TASK_MAX_ROWS)
     return keyed.select(key, *attrs, "valid_from", "valid_to", "current_flag")
 
 

@@ -14,9 +14,11 @@ every step stays distributed:
    is bounded by the partition count, not by the data -- turn the counts into
    running offsets and broadcast them back.
 
-Inputs proven small by a bounded count (at most ``SINGLE_TASK_MAX_ROWS`` rows,
-such as a time or care-centre dimension) are numbered by one ``row_number``
-window instead, which skips the checkpoint.
+Callers numbering a cheap input that is usually small (the members of a
+dimension, read from an already pinned stage) may pass
+``single_task_max_rows``: the input is counted up to that bound, and when it is
+proven smaller it is numbered by one ``row_number`` window, skipping the
+checkpoint.  The count recomputes the input, so expensive inputs leave it off.
 
 Rows that tie on the ordering may swap keys between runs, so callers order by a
 total key, or by every column when tied rows are identical.
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_root
 
-# Inputs up to this many rows are numbered in a single task.
+# Bound under which dimension members are numbered in a single task.
 SINGLE_TASK_MAX_ROWS = 100_000
 
 _PID = "__key_pid"
@@ -56,7 +58,7 @@ def pin_ranges(df: DataFrame, order_by: list[str | Column],
 
 def assign_keys(df: DataFrame, name: str, order_by: list[str | Column], start: int | Column = 1,
                 num_partitions: int | None = None,
-                single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
+                single_task_max_rows: int = 0) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
     ``start`` may be a literal or a one-value Column expression such as the

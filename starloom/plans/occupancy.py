@@ -57,7 +57,7 @@ from starloom.operators.conform import (
 from starloom.operators.dimensions import distinct_members, time_dimension
 from starloom.operators.facts import load_fact, star_join
 from starloom.operators.history import first_load_versions
-from starloom.operators.keys import assign_keys
+from starloom.operators.keys import SINGLE_TASK_MAX_ROWS, assign_keys
 from starloom.operators.measures import capacity_measures
 from starloom.operators.quality import any_null, audit_log, quarantine_rows
 from starloom.sources.regional import Sources
@@ -228,7 +228,8 @@ def centre_dimension(keyed: DataFrame) -> DataFrame:
     """Care-centre members: distinct folded (name, town) with a name, keyed by name then town."""
     members = distinct_members(keyed.filter(F.col("care_centre_name").isNotNull()),
                                ["care_centre_name", "town"])
-    return assign_keys(members, "care_centre_id", ["care_centre_name", "town"])
+    return assign_keys(members, "care_centre_id", ["care_centre_name", "town"],
+                       single_task_max_rows=SINGLE_TASK_MAX_ROWS)
 
 
 def ward_versions(keyed: DataFrame, run_ts: dt.datetime) -> DataFrame:
