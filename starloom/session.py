@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     Checkpoints (used to pin range-partitioned data before numbering it) and
     stored stage tables both live under it, so every executor can read them and
     a lost executor never loses a materialized stage.
+
+    A session running in local mode (one machine, so any folder is shared)
+    gets a fresh temporary folder when none is configured; on a cluster an
+    unset setting is an error, as a machine-local folder would lose data.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,8 +49,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        configured = tempfile.mkdtemp(prefix="starloom-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
