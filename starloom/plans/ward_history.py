@@ -1,8 +1,9 @@
 """Type 2 ward history from the 30-day ward extracts, and lookups against it.
 
 A run is every extract row sharing the calendar day of ``extracted_at``; its run
-time is that day at midnight.  Within a run exact repeats count once, and a
-ward with two different rows is skipped for that run (reported separately).
+time is that day at midnight.  Within a run, rows repeating the same ward, name
+and capacity count once (whatever their copy time), and a ward with two
+different rows is skipped for that run (reported separately).
 Names are upper-cased with empty text as NULL.  Capacity is the tracked
 attribute: a change, to or from NULL included, closes the open version and
 opens a new one; a rename alone or an absence changes nothing.
@@ -28,9 +29,9 @@ HISTORY_COLUMNS = ["ward_id", "datasource", "ward_no", "ward_name", "ward_capaci
 
 
 def extract_runs(extracts: DataFrame) -> DataFrame:
-    """Extract rows with their run time, exact repeats removed."""
-    return extracts.distinct().withColumn(
-        "run_ts", F.to_date("extracted_at").cast("timestamp_ntz"))
+    """One row per run and distinct (ward, raw name, capacity): repeats within a run removed."""
+    return extracts.select(F.to_date("extracted_at").cast("timestamp_ntz").alias("run_ts"),
+                           *WARD, "ward_name", "ward_capacity").distinct()
 
 
 def ward_appearances(extracts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -15,8 +15,8 @@ from starloom.plans import ward_history
 
 def brute_force_history(extracts: pd.DataFrame) -> list[tuple]:
     """Apply every run in order to an empty dimension, one ward row at a time."""
-    rows = extracts.drop_duplicates()
-    rows = rows.assign(run=pd.to_datetime(rows["extracted_at"]).dt.normalize())
+    rows = extracts.assign(run=pd.to_datetime(extracts["extracted_at"]).dt.normalize())
+    rows = rows.drop(columns=["extracted_at"]).drop_duplicates()
     versions: list[dict] = []
     current: dict[tuple, dict] = {}
     for run, group in sorted(rows.groupby("run"), key=lambda g: g[0]):
@@ -47,7 +47,8 @@ def brute_force_history(extracts: pd.DataFrame) -> list[tuple]:
 
 def _made_up_extracts():
     # Made-up ward extract rows for the test: a change to NULL and back, a
-    # rename alone, an absence, a ward first seen unnamed, a repeat and a conflict.
+    # rename alone, an absence, a ward first seen unnamed, repeats (one copied
+    # later in the same run) and a conflict.
     d = dt.datetime
     return [
         (d(2020, 1, 31, 2), "NYR", 1, "Icu", 10),
@@ -55,6 +56,7 @@ def _made_up_extracts():
         (d(2020, 1, 31, 2), "WYR", 1, "Rehab", 5),
         (d(2020, 1, 31, 3), "NYR", 2, None, 7),
         (d(2020, 3, 1, 2), "NYR", 1, "ICU", None),
+        (d(2020, 3, 1, 3), "NYR", 1, "ICU", None),
         (d(2020, 3, 1, 2), "NYR", 2, "", 7),
         (d(2020, 3, 1, 2), "WYR", 1, "Rehab Unit", 5),
         (d(2020, 3, 31, 2), "NYR", 1, "ICU", 10),
@@ -87,6 +89,12 @@ def test_replay_matches_brute_force_on_ward_extracts(spark, small):
     assert _collect(ward_history.ward_history(df)) == sorted(expected, key=repr)
 
 
+def test_replay_matches_brute_force_on_odd_rows(spark, odd):
+    df = spark.read.parquet(os.path.join(odd, "ward_extracts.parquet"))
+    expected = brute_force_history(df.toPandas().astype(object).where(lambda x: x.notna(), None))
+    assert _collect(ward_history.ward_history(df)) == sorted(expected, key=repr)
+
+
 def test_replay_equals_applying_runs_one_by_one(spark):
     rows = _made_up_extracts()
     df = spark.createDataFrame(rows, SCHEMA)
