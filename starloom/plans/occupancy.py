@@ -60,7 +60,9 @@ from starloom.operators.history import first_load_versions
 from starloom.operators.keys import SINGLE_TASK_MAX_ROWS, assign_keys
 from starloom.operators.measures import capacity_measures
 from starloom.operators.quality import any_null, audit_log, quarantine_rows
+from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
+from starloom.sources.sinks import stage_table
 
 # Marker written over a missing admission day before the rows are quarantined;
 # a real day equal to it is treated as missing too.
@@ -397,7 +399,13 @@ def mart(spark: SparkSession, location: str, run_ts: dt.datetime = DEFAULT_RUN_T
     return OccupancyMart(Sources(spark, location), run_ts)
 
 
-# Jobs: each takes a session and the folder holding the source tables.
+# Jobs: each takes a session and the folder holding the source tables.  Jobs
+# that produce a stage or a mart table store it in a fresh folder of their own
+# and return the stored copy.
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    return stage_table(df, fresh_folder(spark, name.replace("_", "-")), name)
+
 
 def north_extract(spark: SparkSession, location: str) -> DataFrame:
     """North admissions flattened with bed, ward and centre."""
@@ -410,63 +418,66 @@ def west_extract(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stacked_stage(spark: SparkSession, location: str) -> DataFrame:
-    """Both regional extracts in one staging table."""
-    return mart(spark, location).stacked
+    """Both regional extracts in one staging tab, stored and read back."""
+    return _stored(spark, mart(spark, location).stacked, "stacked_staging")
 
 
 def missing_date_log(spark: SparkSession, location: str) -> DataFrame:
-    """Numbered log of staged rows without a usable admission day."""
-    return mart(spark, location).date_errors
+    """Numbered log of staged rows without a usable admission d, stored and read back."""
+    return _stored(spark, mart(spark, location).date_errors, "date_error_log")
 
 
 def missing_value_log(spark: SparkSession, location: str) -> DataFrame:
-    """Numbered log of staged rows missing a required value."""
-    return mart(spark, location).other_errors
+    """Numbered log of staged rows missing a required val, stored and read back."""
+    return _stored(spark, mart(spark, location).other_errors, "other_error_log")
 
 
 def cleansed_stage(spark: SparkSession, location: str) -> DataFrame:
-    """Staging rows after cleansing."""
-    return mart(spark, location).cleansed
+    """Staging rows after cleansi, stored and read back."""
+    return _stored(spark, mart(spark, location).cleansed, "cleansed_staging")
 
 
 def cleansing_audit_log(spark: SparkSession, location: str) -> DataFrame:
-    """Audit trail of the cleansing updates."""
-    return mart(spark, location).audit_log
+    """Audit trail of the cleansing updat, stored and read back."""
+    return _stored(spark, mart(spark, location).audit_log, "update_audit_log")
 
 
 def daily_ward_stage(spark: SparkSession, location: str) -> DataFrame:
-    """Occupied and available beds per day, ward and centre."""
-    return mart(spark, location).daily
+    """Occupied and available beds per day, ward and cent, stored and read back."""
+    return _stored(spark, mart(spark, location).daily, "daily_ward_occupancy")
 
 
 def keyed_stage(spark: SparkSession, location: str) -> DataFrame:
-    """Daily ward rows numbered with a dense stage key."""
-    return mart(spark, location).keyed
+    """Daily ward rows numbered with a dense stage k, stored and read back."""
+    return _stored(spark, mart(spark, location).keyed, "staged_with_keys")
 
 
 def day_dimension(spark: SparkSession, location: str) -> DataFrame:
-    """Time dimension of the observed days."""
-    return mart(spark, location).time_dim
+    """Time dimension of the observed da, stored and read back."""
+    return _stored(spark, mart(spark, location).time_dim, "time_dimension")
 
 
 def care_centre_members(spark: SparkSession, location: str) -> DataFrame:
-    """Care-centre dimension."""
-    return mart(spark, location).centre_dim
+    """Care-centre dimensi, stored and read back."""
+    return _stored(spark, mart(spark, location).centre_dim, "care_centre_dimension")
 
 
 def ward_first_load(spark: SparkSession, location: str) -> DataFrame:
-    """Type 2 ward dimension as first loaded."""
-    return mart(spark, location).ward_dim
+    """Type 2 ward dimension as first load, stored and read back."""
+    return _stored(spark, mart(spark, location).ward_dim, "ward_dimension")
 
 
 def occupancy_fact(spark: SparkSession, location: str) -> DataFrame:
-    """The bed occupancy fact table."""
-    return mart(spark, location).fact
+    """The bed occupancy fact table, stored beside its rejected stage rows."""
+    m = mart(spark, location)
+    folder = fresh_folder(spark, "bed-occupancy-fact")
+    stage_table(m.rejects, folder, "fact_rejects")
+    return stage_table(m.fact, folder, "bed_occupancy_fact")
 
 
 def rejected_stage_rows(spark: SparkSession, location: str) -> DataFrame:
-    """Stage rows the fact could not load."""
-    return mart(spark, location).rejects
+    """Stage rows the fact could not lo, stored and read back."""
+    return _stored(spark, mart(spark, location).rejects, "fact_rejects")
 
 
 def published_report(spark: SparkSession, location: str) -> DataFrame:
