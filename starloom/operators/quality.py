@@ -175,9 +175,14 @@ def id_violations(table: str, df: DataFrame, id_column: str) -> DataFrame:
 
 def missing_parents(table: str, df: DataFrame, column: str, parent: DataFrame,
                     parent_key: str) -> DataFrame:
-    """Non-NULL references in ``column`` with no row in ``parent``."""
+    """Non-NULL references in ``column`` with no row in ``parent``.
+
+    References are counted per value first (map-side), so a value held by a
+    third of the rows reaches the anti join as one row per task.
+    """
     keys = parent.select(F.col(parent_key).alias("__parent")).distinct()
-    orphans = (df.filter(F.col(column).isNotNull())
-               .join(keys, F.col(column) == F.col("__parent"), "left_anti")
-               .agg(F.count(F.lit(1)).cast("long").alias("violations")))
+    per_value = (df.filter(F.col(column).isNotNull()).groupBy(column)
+                 .agg(F.count(F.lit(1)).alias("__n")))
+    orphans = (per_value.join(keys, F.col(column) == F.col("__parent"), "left_anti")
+               .agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("violations")))
     return _violation(table, column, "missing_parent", orphans)

@@ -23,29 +23,41 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def admitted_beds(src: Sources) -> DataFrame:
-    """Extract rows of both regions with their bed, centre and admission day."""
-    nyr = (join_small(src["nyr_admission"].select("bed_id", "admission_date"), nyr_beds(src),
-                      "bed_id")
-           .select(F.lit("NYR").alias("datasource"), "bed_id", "admission_date",
-                   "care_centre_name", "town"))
+def admitted_bed_months(src: Sources) -> DataFrame:
+    """Distinct (source, bed, year, month) admitted to in both regions, with the bed's centre.
+
+    Admissions are reduced to distinct bed-months before they meet the beds,
+    so the hot bed holding a tenth of all admissions reaches the join as one
+    row per month.
+    """
+    def months(df: DataFrame, bed: str) -> DataFrame:
+        return (df.filter(F.col("admission_date").isNotNull())
+                .select(F.col(bed).alias("bed_key"),
+                        year_number("admission_date").alias("the_year"),
+                        month_number("admission_date").alias("month_number"))
+                .distinct())
+
+    nyr = months(src["nyr_admission"], "bed_id")
     reservations = src["wyr_reservation"].select(
         "reservation_id", wyr_admission_day().alias("admission_date"))
-    wyr = (join_small(src["wyr_bedassigned"].select("reservation_id", "bed_no")
-                      .join(reservations, "reservation_id"), wyr_beds(src), "bed_no")
-           .select(F.lit("WYR").alias("datasource"), F.col("bed_no").alias("bed_id"),
-                   "admission_date", "care_centre_name", "town"))
-    return union_sources([nyr, wyr]).filter(F.col("admission_date").isNotNull())
+    wyr = months(src["wyr_bedassigned"].select("reservation_id", "bed_no")
+                 .join(reservations, "reservation_id"), "bed_no")
+    parts = []
+    for bed_months, beds, bed_key, label in [(nyr, nyr_beds(src), "bed_id", "NYR"),
+                                             (wyr, wyr_beds(src), "bed_no", "WYR")]:
+        placed = join_small(bed_months, beds.withColumnRenamed(bed_key, "bed_key"), "bed_key")
+        parts.append(placed.select(F.lit(label).alias("datasource"),
+                                   F.col("bed_key").alias("bed_id"), "the_year", "month_number",
+                                   "care_centre_name", "town"))
+    return union_sources(parts)
 
 
 def distinct_beds_per_centre_month(src: Sources) -> DataFrame:
     """Estimated distinct beds admitted to per centre and month, both regions."""
-    rows = admitted_beds(src).select(
+    rows = admitted_bed_months(src).select(
         fold_case(F.nullif("care_centre_name", F.lit(""))).alias("care_centre_name"),
         fold_case(F.nullif("town", F.lit(""))).alias("town"),
-        year_number("admission_date").alias("the_year"),
-        month_number("admission_date").alias("month_number"),
-        "datasource", "bed_id")
+        "the_year", "month_number", "datasource", "bed_id")
     return approx_distinct(rows, ["care_centre_name", "town", "the_year", "month_number"],
                            F.struct("datasource", "bed_id"), "distinct_beds", DISTINCT_RSD)
 
