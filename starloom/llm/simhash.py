@@ -5,7 +5,7 @@ of ``d + 1`` segments, always hold a segment from which every chain of ``l``
 consecutive segments differs in at most ``l * d / (d + 1)`` bits.  The search
 applies this for growing chains: after each length only the fingerprints that
 share such a chain with another one are kept, and the full distance is checked
-for these alone.
+for these alone.  Distances up to 2 are supported.
 
 No step compares the members of a group in pairs.  A chain with a budget of one
 bit is looked up under all its one-bit masks, and two fingerprints at distance
@@ -81,31 +81,46 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def _chain_keys(max_distance: int, length: int) -> Column:
-    """Keys that two fingerprints share if a chain of ``length`` segments is within its budget."""
+def _spread(df: DataFrame) -> DataFrame:
+    """Deal a small stored table to all tasks before its rows are multiplied."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                          "fingerprint")
+
+
+def _in_chains(prints: DataFrame, max_distance: int) -> DataFrame:
+    """The fingerprints that share a chain within its budget with another fingerprint.
+
+    A chain starts with an equal segment.  For distance 2 the next segment may
+    differ in one bit, so it is looked up with each of its bits masked.
+    """
     segments = max_distance + 1
     edges = [BITS * i // segments for i in range(segments + 1)]
-    budget = length * max_distance // segments
-    keys = []
-    for first in range(segments):
-        positions = [bit for i in range(length)
-                     for bit in range(edges[(first + i) % segments],
-                                      edges[(first + i) % segments + 1])]
-        chain = sum(1 << bit for bit in positions)
-        for left_out in (positions if budget else [None]):
-            mask = chain if left_out is None else chain & ~(1 << left_out)
-            tag = first * BITS + (0 if left_out is None else left_out)
-            keys.append(F.struct(F.lit(tag).alias("tag"),
-                                 F.col("fingerprint").bitwiseAND(F.lit(_signed(mask)))
-                                 .alias("value")))
-    return F.explode(F.array(*keys))
-
-
-def _sharing_a_chain(prints: DataFrame, max_distance: int, length: int) -> DataFrame:
-    keyed = prints.select("fingerprint", _chain_keys(max_distance, length).alias("key")) \
-        .select("fingerprint", "key.tag", "key.value")
-    shared = keyed.groupBy("tag", "value").count().where("count > 1").drop("count")
-    return keyed.join(shared, ["tag", "value"]).select("fingerprint").distinct()
+    positions = [range(edges[i], edges[i + 1]) for i in range(segments)]
+
+    def shared(keyed: DataFrame) -> DataFrame:
+        repeated = keyed.groupBy("first", "masked", "value").count().where("count > 1")
+        return keyed.join(repeated.drop("count"), ["first", "masked", "value"]) \
+            .select("fingerprint", "first").distinct()
+
+    def key(masked: int, bits: list[int]) -> Column:
+        kept = F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))))
+        return F.struct(F.lit(masked).alias("masked"), kept.alias("value"))
+
+    starts = F.explode(F.array(*(F.struct(F.lit(i).alias("first"), key(-1, [*p]).alias("key"))
+                                 for i, p in enumerate(positions))))
+    chains = stored(shared(_spread(prints).select("fingerprint", starts.alias("start"))
+                           .select("fingerprint", "start.first", "start.key.*")), "chains-1")
+    if max_distance == 2:
+        masks = F.lit(None)
+        for i, p in enumerate(positions):
+            following = positions[(i + 1) % segments]
+            masks = F.when(F.col("first") == i, F.array(*(
+                key(out, [*p, *(b for b in following if b != out)]) for out in following))) \
+                .otherwise(masks)
+        chains = stored(shared(_spread(chains).select("fingerprint", "first", F.explode(masks)
+                                                      .alias("key"))
+                               .select("fingerprint", "first", "key.*")), "chains-2")
+    return chains.select("fingerprint").distinct()
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -120,8 +135,7 @@ def close_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
     if max_distance == 0:
         return prints.select(F.col("fingerprint").alias("a"), F.col("fingerprint").alias("b")) \
             .where("false")
-    for length in range(1, max_distance + 1):
-        prints = stored(_sharing_a_chain(prints, max_distance, length), f"chains-{length}")
+    prints = _in_chains(prints, max_distance)
     whole, flips = F.col("fingerprint"), [F.lit(_signed(1 << bit)) for bit in range(BITS)]
     if max_distance == 1:
         meeting = [F.struct(F.lit(bit).alias("tag"), whole.bitwiseAND(F.lit(_signed(~(1 << bit)
@@ -130,7 +144,7 @@ def close_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         meeting = [F.struct(F.lit(0).alias("tag"), whole.alias("value"))] + [
             F.struct(F.lit(0).alias("tag"), whole.bitwiseXOR(flip).alias("value"))
             for flip in flips]
-    met = (prints.select("fingerprint", F.explode(F.array(*meeting)).alias("key"))
+    met = (_spread(prints).select("fingerprint", F.explode(F.array(*meeting)).alias("key"))
            .groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
            .where(F.size("members") > 1))
     return (met.select(F.array_min("members").alias("a"), F.explode("members").alias("b"))
