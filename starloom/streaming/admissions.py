@@ -6,10 +6,10 @@ folder per micro-batch id, overwriting that folder.  A restart replays the
 last uncommitted batch with the same id and the same rows, so it overwrites
 rather than duplicates: every row is counted exactly once.
 
-* :func:`start_daily_admissions` keeps a running count per admission day in
-  Spark's state store, bounded by a watermark of eight days on the day: once a
-  day falls behind the watermark its count is final and later rows for it are
-  ignored.  Each batch appends the days it changed.
+* :func:`start_daily_admissions` counts each batch's on-time rows per day.  A
+  row is on time by its own recording date, so the order in which files arrive
+  does not matter.  Readers add the partial counts; a day is appended to the
+  final sink once, after its last row can have arrived.
 * :func:`start_ward_occupancy` cleanses and joins each batch to the (static)
   bed, ward and centre tables, sends rows without a usable day to a side
   output and writes per-batch partial counts per day and ward; readers add
@@ -37,7 +37,7 @@ from starloom.plans.occupancy import (
     nyr_beds,
 )
 from starloom.functions import month_abbrev, percent, year_number
-from starloom.operators.conform import blank_text_to_null, join_small, tag_source
+from starloom.operators.conform import blank_text_to_null, tag_source
 from starloom.plans.source_checks import parse_outcomes
 from starloom.session import fresh_folder
 from starloom.sources.regional import SOURCE_SCHEMAS, Sources, table_path
@@ -47,19 +47,19 @@ ON_TIME_DAYS = 8
 BATCH_COLUMN = "batch_id"
 
 
-def read_stream(spark: SparkSession, location: str, table: str, files_per_batch: int = 1,
-                table_is_folder: bool = False) -> DataFrame:
+def read_stream(spark: SparkSession, location: str, table: str,
+                files_per_batch: int | None = None) -> DataFrame:
     """A source table read as a stream of arriving files, with its declared schema.
 
-    A table stored as one file beside the others is watched through its folder
-    with a file-name filter; a table stored as a folder of files is watched
-    directly (new files dropped into it arrive as new batches).
+    The table may be one file or a folder of files.  ``files_per_batch`` limits
+    a batch; by default it takes all files that have arrived.
     """
-    reader = (spark.readStream.schema(SOURCE_SCHEMAS[table])
-              .option("maxFilesPerTrigger", files_per_batch))
-    if table_is_folder:
-        return reader.parquet(table_path(location, table))
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(location)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # As a pattern, the path may name a file as well as a folder.
+    path = table_path(location, table)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def on_time(df: DataFrame, days: int = ON_TIME_DAYS) -> DataFrame:
@@ -81,28 +81,47 @@ def _batch_writer(folder: str):
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Everything written by a batch-folder sink, with the batch id as a column."""
+    # An empty batch, so that a stream without any file has a sink to read.
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/{BATCH_COLUMN}=-1")
     return spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(folder)
 
 
+DAY_COUNTS = "admission_day date, admissions bigint"
+
+
 def start_daily_admissions(spark: SparkSession, location: str, sink: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """On-time North admissions counted per day as they arrive."""
-    rows = on_time(read_stream(spark, location, "nyr_admission"))
-    days = rows.select(F.to_date("admission_date").cast("timestamp").alias("day_start"))
-    counts = (days.withWatermark("day_start", f"{ON_TIME_DAYS} days")
-              .groupBy("day_start").agg(F.count(F.lit(1)).alias("admissions")))
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(sink)))
+                           available_now: bool = True,
+                           files_per_batch: int | None = None) -> StreamingQuery:
+    """On-time North admissions of each batch, counted per day."""
+    days = on_time(read_stream(spark, location, "nyr_admission", files_per_batch)) \
+        .select(F.to_date("admission_date").alias("admission_day"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("admission_day").agg(F.count(F.lit(1)).alias("admissions")) \
+            .write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
+
+    writer = days.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def daily_admissions_result(spark: SparkSession, sink: str) -> DataFrame:
-    """Latest count per day written by :func:`start_daily_admissions`."""
-    written = read_batches(spark, sink, "day_start timestamp, admissions bigint")
-    latest = written.groupBy("day_start").agg(F.max_by("admissions", BATCH_COLUMN).alias("n"))
-    return latest.select(F.to_date("day_start").alias("admission_day"),
-                         F.col("n").cast("long").alias("admissions"))
+def append_finished_days(spark: SparkSession, sink: str, finished: str,
+                         before: dt.date | None = None) -> DataFrame:
+    """Append the days before ``before`` (default: all) that ``finished`` lacks; return all of it.
+
+    Call it once no more rows of those days can arrive: after a bounded replay,
+    or with a ``before`` that lies the on-time limit behind the newest recording
+    date.  A day that was appended is never revised.
+    """
+    counts = read_batches(spark, sink, DAY_COUNTS).groupBy("admission_day") \
+        .agg(F.sum("admissions").cast("long").alias("admissions"))
+    if before:
+        counts = counts.where(F.col("admission_day") < F.lit(before))
+    spark.createDataFrame([], DAY_COUNTS).write.mode("append").parquet(finished)
+    known = spark.read.schema(DAY_COUNTS).parquet(finished)
+    counts.join(known.select("admission_day"), "admission_day", "left_anti") \
+        .write.mode("append").parquet(finished)
+    return spark.read.schema(DAY_COUNTS).parquet(finished)
 
 
 def start_ward_occupancy(spark: SparkSession, location: str, sink: str, errors: str,
@@ -110,7 +129,7 @@ def start_ward_occupancy(spark: SparkSession, location: str, sink: str, errors:
     """Arriving North admissions joined, cleansed and counted per day and ward."""
     arriving = read_stream(spark, location, "nyr_admission")
     beds = nyr_beds(Sources(spark, location))
-    joined = join_small(arriving, beds, "bed_id")
+    joined = arriving.join(beds, "bed_id")
     recent = joined.filter(missing_day() | (F.col("recorded_at") <= recording_deadline()))
     staged = blank_text_to_null(tag_source(recent, "NYR").select(*STAGE_COLUMNS), TEXT_COLUMNS)
 
@@ -164,32 +183,30 @@ def reservations_result(spark: SparkSession, sink: str) -> DataFrame:
     return read_batches(spark, sink, PARSED_SCHEMA).drop(BATCH_COLUMN)
 
 
-def _run(query: StreamingQuery, timeout: dt.timedelta = dt.timedelta(hours=2)) -> None:
-    query.awaitTermination(timeout.total_seconds())
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish")
+def _run(query: StreamingQuery) -> None:
+    query.awaitTermination()
     if query.exception():
         raise query.exception()
 
 
-# Jobs: each replays the stored table as a stream to its end and returns the final result.
+# Jobs: each replays the stored table as a stream to its end and returns the final result.  A
+# caller that names the folder resumes there from the last committed batch.
 
-def stream_daily_admissions(spark: SparkSession, location: str) -> DataFrame:
-    folder = fresh_folder(spark, "stream-daily-admissions")
+def stream_daily_admissions(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream-daily-admissions")
     _run(start_daily_admissions(spark, location, f"{folder}/sink", f"{folder}/checkpoint"))
-    return daily_admissions_result(spark, f"{folder}/sink")
+    return append_finished_days(spark, f"{folder}/sink", f"{folder}/finished")
 
 
-def stream_ward_occupancy(spark: SparkSession, location: str) -> DataFrame:
-    folder = fresh_folder(spark, "stream-ward-occupancy")
+def stream_ward_occupancy(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream-ward-occupancy")
     _run(start_ward_occupancy(spark, location, f"{folder}/sink", f"{folder}/date-errors",
                               f"{folder}/checkpoint"))
     return ward_occupancy_result(spark, f"{folder}/sink")
 
 
-def stream_reservation_quarantine(spark: SparkSession, location: str) -> DataFrame:
-    folder = fresh_folder(spark, "stream-reservations")
+def stream_reservation_quarantine(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    folder = folder or fresh_folder(spark, "stream-reservations")
     _run(start_reservation_quarantine(spark, location, f"{folder}/sink", f"{folder}/quarantine",
                                       f"{folder}/checkpoint"))
     return reservations_result(spark, f"{folder}/sink")
