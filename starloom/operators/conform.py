@@ -73,26 +73,3 @@ def union_sources(sources: Sequence[DataFrame]) -> DataFrame:
     for df in sources[1:]:
         out = out.unionByName(df)
     return out
-
-
-# Largest side, in rows, that join_small broadcasts to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join with ``small`` broadcast when it is proven small, else a shuffled join.
-
-    The row count of ``small`` is measured first (it is the small side, so
-    counting it is cheap).  At or under ``max_rows`` it is broadcast, so
-    ``large`` is neither shuffled nor skewed by hot keys; above that Spark plans
-    a shuffled join, where adaptive execution splits skewed partitions.
-    """
-    if is_small(small, max_rows):
-        small = F.broadcast(small)
-    return large.join(small, on, how)
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted, not estimated)."""
-    return df.limit(max_rows + 1).count() <= max_rows

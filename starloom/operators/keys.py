@@ -14,12 +14,6 @@ every step stays distributed:
    is bounded by the partition count, not by the data -- turn the counts into
    running offsets and broadcast them back.
 
-Callers numbering a cheap input that is usually small (the members of a
-dimension, read from an already pinned stage) may pass
-``single_task_max_rows``: the input is counted up to that bound, and when it is
-proven smaller it is numbered by one ``row_number`` window, skipping the
-checkpoint.  The count recomputes the input, so expensive inputs leave it off.
-
 Rows that tie on the ordering may swap keys between runs, so callers order by a
 total key, or by every column when tied rows are identical.
 """
@@ -31,11 +25,9 @@ from pyspark.sql import functions as F
 
 from starloom.session import checkpoint_root
 
-# Bound under which dimension members are numbered in a single task.
-SINGLE_TASK_MAX_ROWS = 100_000
-
 _PID = "__key_pid"
 _POS = "__key_pos"
+_TIE = "__key_tie"
 
 
 def sort_columns(order_by: list[str | Column]) -> list[Column]:
@@ -45,20 +37,24 @@ def sort_columns(order_by: list[str | Column]) -> list[Column]:
 
 def pin_ranges(df: DataFrame, order_by: list[str | Column],
                num_partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort ``df`` on ``order_by``, tag partition and position, checkpoint."""
+    """Range-partition and sort ``df`` on ``order_by``, tag partition and position, checkpoint.
+
+    The input position breaks ties, so many rows with equal order values are
+    split over several partitions.
+    """
     checkpoint_root(df.sparkSession)
-    cols = sort_columns(order_by)
+    cols = [*sort_columns(order_by), F.col(_TIE)]
+    df = df.withColumn(_TIE, F.monotonically_increasing_id())
     ranged = (df.repartitionByRange(num_partitions, *cols) if num_partitions
               else df.repartitionByRange(*cols))
-    tagged = (ranged.sortWithinPartitions(*cols)
+    tagged = (ranged.sortWithinPartitions(*cols).drop(_TIE)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))
     return tagged.checkpoint(eager=True)
 
 
 def assign_keys(df: DataFrame, name: str, order_by: list[str | Column], start: int | Column = 1,
-                num_partitions: int | None = None,
-                single_task_max_rows: int = 0) -> DataFrame:
+                num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start+1, ...`` in ``order_by`` order.
 
     ``start`` may be a literal or a one-value Column expression such as the
@@ -66,10 +62,6 @@ def assign_keys(df: DataFrame, name: str, order_by: list[str | Column], start: i
     comes first; the other columns keep their order.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if single_task_max_rows and df.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
-        numbered = df.withColumn(name, (F.row_number().over(Window.orderBy(*sort_columns(order_by)))
-                                        + start_col - 1).cast("long"))
-        return numbered.select(name, *[c for c in df.columns if c != name])
     pinned = pin_ranges(df, order_by, num_partitions)
     per_partition = pinned.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
     offsets = per_partition.select(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,9 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     stored stage tables both live under it, so every executor can read them and
     a lost executor never loses a materialized stage.
 
-    A session running in local mode (one machine, so any folder is shared)
-    gets a fresh temporary folder when none is configured; on a cluster an
-    unset setting is an error, as a machine-local folder would lose data.
+    Where it is unset, a folder in the session's warehouse is used, which all
+    executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,10 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="starloom-checkpoint-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/starloom-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

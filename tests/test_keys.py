@@ -17,12 +17,11 @@ def _rows():
     return out
 
 
-@pytest.mark.parametrize("parts,single_task", [(1, 0), (3, 0), (16, 0), (None, 10_000)])
-def test_keys_match_sorted_order(spark, parts, single_task):
+@pytest.mark.parametrize("parts", [1, 3, 16, None])
+def test_keys_match_sorted_order(spark, parts):
     rows = _rows()
     df = spark.createDataFrame(rows, "a int, b int, c string").repartition(5)
-    keyed = assign_keys(df, "k", ["a", "b", "c"], num_partitions=parts,
-                        single_task_max_rows=single_task).collect()
+    keyed = assign_keys(df, "k", ["a", "b", "c"], num_partitions=parts).collect()
 
     def order(r):
         return tuple((v is None, v if v is not None else 0) for v in r)
@@ -33,10 +32,9 @@ def test_keys_match_sorted_order(spark, parts, single_task):
     assert [(r["a"], r["b"], r["c"]) for r in got] == expected
 
 
-@pytest.mark.parametrize("single_task", [0, 10])
-def test_keys_start_after_existing(spark, single_task):
+def test_keys_start_after_existing(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "v int")
-    keyed = assign_keys(df, "k", ["v"], start=11, single_task_max_rows=single_task).collect()
+    keyed = assign_keys(df, "k", ["v"], start=11).collect()
     assert sorted((r["v"], r["k"]) for r in keyed) == [(1, 11), (2, 12), (3, 13)]
 
 
