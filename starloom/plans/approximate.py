@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import fold_case, month_number, year_number
 from starloom.operators.approx import approx_distinct, approx_quantiles
-from starloom.operators.conform import join_small, union_sources
+from starloom.operators.conform import union_sources
 from starloom.plans.occupancy import mart, nyr_beds, wyr_admission_day, wyr_beds
 from starloom.plans.source_checks import EARLIEST_PLAUSIBLE_DAY, MICROS_PER_HOUR
 from starloom.sources.regional import Sources
@@ -45,7 +45,7 @@ def admitted_bed_months(src: Sources) -> DataFrame:
     parts = []
     for bed_months, beds, bed_key, label in [(nyr, nyr_beds(src), "bed_id", "NYR"),
                                              (wyr, wyr_beds(src), "bed_no", "WYR")]:
-        placed = join_small(bed_months, beds.withColumnRenamed(bed_key, "bed_key"), "bed_key")
+        placed = bed_months.join(beds.withColumnRenamed(bed_key, "bed_key"), "bed_key")
         parts.append(placed.select(F.lit(label).alias("datasource"),
                                    F.col("bed_key").alias("bed_id"), "the_year", "month_number",
                                    "care_centre_name", "town"))

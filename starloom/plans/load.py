@@ -18,12 +18,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions import round_to_integer
 from starloom.operators.conform import union_sources
 from starloom.operators.dimensions import build_dimension, distinct_members
 from starloom.operators.facts import load_fact, merge_facts_since
 from starloom.operators.history import scd2_apply
+from starloom.operators.keys import assign_keys, next_key_after
 from starloom.operators.quality import check_constraints, check_foreign_keys, stage_counts
 from starloom.plans.occupancy import (
     DEFAULT_RUN_TS,
@@ -34,6 +36,7 @@ from starloom.plans.occupancy import (
 from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
 from starloom.sources.sinks import (
+    append_typed,
     cluster_sorted,
     export_csv,
     materialize_partitioned,
@@ -211,8 +214,10 @@ def centre_dimension_reload(spark: SparkSession, location: str) -> DataFrame:
 
 
 def report_partitioned_by_year(spark: SparkSession, location: str) -> DataFrame:
+    """The report stored by year; the view ``report_by_year`` switches to the new copy."""
     report = OccupancyMart(Sources(spark, location)).report
-    return materialize_partitioned(report, fresh_folder(spark, "report-by-year"), "the_year")
+    stored = materialize_partitioned(report, fresh_folder(spark, "report-by-year"), "the_year")
+    return publish_view(stored, "report_by_year")
 
 
 def report_clustered_by_date(spark: SparkSession, location: str) -> DataFrame:
@@ -237,3 +242,43 @@ def mart_constraint_violations(spark: SparkSession, location: str) -> DataFrame:
 
 def fact_orphan_keys(spark: SparkSession, location: str) -> DataFrame:
     return orphan_keys(OccupancyMart(Sources(spark, location)))
+
+
+# Wards of both regions under one declaration.
+DECLARED_WARDS = T.StructType([
+    T.StructField("ward_id", T.LongType()), T.StructField("datasource", T.StringType()),
+    T.StructField("ward_no", T.LongType()), T.StructField("ward_name", T.StringType()),
+    T.StructField("ward_capacity", T.LongType()), T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()), T.StructField("current_flag", T.StringType())])
+
+
+def append_wards(wards: DataFrame, datasource: str, table: str, rejects: str,
+                 run_ts: dt.datetime) -> DataFrame:
+    """Append named wards (``ward_no``, ``ward_name``, ``ward_capacity``) that ``table`` lacks.
+
+    Names are upper-cased, and wards with a longer name than declared go to
+    ``rejects`` uncut.  Numbering continues in the order of ``ward_no``, and
+    ``current_flag`` takes its default.  A second append of the same wards adds
+    nothing.
+    """
+    spark = wards.sparkSession
+    spark.createDataFrame([], DECLARED_WARDS).write.mode("append").parquet(table)
+    known = spark.read.schema(DECLARED_WARDS).parquet(table)
+    named = wards.withColumn("ward_name", F.upper("ward_name")) \
+        .withColumn("datasource", F.lit(datasource)).where(F.length("ward_name") > 0)
+    fits = F.length("ward_name") <= MAX_LENGTHS["ward_name"]
+    named.where(~fits).write.mode("overwrite").parquet(f"{rejects}/{datasource}")
+    fresh = named.where(fits).join(known.select("datasource", "ward_no"),
+                                   ["datasource", "ward_no"], "left_anti")
+    numbered = assign_keys(fresh, "ward_id", ["ward_no"], start=next_key_after(known, "ward_id"))
+    return append_typed(numbered.withColumn("valid_from", F.lit(run_ts).cast("timestamp_ntz")),
+                        table, DECLARED_WARDS, {"current_flag": F.lit("Y")})
+
+
+def declared_ward_append(spark: SparkSession, location: str) -> DataFrame:
+    """North wards, then West wards, appended to one declared table in a folder of this run."""
+    sources, folder = Sources(spark, location), fresh_folder(spark, "declared-wards")
+    north = sources["nyr_ward"].select(F.col("ward_id").alias("ward_no"), "ward_name", "ward_capacity")
+    west = sources["wyr_ward"].select("ward_no", "ward_name", "ward_capacity")
+    append_wards(north, "NYR", f"{folder}/wards", f"{folder}/rejects", DEFAULT_RUN_TS)
+    return append_wards(west, "WYR", f"{folder}/wards", f"{folder}/rejects", DEFAULT_RUN_TS)

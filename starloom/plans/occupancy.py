@@ -16,10 +16,8 @@ Design notes for large inputs:
 
 * each source is read with a declared schema and only the columns a step uses;
 * the bed -> ward -> centre chain (the small side) is flattened first, and the
-  admissions join it once; that side is broadcast when its counted size is
-  small (so the admissions, with the hot bed that takes a tenth of them, are
-  never shuffled for the join) and otherwise joined by shuffle, with adaptive
-  execution splitting skewed partitions;
+  admissions join it once; Spark picks the join by the sides' sizes, and
+  adaptive execution splits the partition of the bed with a tenth of the rows;
 * cleansing is a chain of projections and filters that fuse into one stage;
 * the daily aggregate is partially aggregated before its shuffle;
 * only the stages that fan out to several consumers are pinned (the keyed
@@ -43,12 +41,9 @@ from starloom.functions import (
     year_number,
 )
 from starloom.operators.conform import (
-    BROADCAST_MAX_ROWS,
     blank_text_to_null,
     delete_where,
     fill_sentinel,
-    is_small,
-    join_small,
     recode_values,
     tag_source,
     union_sources,
@@ -57,7 +52,7 @@ from starloom.operators.conform import (
 from starloom.operators.dimensions import distinct_members, time_dimension
 from starloom.operators.facts import load_fact, star_join
 from starloom.operators.history import first_load_versions
-from starloom.operators.keys import SINGLE_TASK_MAX_ROWS, assign_keys
+from starloom.operators.keys import assign_keys
 from starloom.operators.measures import capacity_measures
 from starloom.operators.quality import any_null, audit_log, quarantine_rows
 from starloom.session import fresh_folder
@@ -129,11 +124,10 @@ def _finish_extract(rows: DataFrame, label: str) -> DataFrame:
     return blank_text_to_null(tagged, TEXT_COLUMNS)
 
 
-def extract_nyr(src: Sources, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def extract_nyr(src: Sources) -> DataFrame:
     """Each North admission with its bed, ward and centre; orphans drop out, repeats stay."""
     admissions = src["nyr_admission"].select("bed_id", "admission_date")
-    return _finish_extract(join_small(admissions, nyr_beds(src), "bed_id", max_rows=max_rows),
-                           "NYR")
+    return _finish_extract(admissions.join(nyr_beds(src), "bed_id"), "NYR")
 
 
 def wyr_admission_day(text_column: str = "admission_date"):
@@ -141,13 +135,12 @@ def wyr_admission_day(text_column: str = "admission_date"):
     return parse_date(F.col(text_column), WYR_DATE_FORMATS).cast("timestamp_ntz")
 
 
-def extract_wyr(src: Sources, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def extract_wyr(src: Sources) -> DataFrame:
     """Each assigned bed of a West reservation with its ward and centre and parsed day."""
     reservations = src["wyr_reservation"].select(
         "reservation_id", wyr_admission_day().alias("admission_date"))
     bridge = src["wyr_bedassigned"].select("reservation_id", "bed_no")
-    rows = join_small(bridge.join(reservations, "reservation_id"), wyr_beds(src), "bed_no",
-                      max_rows=max_rows)
+    rows = bridge.join(reservations, "reservation_id").join(wyr_beds(src), "bed_no")
     return _finish_extract(rows, "WYR")
 
 
@@ -173,18 +166,17 @@ def wyr_day_counts(src: Sources) -> DataFrame:
         F.count(F.lit(1)).alias(WEIGHT))
 
 
-def weighted_stack(src: Sources, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def weighted_stack(src: Sources) -> DataFrame:
     """Stage rows with a usable day, one per (source, bed, day) with a row count ``n``.
 
-    The counts are joined to the flattened beds; that join moves at most one
-    row per bed and day, so it is shuffled safely when the beds are too many
-    to broadcast.
+    The counts are joined to the flattened beds, so that join moves at most one
+    row per bed and day whatever a bed's admissions.
     """
     parts = []
     for counts, beds, bed_key, label in [
             (nyr_day_counts(src), nyr_beds(src), "bed_id", "NYR"),
             (wyr_day_counts(src), wyr_beds(src), "bed_no", "WYR")]:
-        joined = join_small(counts, beds, bed_key, max_rows=max_rows)
+        joined = counts.join(beds, bed_key)
         rows = tag_source(joined.withColumn("admission_date", F.col("day").cast("timestamp_ntz")),
                           label)
         parts.append(blank_text_to_null(rows.select(*STAGE_COLUMNS, WEIGHT), TEXT_COLUMNS))
@@ -230,8 +222,7 @@ def centre_dimension(keyed: DataFrame) -> DataFrame:
     """Care-centre members: distinct folded (name, town) with a name, keyed by name then town."""
     members = distinct_members(keyed.filter(F.col("care_centre_name").isNotNull()),
                                ["care_centre_name", "town"])
-    return assign_keys(members, "care_centre_id", ["care_centre_name", "town"],
-                       single_task_max_rows=SINGLE_TASK_MAX_ROWS)
+    return assign_keys(members, "care_centre_id", ["care_centre_name", "town"])
 
 
 def ward_versions(keyed: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -250,11 +241,9 @@ class OccupancyMart:
     instead of recomputing the load.
     """
 
-    def __init__(self, sources: Sources, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                 broadcast_max_rows: int = BROADCAST_MAX_ROWS):
+    def __init__(self, sources: Sources, run_ts: dt.datetime = DEFAULT_RUN_TS):
         self.sources = sources
         self.run_ts = run_ts
-        self.broadcast_max_rows = broadcast_max_rows
 
     @property
     def spark(self) -> SparkSession:
@@ -262,11 +251,11 @@ class OccupancyMart:
 
     @cached_property
     def extract_nyr(self) -> DataFrame:
-        return extract_nyr(self.sources, self.broadcast_max_rows)
+        return extract_nyr(self.sources)
 
     @cached_property
     def extract_wyr(self) -> DataFrame:
-        return extract_wyr(self.sources, self.broadcast_max_rows)
+        return extract_wyr(self.sources)
 
     @cached_property
     def stacked(self) -> DataFrame:
@@ -305,30 +294,29 @@ class OccupancyMart:
 
     @cached_property
     def daily(self) -> DataFrame:
-        """Stage 2.  With beds small enough to broadcast, the cleansed rows are
-        aggregated directly (the admissions are never shuffled before the
-        aggregate); otherwise admissions are first counted per bed and day, so
-        the shuffled bed join carries no hot key."""
-        src, limit = self.sources, self.broadcast_max_rows
-        if is_small(nyr_beds(src), limit) and is_small(wyr_beds(src), limit):
-            return daily_occupancy(self.cleansed)
-        return daily_occupancy(cleanse(weighted_stack(src, limit)), weight=WEIGHT)
+        """Stage 2, from admissions counted per bed and day before the bed join."""
+        return daily_occupancy(cleanse(weighted_stack(self.sources)), weight=WEIGHT)
 
     @cached_property
     def keyed(self) -> DataFrame:
         return key_stage(self.daily)
 
+    @property
+    def members(self) -> DataFrame:
+        """The rows whose members fill the dimensions: the pinned stage if there is one."""
+        return self.__dict__.get("keyed", self.daily.withColumnRenamed("ward_id", "ward_no"))
+
     @cached_property
     def time_dim(self) -> DataFrame:
-        return time_dimension(self.keyed, "admission_date", key="time_id")
+        return time_dimension(self.members, "admission_date", key="time_id")
 
     @cached_property
     def centre_dim(self) -> DataFrame:
-        return centre_dimension(self.keyed)
+        return centre_dimension(self.members)
 
     @cached_property
     def ward_dim(self) -> DataFrame:
-        return ward_versions(self.keyed, self.run_ts)
+        return ward_versions(self.members, self.run_ts)
 
     @cached_property
     def _loaded(self) -> tuple[DataFrame, DataFrame]:
@@ -358,6 +346,19 @@ class OccupancyMart:
     def rejects(self) -> DataFrame:
         return self._loaded[1]
 
+    @cached_property
+    def report_rows(self) -> DataFrame:
+        """The report's rows without ``report_id``, straight from the daily rows.
+
+        A daily row reaches the report when its ward and its centre have a
+        name, so reports that return no key need no dimensions and no numbering.
+        """
+        named = F.col("ward_name").isNotNull() & F.col("care_centre_name").isNotNull()
+        return self.daily.where(named).withColumnsRenamed({
+            "total_occupied_beds": "total_occupied_bed",
+            "total_available_beds": "total_available_bed", "ward_id": "ward_no"}) \
+            .withColumn("bed_to_ward_ratio", round_to_integer("bed_to_ward_ratio"))
+
     @cached_property
     def report(self) -> DataFrame:
         return occupancy_report(self.fact, self.time_dim, self.centre_dim, self.ward_dim)
@@ -418,52 +419,52 @@ def west_extract(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stacked_stage(spark: SparkSession, location: str) -> DataFrame:
-    """Both regional extracts in one staging tab, stored and read back."""
+    """Both regional extracts in one staging table, stored and read back."""
     return _stored(spark, mart(spark, location).stacked, "stacked_staging")
 
 
 def missing_date_log(spark: SparkSession, location: str) -> DataFrame:
-    """Numbered log of staged rows without a usable admission d, stored and read back."""
+    """Numbered log of staged rows without a usable admission day, stored and read back."""
     return _stored(spark, mart(spark, location).date_errors, "date_error_log")
 
 
 def missing_value_log(spark: SparkSession, location: str) -> DataFrame:
-    """Numbered log of staged rows missing a required val, stored and read back."""
+    """Numbered log of staged rows missing a required value, stored and read back."""
     return _stored(spark, mart(spark, location).other_errors, "other_error_log")
 
 
 def cleansed_stage(spark: SparkSession, location: str) -> DataFrame:
-    """Staging rows after cleansi, stored and read back."""
+    """Staging rows after cleansing, stored and read back."""
     return _stored(spark, mart(spark, location).cleansed, "cleansed_staging")
 
 
 def cleansing_audit_log(spark: SparkSession, location: str) -> DataFrame:
-    """Audit trail of the cleansing updat, stored and read back."""
+    """Audit trail of the cleansing updates, stored and read back."""
     return _stored(spark, mart(spark, location).audit_log, "update_audit_log")
 
 
 def daily_ward_stage(spark: SparkSession, location: str) -> DataFrame:
-    """Occupied and available beds per day, ward and cent, stored and read back."""
+    """Occupied and available beds per day, ward and centre, stored and read back."""
     return _stored(spark, mart(spark, location).daily, "daily_ward_occupancy")
 
 
 def keyed_stage(spark: SparkSession, location: str) -> DataFrame:
-    """Daily ward rows numbered with a dense stage k, stored and read back."""
+    """Daily ward rows numbered with a dense stage key, stored and read back."""
     return _stored(spark, mart(spark, location).keyed, "staged_with_keys")
 
 
 def day_dimension(spark: SparkSession, location: str) -> DataFrame:
-    """Time dimension of the observed da, stored and read back."""
+    """Time dimension of the observed days, stored and read back."""
     return _stored(spark, mart(spark, location).time_dim, "time_dimension")
 
 
 def care_centre_members(spark: SparkSession, location: str) -> DataFrame:
-    """Care-centre dimensi, stored and read back."""
+    """Care-centre dimension, stored and read back."""
     return _stored(spark, mart(spark, location).centre_dim, "care_centre_dimension")
 
 
 def ward_first_load(spark: SparkSession, location: str) -> DataFrame:
-    """Type 2 ward dimension as first load, stored and read back."""
+    """Type 2 ward dimension as first loaded, stored and read back."""
     return _stored(spark, mart(spark, location).ward_dim, "ward_dimension")
 
 
@@ -476,7 +477,7 @@ def occupancy_fact(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rejected_stage_rows(spark: SparkSession, location: str) -> DataFrame:
-    """Stage rows the fact could not lo, stored and read back."""
+    """Stage rows the fact could not load, stored and read back."""
     return _stored(spark, mart(spark, location).rejects, "fact_rejects")
 
 

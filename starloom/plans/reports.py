@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.functions import month_number, percent, quarter_number
@@ -27,7 +27,7 @@ from starloom.operators.olap import (
     rank_within,
     rolling_rate,
 )
-from starloom.plans.occupancy import OccupancyMart, mart
+from starloom.plans.occupancy import WEIGHT, OccupancyMart, cleanse, mart, weighted_stack
 
 CENTRE = ["care_centre_name", "town"]
 TIME_LEVELS = [[], ["the_year"], ["the_year", "the_month"], ["admission_date"]]
@@ -48,17 +48,6 @@ def _rate(df: DataFrame, keys: list[str], rate: str = "occupancy_rate") -> DataF
     return sums.withColumn(rate, percent(F.col("occupied"), F.col("capacity")))
 
 
-def _fact_with_dims(m: OccupancyMart) -> DataFrame:
-    """Fact rows with their day, ward version (source, number, name) and centre."""
-    return (m.fact
-            .join(m.time_dim.select(F.col("time_id").alias("fk1_time_id"), "admission_date",
-                                    "the_year", "the_month"), "fk1_time_id")
-            .join(m.ward_dim.select(F.col("ward_id").alias("fk3_ward_id"), "datasource",
-                                    "ward_no", "ward_name"), "fk3_ward_id")
-            .join(m.centre_dim.select(F.col("care_centre_id").alias("fk2_care_centre_id"),
-                                      *CENTRE), "fk2_care_centre_id"))
-
-
 def occupied_by_levels(report: DataFrame) -> DataFrame:
     """Occupied beds at every level pair of the time and place hierarchies."""
     grid = hierarchy_grid(report, TIME_LEVELS, PLACE_LEVELS,
@@ -84,7 +73,7 @@ def monthly_rate(report: DataFrame) -> DataFrame:
 
 def closing_available(m: OccupancyMart) -> DataFrame:
     """Month-end available beds per centre: each ward's last reported day, summed."""
-    rows = _with_month(_fact_with_dims(m))
+    rows = _with_month(m.report_rows)
     return closing_balance(rows, ["datasource", "ward_no"], ["the_year", "month_number"],
                            "admission_date", "total_available_bed", CENTRE, "closing_available")
 
@@ -131,7 +120,7 @@ def peak_quarters(report: DataFrame) -> DataFrame:
 
 def region_months(m: OccupancyMart) -> DataFrame:
     """Occupied beds, capacity and rate per source region and month."""
-    rows = _with_month(_fact_with_dims(m))
+    rows = _with_month(m.report_rows)
     return _rate(rows, ["datasource", "the_year", "month_number"]) \
         .select("datasource", "the_year", "month_number", "occupied", "capacity",
                 "occupancy_rate")
@@ -160,7 +149,7 @@ def year_over_year(report: DataFrame) -> DataFrame:
 
 def top_wards(m: OccupancyMart, k: int = 3) -> DataFrame:
     """The k wards with most occupied beds in each centre; ties kept."""
-    totals = (_fact_with_dims(m)
+    totals = (m.report_rows
               .groupBy(*CENTRE, "datasource", "ward_no", "ward_name")
               .agg(F.sum("total_occupied_bed").cast("long").alias("occupied")))
     ranked = rank_within(totals, CENTRE, [F.col("occupied").desc()], "ward_rank", k)
@@ -181,10 +170,10 @@ def trend_fit(report: DataFrame, base_year: int = TREND_BASE_YEAR) -> DataFrame:
 def forecast_next_quarter(report: DataFrame, base_year: int = TREND_BASE_YEAR) -> DataFrame:
     """Next quarter's occupancy rate per centre, from the linear trend of its monthly rate.
 
-    The quarter after the centre's last reported month is forecast as the fitted
-    line at that quarter's middle month (clamped to be non-negative); a centre
-    with a single distinct month carries its mean rate forward.  One
-    aggregation per centre gives the fit and the last month together.
+    All centres get the same quarter, the one after the last month that any of
+    them reports.  The forecast is the fitted line at its middle month (clamped
+    to be non-negative); a centre with a single distinct month carries its mean
+    rate forward.
     """
     monthly = monthly_rate(report)
     points = monthly.select(
@@ -197,6 +186,9 @@ def forecast_next_quarter(report: DataFrame, base_year: int = TREND_BASE_YEAR) -
         F.avg("x").alias("mx"), F.avg("y").alias("my"),
         F.var_pop("x").alias("vx"), F.covar_pop("x", "y").alias("cxy"))
     slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
+    # One row per centre reaches this window.
+    last_month = F.max("last_x").over(Window.partitionBy(F.lit(0)))
+    stats = stats.withColumn("last_x", last_month)
     q_start = (F.floor(F.col("last_x") / 3) + 1) * 3
     predicted = F.col("my") + slope * (q_start + 1 - F.col("mx"))
     return stats.select(
@@ -233,15 +225,40 @@ def capacity_gap_wards(m: OccupancyMart) -> DataFrame:
         src["wyr_ward"].select(F.lit("WYR").alias("datasource"),
                                F.col("ward_no").alias("ward_id"), "ward_name", "ward_capacity"))
     gaps = wards.filter(F.col("ward_capacity").isNull() | (F.col("ward_capacity") == 0))
-    touched = (m.cleansed.join(gaps.select("datasource", "ward_id"),
-                               ["datasource", "ward_id"], "left_semi")
-               .groupBy("datasource", "ward_id").agg(F.count(F.lit(1)).alias("staged_rows")))
+    touched = cleanse(weighted_stack(src)).groupBy("datasource", "ward_id") \
+        .agg(F.sum(WEIGHT).alias("staged_rows"))
     return gaps.join(touched, ["datasource", "ward_id"], "left").select(
         "datasource", "ward_id", "ward_name",
         F.when(F.col("ward_capacity").isNull(), "missing").otherwise("zero").alias("issue"),
         F.coalesce("staged_rows", F.lit(0)).cast("long").alias("staged_rows"))
 
 
+def underuse_by_ward(report: DataFrame) -> DataFrame:
+    """Split each centre's distance from the overall occupancy rate into its wards' parts.
+
+    ``gap_points`` is the centre's rate minus the overall one in percentage
+    points, and the ``ward_points`` of its wards add up to it.  Rows without a
+    capacity are left out.
+    """
+    used = report.select(*CENTRE, "ward_name", F.col("total_occupied_bed").alias("used"), (
+        F.col("total_occupied_bed") + F.col("total_available_bed")).alias("size")).where("size <> 0")
+    wards = used.groupBy(*CENTRE, "ward_name").agg(
+        F.sum("used").cast("long").alias("occupied"), F.sum("size").cast("long").alias("capacity"))
+    # Both windows see one row per ward name of a centre.
+    everything, centre = Window.partitionBy(F.lit(0)), Window.partitionBy(*CENTRE)
+
+    def total(column: str, over: WindowSpec) -> Column:
+        return F.sum(column).over(over).cast("double")
+
+    rate = F.try_divide(total("occupied", everything), total("capacity", everything))
+    capacity = total("capacity", centre)
+    gap = 100 * (F.try_divide(total("occupied", centre), capacity) - rate)
+    part = F.try_divide(100 * (F.col("occupied") - rate * F.col("capacity")), capacity)
+    return wards.select(*CENTRE, "ward_name", "occupied", "capacity",
+                        F.round(gap, 2).cast("decimal(18,2)").alias("gap_points"),
+                        F.round(part, 2).cast("decimal(18,2)").alias("ward_points"))
+
+
 def report_slice(report: DataFrame, town_name: str, start_date: dt.date,
                  end_date: dt.date) -> DataFrame:
     """Report rows of one town (exact folded text) between two days inclusive.
@@ -257,15 +274,15 @@ def report_slice(report: DataFrame, town_name: str, start_date: dt.date,
 # Jobs: each takes a session and the folder holding the source tables.
 
 def occupied_rollup(spark: SparkSession, location: str) -> DataFrame:
-    return occupied_by_levels(mart(spark, location).report)
+    return occupied_by_levels(mart(spark, location).report_rows)
 
 
 def available_rollup(spark: SparkSession, location: str) -> DataFrame:
-    return available_by_levels(mart(spark, location).report)
+    return available_by_levels(mart(spark, location).report_rows)
 
 
 def monthly_occupancy_rate(spark: SparkSession, location: str) -> DataFrame:
-    return monthly_rate(mart(spark, location).report)
+    return monthly_rate(mart(spark, location).report_rows)
 
 
 def closing_available_beds(spark: SparkSession, location: str) -> DataFrame:
@@ -273,23 +290,23 @@ def closing_available_beds(spark: SparkSession, location: str) -> DataFrame:
 
 
 def centre_quarter_pivot(spark: SparkSession, location: str) -> DataFrame:
-    return quarter_pivot(mart(spark, location).report)
+    return quarter_pivot(mart(spark, location).report_rows)
 
 
 def overfull_ward_months(spark: SparkSession, location: str) -> DataFrame:
-    return overfull_months(mart(spark, location).report)
+    return overfull_months(mart(spark, location).report_rows)
 
 
 def centre_activity_span(spark: SparkSession, location: str) -> DataFrame:
-    return centre_span(mart(spark, location).report)
+    return centre_span(mart(spark, location).report_rows)
 
 
 def centre_rate_ranking(spark: SparkSession, location: str) -> DataFrame:
-    return centre_ranking(mart(spark, location).report)
+    return centre_ranking(mart(spark, location).report_rows)
 
 
 def peak_quarter_per_centre(spark: SparkSession, location: str) -> DataFrame:
-    return peak_quarters(mart(spark, location).report)
+    return peak_quarters(mart(spark, location).report_rows)
 
 
 def occupancy_by_region_month(spark: SparkSession, location: str) -> DataFrame:
@@ -297,11 +314,11 @@ def occupancy_by_region_month(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rolling_quarter_rate(spark: SparkSession, location: str) -> DataFrame:
-    return rolling_quarter(mart(spark, location).report)
+    return rolling_quarter(mart(spark, location).report_rows)
 
 
 def year_over_year_rate(spark: SparkSession, location: str) -> DataFrame:
-    return year_over_year(mart(spark, location).report)
+    return year_over_year(mart(spark, location).report_rows)
 
 
 def top_wards_per_centre(spark: SparkSession, location: str) -> DataFrame:
@@ -309,11 +326,11 @@ def top_wards_per_centre(spark: SparkSession, location: str) -> DataFrame:
 
 
 def occupancy_trend_fit(spark: SparkSession, location: str) -> DataFrame:
-    return trend_fit(mart(spark, location).report)
+    return trend_fit(mart(spark, location).report_rows)
 
 
 def occupancy_forecast(spark: SparkSession, location: str) -> DataFrame:
-    return forecast_next_quarter(mart(spark, location).report)
+    return forecast_next_quarter(mart(spark, location).report_rows)
 
 
 def admissions_per_centre_month(spark: SparkSession, location: str) -> DataFrame:
@@ -334,7 +351,10 @@ def report_date_range(spark: SparkSession, location: str, town_name: str | None
     """One town's report rows in a date range; without a town, the first town by name."""
     m = mart(spark, location)
     if town_name is None:
-        first = (m.centre_dim.filter(F.col("town").isNotNull())
-                 .agg(F.min("town").alias("t")).first())
+        first = m.report_rows.agg(F.min("town").alias("t")).first()
         town_name = first["t"] if first else ""
     return report_slice(m.report, town_name, start_date, end_date)
+
+
+def underuse_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    return underuse_by_ward(mart(spark, location).report_rows)

@@ -23,7 +23,9 @@ from starloom.functions import (
 from starloom.operators.conform import union_sources
 from starloom.operators.quality import id_violations, missing_parents, profile_columns, repeated_rows
 from starloom.plans.occupancy import STATUS_RECODE, WYR_DATE_FORMATS
+from starloom.session import fresh_folder
 from starloom.sources.regional import SOURCE_TABLES, Sources
+from starloom.sources.sinks import stage_table
 
 # The column that identifies a row of each source (wyr_bedassigned has none).
 ID_COLUMNS = {
@@ -243,7 +245,12 @@ def frequent_beds(counts: DataFrame, share: float = 0.01) -> DataFrame:
 # Jobs: each takes a session and the folder holding the source tables.
 
 def wyr_date_parsing(spark: SparkSession, location: str) -> DataFrame:
-    return parse_outcomes(Sources(spark, location)["wyr_reservation"])
+    """The parse of every reservation's date, stored beside its missing and unreadable dates."""
+    folder = fresh_folder(spark, "reservation-dates")
+    outcomes = stage_table(parse_outcomes(Sources(spark, location)["wyr_reservation"]), folder,
+                           "reservation_dates")
+    stage_table(unreadable_dates(outcomes), folder, "unreadable_dates")
+    return outcomes
 
 
 def source_column_profile(spark: SparkSession, location: str) -> DataFrame:

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from starloom.functions import blank_to_null, fold_case, month_number, percent, year_number
 from starloom.operators.history import open_totals_at, replay_history, version_as_of
 from starloom.plans.occupancy import mart
+from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
+from starloom.sources.sinks import stage_table
 
 WARD = ["datasource", "ward_no"]
 HISTORY_COLUMNS = ["ward_id", "datasource", "ward_no", "ward_name", "ward_capacity",
@@ -109,9 +111,9 @@ def capacity_as_of(keyed: DataFrame, history: DataFrame) -> DataFrame:
                          {"ward_id": "ward_id", "ward_capacity": "capacity_then"})
 
 
-def rate_with_capacity_then(keyed: DataFrame, history: DataFrame) -> DataFrame:
+def rate_with_capacity_then(daily: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly rate per centre with each ward's capacity in force on the day."""
-    rows = keyed.select("stage_id", *WARD, "admission_date", "care_centre_name", "town",
+    rows = daily.select(*WARD, "admission_date", "care_centre_name", "town",
                         "total_occupied_beds")
     dated = version_as_of(rows, history, WARD, F.col("admission_date"),
                           {"ward_capacity": "capacity_then"})
@@ -131,7 +133,11 @@ def _extracts(spark: SparkSession, location: str) -> DataFrame:
 # Jobs: each takes a session and the folder holding the source tables.
 
 def ward_history_replay(spark: SparkSession, location: str) -> DataFrame:
-    return ward_history(_extracts(spark, location))
+    """The ward dimension with its history, stored beside the conflicting rows it skipped."""
+    folder = fresh_folder(spark, "ward-history")
+    extracts = _extracts(spark, location)
+    stage_table(ward_appearances(extracts)[1], folder, "skipped_ward_rows")
+    return stage_table(ward_history(extracts), folder, "ward_history")
 
 
 def skipped_ward_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -161,5 +167,5 @@ def ward_capacity_as_of(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rate_with_capacity_as_of(spark: SparkSession, location: str) -> DataFrame:
-    return rate_with_capacity_then(mart(spark, location).keyed,
+    return rate_with_capacity_then(mart(spark, location).members,
                                    ward_history(_extracts(spark, location)))

@@ -52,9 +52,10 @@ def materialize_partitioned(df: DataFrame, folder: str, partition: str) -> DataF
     """Store ``df`` partitioned by one column; read back with the original types and order.
 
     Rows are clustered by the partition column first, so each task writes
-    files for few partition values instead of one small file per value.
+    files for few partition values.  Rebalancing splits a value with very many
+    rows over several tasks.
     """
-    df.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(folder)
+    df.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(folder)
     back = df.sparkSession.read.schema(df.schema).parquet(folder)
     return back.select(*df.columns)
 
@@ -82,6 +83,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -35,14 +35,3 @@ def test_stage_matches_reference_sql(spark, small, job):
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_stage_matches_reference_sql_on_odd_rows(spark, odd, job):
     assert_same_rows(job(spark, odd), odd, reference_sql(job.__name__))
-
-
-def test_shuffled_plans_match_reference_sql(spark, small):
-    """With no side broadcast, the extracts join by shuffle and the daily aggregate runs
-    on rows pre-counted per bed and day; the results do not change."""
-    m = occupancy.OccupancyMart(occupancy.Sources(spark, small), broadcast_max_rows=0)
-    plan = m.daily._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" not in plan or "SortMergeJoin" in plan
-    assert_same_rows(m.daily, small, reference_sql("daily_ward_stage"))
-    assert_same_rows(m.stacked, small, reference_sql("stacked_stage"))
-    assert_same_rows(m.keyed, small, reference_sql("keyed_stage"))
