@@ -132,25 +132,35 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, top_grade: int,
     telling = np.sort([row["feature"] for row in
                        totals.where(departure >= LEAST_DEPARTURE).select("feature").collect()]) \
         .astype(np.int64)
-    parts = stored(sample.repartition(PARTS, F.xxhash64("features")), "rated-parts")
+
+    def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(1)
+            features = rows.flatten().to_numpy()
+            at = np.minimum(np.searchsorted(telling, features), max(len(telling) - 1, 0))
+            hit = telling[at] == features if len(telling) else np.zeros(len(features), bool)
+            ends = np.concatenate([[0], np.cumsum(hit)])[rows.offsets.to_numpy() - rows.offsets[0].as_py()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                                           pa.array(at[hit], pa.int32()))],
+                names=["grade", "features"])
+
+    parts = stored(sample.mapInArrow(selected, "grade int, features array<int>").repartition(PARTS),
+                   "rated-parts")
     found = np.zeros(len(telling))
     for round_number in range(ROUNDS):
-        found, thresholds = _one_round(parts, telling, found, thresholds, round_number)
+        found, thresholds = _one_round(parts, found, thresholds, round_number)
     weights[telling] = found
     return GradeModel(weights, thresholds)
 
 
-def _one_round(parts: DataFrame, telling: np.ndarray, weights: np.ndarray,
-               thresholds: np.ndarray, round_number: int) -> tuple[np.ndarray, np.ndarray]:
+def _one_round(parts: DataFrame, weights: np.ndarray, thresholds: np.ndarray,
+               round_number: int) -> tuple[np.ndarray, np.ndarray]:
     """Improve the weights on each part of the sample and average them by the parts' sizes."""
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, grades = [], []
         for batch in batches:
-            for row in range(batch.num_rows):
-                known = np.asarray(batch.column(1)[row].values)
-                at = np.searchsorted(telling, known)
-                hit = at < len(telling)
-                features.append(at[hit][telling[at[hit]] == known[hit]])
+            features.extend(row.values.to_numpy() for row in batch.column(1))
             grades.extend(batch.column(0).to_pylist())
         if grades:
             better = _improve(weights, thresholds, features, np.array(grades), round_number * PASSES)
