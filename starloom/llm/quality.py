@@ -28,8 +28,7 @@ FEATURES = HASHED + REPETITION_STEPS
 FIT_DOCUMENTS = 20_000
 #: Standard errors by which the mean grade with a feature must differ from the overall one.
 LEAST_DEPARTURE = 7.0
-#: The fit runs in parallel parts, whose weights are averaged after each round.
-PARTS, ROUNDS, PASSES, LEARNING_RATE = 4, 5, 3, 0.2
+PASSES, LEARNING_RATE = 12, 0.2
 
 
 @dataclass(frozen=True)
@@ -62,12 +61,12 @@ def _logistic(x: np.ndarray | float) -> np.ndarray | float:
 
 
 def _improve(weights: np.ndarray, thresholds: np.ndarray, features: list[np.ndarray],
-             grades: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+             grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Adaptive gradient steps on the likelihood of ``grades``, one document at a time."""
     weights, thresholds = weights.copy(), thresholds.copy()
     squares = np.full(len(weights), 1.0)
     last = len(thresholds)
-    for row in np.concatenate([np.random.default_rng(seed + p).permutation(len(grades))
+    for row in np.concatenate([np.random.default_rng(p).permutation(len(grades))
                                for p in range(PASSES)]).astype(int):
         at, grade = features[row], grades[row]
         score = weights[at].sum()
@@ -145,34 +144,29 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, top_grade: int,
                                                            pa.array(at[hit], pa.int32()))],
                 names=["grade", "features"])
 
-    parts = stored(sample.mapInArrow(selected, "grade int, features array<int>").repartition(PARTS),
-                   "rated-parts")
-    found = np.zeros(len(telling))
-    for round_number in range(ROUNDS):
-        found, thresholds = _one_round(parts, found, thresholds, round_number)
+    # The sample is bounded, so its weighted features fit into one task.
+    rated = sample.mapInArrow(selected, "grade int, features array<int>").repartition(1) \
+        .sortWithinPartitions("features", "grade")
+    found, thresholds = _fitted(rated, len(telling), top_grade)
     weights[telling] = found
     return GradeModel(weights, thresholds)
 
 
-def _one_round(parts: DataFrame, weights: np.ndarray, thresholds: np.ndarray,
-               round_number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Improve the weights on each part of the sample and average them by the parts' sizes."""
+def _fitted(rated: DataFrame, size: int, top_grade: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of ``size`` features and the thresholds, fitted in one task."""
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, grades = [], []
         for batch in batches:
             features.extend(row.values.to_numpy() for row in batch.column(1))
             grades.extend(batch.column(0).to_pylist())
         if grades:
-            better = _improve(weights, thresholds, features, np.array(grades), round_number * PASSES)
+            better = _improve(np.zeros(size), np.zeros(top_grade), features, np.array(grades))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([len(grades)], pa.int64()), *(pa.array([x.tolist()]) for x in better)],
-                names=["documents", "weights", "thresholds"])
-
-    rows = parts.mapInArrow(
-        improve, "documents bigint, weights array<double>, thresholds array<double>").collect()
-    share = np.array([row["documents"] for row in rows]) / sum(row["documents"] for row in rows)
-    return (share @ np.array([row["weights"] for row in rows]).reshape(len(rows), -1),
-            share @ np.array([row["thresholds"] for row in rows]))
+                [pa.array([x.tolist()], pa.list_(pa.float64())) for x in better],
+                names=["weights", "thresholds"])
+
+    row = rated.mapInArrow(improve, "weights array<double>, thresholds array<double>").first()
+    return np.array(row["weights"]), np.array(row["thresholds"])
 
 
 def graded_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
