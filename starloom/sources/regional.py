@@ -23,6 +23,8 @@ SOURCE_SCHEMAS: dict[str, str] = {
     "wyr_bedassigned": "reservation_id bigint, bed_no bigint",
     "ward_extracts": "extracted_at timestamp_ntz, datasource string, ward_no bigint, "
                      "ward_name string, ward_capacity bigint",
+    "nyr_stay": "admission_id bigint, resident_id bigint, discharge_date timestamp_ntz",
+    "wyr_stay": "reservation_id bigint, resident_no bigint, discharge_date timestamp_ntz",
 }
 
 NYR_TABLES = ("nyr_admission", "nyr_bed", "nyr_ward", "nyr_care_centre")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import pin_ranges
 from starloom.plans.load import append_wards
-from starloom.plans.reports import forecast_next_quarter, underuse_by_ward
+from starloom.plans.reports import forecast_next_quarter, recovery_periods, underuse_by_ward
 from starloom.session import fresh_folder
+from starloom.sources.regional import SOURCE_SCHEMAS, Sources
 from starloom.sources.sinks import export_csv, materialize_partitioned
 from starloom.streaming.admissions import (append_finished_days, start_daily_admissions,
                                            stream_daily_admissions)
@@ -105,3 +106,17 @@ def test_underuse_and_forecast(spark):
     # B rises by 5 points a month from 60 in January; August is the quarter's middle month.
     assert ahead["A"].forecast_rate == pytest.approx(50)
     assert ahead["B"].forecast_rate == pytest.approx(95)
+
+
+def test_recovery_periods(spark):
+    def day(d):
+        return dt.datetime(2024, 3, d, 9)
+
+    rows = {"nyr_admission": [(1, 5, day(1), day(1)), (1, 5, day(1), day(1)), (2, 5, day(9), day(9)), (3, 5, None, day(1))],
+            "nyr_stay": [(1, 70, day(4)), (1, 70, day(4)), (2, 71, day(8)), (3, 72, day(9)), (8, 73, day(9))],
+            "wyr_reservation": [(1, "03-02-2024", day(1)), (2, "TBC", day(1)), (3, "03-05-2024", day(1))],
+            "wyr_stay": [(1, 80, day(2)), (2, 81, day(3)), (3, 82, None)]}
+    sources = Sources(spark, tables={t: spark.createDataFrame(r, SOURCE_SCHEMAS[t]) for t, r in rows.items()})
+    assert {(r.datasource, r.resident_id, r.recovery_days) for r in recovery_periods(sources).collect()} == {
+        ("NYR", 70, 3), ("WYR", 80, 0)}
+    assert recovery_periods(sources).count() == 2
