@@ -3,9 +3,9 @@
 Two fingerprints that differ in at most ``d`` of their 64 bits, cut into a ring
 of ``d + 1`` segments, always hold a segment from which every chain of ``l``
 consecutive segments differs in at most ``l * d / (d + 1)`` bits.  The search
-applies this for growing chains: after each length only the fingerprints that
-share such a chain with another one are kept, and the full distance is checked
-for these alone.  Distances up to 2 are supported.
+keeps only the fingerprints that share a chain of ``d`` segments with another
+one, and checks the full distance for these alone.  Distances up to 2 are
+supported.
 
 No step compares the members of a group in pairs.  A chain with a budget of one
 bit is looked up under all its one-bit masks, and two fingerprints at distance
@@ -108,19 +108,19 @@ def _in_chains(prints: DataFrame, max_distance: int) -> DataFrame:
 
     starts = F.explode(F.array(*(F.struct(F.lit(i).alias("first"), key(-1, [*p]).alias("key"))
                                  for i, p in enumerate(positions))))
-    chains = stored(shared(_spread(prints).select("fingerprint", starts.alias("start"))
-                           .select("fingerprint", "start.first", "start.key.*")), "chains-1")
+    chains = _spread(prints).select("fingerprint", starts.alias("start")) \
+        .select("fingerprint", "start.first", "start.key.*")
     if max_distance == 2:
+        # Asking for the first segment alone would keep ever more of a growing corpus.
         masks = F.lit(None)
         for i, p in enumerate(positions):
             following = positions[(i + 1) % segments]
             masks = F.when(F.col("first") == i, F.array(*(
                 key(out, [*p, *(b for b in following if b != out)]) for out in following))) \
                 .otherwise(masks)
-        chains = stored(shared(_spread(chains).select("fingerprint", "first", F.explode(masks)
-                                                      .alias("key"))
-                               .select("fingerprint", "first", "key.*")), "chains-2")
-    return chains.select("fingerprint").distinct()
+        chains = chains.select("fingerprint", "first", F.explode(masks).alias("key")) \
+            .select("fingerprint", "first", "key.*")
+    return stored(shared(chains).select("fingerprint").distinct(), "chains")
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int = 2) -> DataFrame:
