@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import load_timestamp
+from starloom.operators.dimensions import merge_rows
 from starloom.operators.keys import assign_keys, next_key_after
 
 
@@ -56,21 +57,18 @@ def scd2_apply(dim: DataFrame, snapshot: DataFrame, natural_key: Sequence[str],
     current = dim.filter(F.col("current_flag") == "Y")
     changed = (snapshot.alias("s").join(current.alias("c"), nk, "inner")
                .filter(~F.col(f"s.{tracked}").eqNullSafe(F.col(f"c.{tracked}")))
-               .select(*nk, *[F.col(f"s.{a}").alias(a) for a in attrs]))
+               .select(*nk, *[F.col(f"s.{a}").alias(a) for a in attrs],
+                       F.col(f"c.{key}").alias("__closed")))
     unseen = snapshot.join(dim.select(*nk).distinct(), nk, "left_anti")
     if name is not None:
         unseen = unseen.filter(F.col(name).isNotNull())
-    closing = changed.select(*nk).withColumn("__close", F.lit(True))
-    closed = (dim.join(closing, nk, "left")
-              .withColumns({
-                  "valid_to": F.when(F.col("__close") & (F.col("current_flag") == "Y"), ts)
-                  .otherwise(F.col("valid_to")).cast("timestamp_ntz"),
-                  "current_flag": F.when(F.col("__close") & (F.col("current_flag") == "Y"),
-                                         F.lit("N")).otherwise(F.col("current_flag")),
-              }).select(*dim.columns))
-    opened = _open(changed.unionByName(unseen), ts)
+    opened = _open(changed.select(*snapshot.columns).unionByName(unseen), ts)
     numbered = assign_keys(opened, key, nk, start=next_key_after(dim, key))
-    return closed.unionByName(numbered.select(*dim.columns))
+    closing = changed.select(F.col("__closed").alias(key), ts.cast("timestamp_ntz").alias("valid_to"),
+                             F.lit("N").alias("current_flag"))
+    return merge_rows(dim, numbered.select(*dim.columns).unionByName(closing, allowMissingColumns=True),
+                      [key], update={"valid_to": F.col("s.valid_to"),
+                                     "current_flag": F.col("s.current_flag")})
 
 
 def replay_history(appearances: DataFrame, natural_key: Sequence[str], run: str, tracked: str,

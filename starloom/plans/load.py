@@ -22,9 +22,8 @@ from pyspark.sql import types as T
 
 from starloom.functions import round_to_integer
 from starloom.operators.conform import union_sources
-from starloom.operators.dimensions import build_dimension, distinct_members
+from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import load_fact, merge_facts_since
-from starloom.operators.history import scd2_apply
 from starloom.operators.keys import assign_keys, next_key_after
 from starloom.operators.quality import check_constraints, check_foreign_keys, stage_counts
 from starloom.plans.occupancy import (
@@ -33,6 +32,7 @@ from starloom.plans.occupancy import (
     OccupancyMart,
     occupancy_report,
 )
+from starloom.plans.ward_history import apply_later_runs, ward_history
 from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
 from starloom.sources.sinks import (
@@ -48,9 +48,7 @@ FACT_GRAIN = ["admission_date", "datasource", "ward_no"]
 # Maximum text lengths declared for the mart's dimension columns.
 MAX_LENGTHS = {"the_month": 3, "care_centre_name": 100, "town": 100, "ward_name": 100}
 # First day whose facts the example refresh recomputes.
-REFRESH_SINCE = dt.date(2024, 7, 1)
-# Days between two loads of the recurring schedule.
-REFRESH_INTERVAL = dt.timedelta(days=30)
+REFRESH_SINCE = dt.date(2024, 6, 1)
 
 
 @dataclass
@@ -97,10 +95,13 @@ def fact_grain(fact: DataFrame, time_dim: DataFrame, ward_dim: DataFrame) -> Dat
                                   "ward_no"), "fk3_ward_id"))
 
 
-def refresh(kept: MartTables, sources: Sources, run_ts: dt.datetime,
-            since: dt.date) -> MartTables:
-    """The recurring run over rebuilt staging, keeping keys and ward history."""
-    staged = OccupancyMart(sources, run_ts).keyed
+def refresh(kept: MartTables, sources: Sources, since: dt.date) -> MartTables:
+    """The recurring run over rebuilt staging, keeping keys and ward history.
+
+    The ward extracts taken since the last run close the versions of wards whose
+    capacity changed and open new ones.
+    """
+    staged = OccupancyMart(sources).keyed
     time_dim = build_dimension(staged.select("admission_date"), ["admission_date"], "time_id",
                                existing=kept.time_dim.select("time_id", "admission_date"))
     time_dim = time_dim.withColumns({
@@ -109,9 +110,7 @@ def refresh(kept: MartTables, sources: Sources, run_ts: dt.datetime,
     centre_dim = build_dimension(staged.filter(F.col("care_centre_name").isNotNull()),
                                  ["care_centre_name"], "care_centre_id",
                                  existing=kept.centre_dim, null_safe=["town"])
-    snapshot = distinct_members(staged, ["datasource", "ward_no", "ward_name", "ward_capacity"])
-    ward_dim = scd2_apply(kept.ward_dim, snapshot, ["datasource", "ward_no"], "ward_capacity",
-                          run_ts, key="ward_id", name="ward_name")
+    ward_dim = apply_later_runs(kept.ward_dim, sources["ward_extracts"])
     recomputed, _ = load_fact(
         staged.filter(F.col("admission_date") >= F.lit(since.isoformat()).cast("date")),
         lookups=[
@@ -137,11 +136,18 @@ def refresh(kept: MartTables, sources: Sources, run_ts: dt.datetime,
 
 
 def recorded_before(sources: Sources, cutoff: dt.date) -> Sources:
-    """The sources as they stood at ``cutoff``: only admissions and bookings recorded earlier."""
+    """The sources at ``cutoff``: admissions, bookings and ward extracts recorded earlier."""
     stamp = F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     return sources.replace(
         nyr_admission=sources["nyr_admission"].filter(F.col("recorded_at") < stamp),
-        wyr_reservation=sources["wyr_reservation"].filter(F.col("recorded_at") < stamp))
+        wyr_reservation=sources["wyr_reservation"].filter(F.col("recorded_at") < stamp),
+        ward_extracts=sources["ward_extracts"].filter(F.col("extracted_at") < stamp))
+
+
+def load_with_history(sources: Sources, folder: str) -> MartTables:
+    """A first load whose ward dimension holds the history of all ward extracts so far."""
+    wards = stage_table(ward_history(sources["ward_extracts"]), folder, "ward_history")
+    return store_mart(OccupancyMart(sources, wards=wards), folder)
 
 
 def example_refresh(spark: SparkSession, location: str, since: dt.date = REFRESH_SINCE
@@ -149,9 +155,8 @@ def example_refresh(spark: SparkSession, location: str, since: dt.date = REFRESH
     """A first load of what was recorded before ``since``, then a refresh over everything."""
     sources = Sources(spark, location)
     folder = fresh_folder(spark, "refresh")
-    kept = store_mart(OccupancyMart(recorded_before(sources, since), DEFAULT_RUN_TS),
-                      f"{folder}/kept")
-    refreshed = refresh(kept, sources, DEFAULT_RUN_TS + REFRESH_INTERVAL, since)
+    kept = load_with_history(recorded_before(sources, since), f"{folder}/kept")
+    refreshed = refresh(kept, sources, since)
     return MartTables(
         time_dim=stage_table(refreshed.time_dim, f"{folder}/next", "time_dimension"),
         centre_dim=stage_table(refreshed.centre_dim, f"{folder}/next", "care_centre_dimension"),
@@ -160,6 +165,23 @@ def example_refresh(spark: SparkSession, location: str, since: dt.date = REFRESH
     )
 
 
+def stale_facts(kept: MartTables, sources: Sources) -> DataFrame:
+    """Facts that a full rebuild would add to ``kept`` or give another occupied count.
+
+    They come from admissions recorded too late for the since day of a refresh.
+    ``kept_occupied`` is NULL where ``kept`` lacks the fact.
+    """
+    rebuilt = (OccupancyMart(sources).members.where(F.col("care_centre_name").isNotNull())
+               .join(kept.ward_dim.select("datasource", "ward_no").distinct(),
+                     ["datasource", "ward_no"], "left_semi"))
+    held = fact_grain(kept.fact, kept.time_dim, kept.ward_dim).select(
+        *FACT_GRAIN, F.col("total_occupied_bed").alias("kept_occupied"))
+    return (rebuilt.select(*FACT_GRAIN, F.col("total_occupied_beds").alias("full_occupied"))
+            .join(held, FACT_GRAIN, "left")
+            .where(~F.col("kept_occupied").eqNullSafe(F.col("full_occupied")))
+            .select(*FACT_GRAIN, "kept_occupied", "full_occupied"))
+
+
 def mart_violations(m: OccupancyMart) -> DataFrame:
     """Key, NOT NULL and length violations of the first load's tables."""
     return union_sources([
@@ -200,6 +222,11 @@ def fact_merge_since(spark: SparkSession, location: str) -> DataFrame:
     return example_refresh(spark, location).fact
 
 
+def stale_facts_after_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """What the example refresh left out of date, to plan a backfill."""
+    return stale_facts(example_refresh(spark, location), Sources(spark, location))
+
+
 def centre_dimension_reload(spark: SparkSession, location: str) -> DataFrame:
     """Centre dimension reloaded over both regions on top of a North-only dimension."""
     sources = Sources(spark, location)

@@ -236,14 +236,17 @@ class OccupancyMart:
     """All tables of one load, built lazily and each at most once.
 
     ``sources`` names the nine operational tables (see :class:`Sources`).
+    ``wards`` is a ward dimension with history to use instead of a first load.
     Properties are computed on first use; the keyed stage, dimensions and
     fact are pinned by their key assignment, so later consumers read them
     instead of recomputing the load.
     """
 
-    def __init__(self, sources: Sources, run_ts: dt.datetime = DEFAULT_RUN_TS):
+    def __init__(self, sources: Sources, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                 wards: DataFrame | None = None):
         self.sources = sources
         self.run_ts = run_ts
+        self.wards = wards
 
     @property
     def spark(self) -> SparkSession:
@@ -316,7 +319,7 @@ class OccupancyMart:
 
     @cached_property
     def ward_dim(self) -> DataFrame:
-        return ward_versions(self.members, self.run_ts)
+        return ward_versions(self.members, self.run_ts) if self.wards is None else self.wards
 
     @cached_property
     def _loaded(self) -> tuple[DataFrame, DataFrame]:

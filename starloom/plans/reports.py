@@ -32,11 +32,8 @@ from starloom.plans.occupancy import (
     OccupancyMart,
     cleanse,
     mart,
-    missing_day,
     weighted_stack,
-    wyr_admission_day,
 )
-from starloom.sources.regional import Sources
 
 CENTRE = ["care_centre_name", "town"]
 TIME_LEVELS = [[], ["the_year"], ["the_year", "the_month"], ["admission_date"]]
@@ -268,28 +265,6 @@ def underuse_by_ward(report: DataFrame) -> DataFrame:
                         F.round(part, 2).cast("decimal(18,2)").alias("ward_points"))
 
 
-def recovery_periods(src: Sources) -> DataFrame:
-    """Days from admission to discharge of every completed stay.
-
-    Repeated deliveries count once.  Stays without an admission day, still open,
-    or with a discharge before the admission day are left out.
-    """
-    north = src["nyr_stay"].distinct().join(
-        src["nyr_admission"].select("admission_id", "admission_date").where(~missing_day()).distinct(),
-        "admission_id").select(F.lit("NYR").alias("datasource"), F.col("admission_id").alias("stay_id"),
-                               F.col("resident_id"), "admission_date", "discharge_date")
-    west = src["wyr_stay"].join(
-        src["wyr_reservation"].select("reservation_id", wyr_admission_day().alias("admission_date"))
-        .where(~missing_day()), "reservation_id") \
-        .select(F.lit("WYR").alias("datasource"), F.col("reservation_id").alias("stay_id"),
-                F.col("resident_no").alias("resident_id"), "admission_date", "discharge_date")
-    days = F.datediff(F.to_date("discharge_date"), F.to_date("admission_date"))
-    return north.unionByName(west).select(
-        "datasource", "resident_id", "stay_id", F.to_date("admission_date").alias("admission_day"),
-        F.to_date("discharge_date").alias("discharge_day"), days.cast("long").alias("recovery_days")) \
-        .where("recovery_days >= 0")
-
-
 def report_slice(report: DataFrame, town_name: str, start_date: dt.date,
                  end_date: dt.date) -> DataFrame:
     """Report rows of one town (exact folded text) between two days inclusive.
@@ -389,7 +364,3 @@ def report_date_range(spark: SparkSession, location: str, town_name: str | None
 
 def underuse_breakdown(spark: SparkSession, location: str) -> DataFrame:
     return underuse_by_ward(mart(spark, location).report_rows)
-
-
-def recovery_period_measure(spark: SparkSession, location: str) -> DataFrame:
-    return recovery_periods(Sources(spark, location))

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import load
-from starloom.plans.occupancy import DEFAULT_RUN_TS, OccupancyMart
-from starloom.plans.ward_history import history_problems
+from starloom.plans.ward_history import history_problems, ward_history
 from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
 
@@ -24,8 +23,8 @@ def _rows(df):
 def refreshed(spark, small):
     sources = Sources(spark, small)
     folder = fresh_folder(spark, "refresh-test")
-    kept = load.store_mart(OccupancyMart(load.recorded_before(sources, SINCE)), f"{folder}/kept")
-    nxt = load.refresh(kept, sources, DEFAULT_RUN_TS + dt.timedelta(days=30), SINCE)
+    kept = load.load_with_history(load.recorded_before(sources, SINCE), f"{folder}/kept")
+    nxt = load.refresh(kept, sources, SINCE)
     stored = load.MartTables(
         time_dim=load.stage_table(nxt.time_dim, f"{folder}/next", "t"),
         centre_dim=load.stage_table(nxt.centre_dim, f"{folder}/next", "c"),
@@ -63,18 +62,23 @@ def test_fact_keys_resolve_and_history_is_valid(refreshed):
     assert history_problems(nxt.ward_dim).count() == 0
 
 
-def test_fact_after_since_matches_a_fresh_load(refreshed):
+def test_ward_history_equals_a_replay_of_all_runs(refreshed):
+    sources, kept, nxt = refreshed
+    assert _rows(nxt.ward_dim) == _rows(ward_history(sources["ward_extracts"]))
+    closed = F.col("current_flag") == "N"
+    assert nxt.ward_dim.where(closed).count() > kept.ward_dim.where(closed).count()
+
+
+def test_only_facts_before_since_are_stale(refreshed):
     sources, _, nxt = refreshed
-    fresh = OccupancyMart(sources).report
-    cols = ["admission_date", "ward_name", "care_centre_name", "town", "total_occupied_bed",
-            "total_available_bed", "bed_to_ward_ratio"]
-    after = F.col("admission_date") >= F.lit(SINCE.isoformat()).cast("date")
-    assert _rows(nxt.report.filter(after).select(*cols)) == _rows(fresh.filter(after).select(*cols))
+    stale = load.stale_facts(nxt, sources).collect()
+    assert stale
+    assert all(row.admission_date < SINCE for row in stale)
 
 
 def test_repeated_refresh_changes_nothing(refreshed):
     sources, _, nxt = refreshed
-    again = load.refresh(nxt, sources, DEFAULT_RUN_TS + dt.timedelta(days=60), SINCE)
+    again = load.refresh(nxt, sources, SINCE)
     assert _rows(again.fact) == _rows(nxt.fact)
     assert _rows(again.ward_dim) == _rows(nxt.ward_dim)
     assert _rows(again.centre_dim) == _rows(nxt.centre_dim)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import pin_ranges
 from starloom.plans.load import append_wards
-from starloom.plans.reports import forecast_next_quarter, recovery_periods, underuse_by_ward
+from starloom.plans.reports import forecast_next_quarter, underuse_by_ward
+from starloom.plans.stays import recovery_periods
 from starloom.session import fresh_folder
 from starloom.sources.regional import SOURCE_SCHEMAS, Sources
 from starloom.sources.sinks import export_csv, materialize_partitioned
