@@ -9,7 +9,6 @@ from starloom.functions.scalar import (
     month_number,
     parse_date,
     parse_date_attempts,
-    parse_date_format,
     percent,
     quarter_number,
     round_to_integer,
@@ -27,7 +26,6 @@ __all__ = [
     "month_number",
     "parse_date",
     "parse_date_attempts",
-    "parse_date_format",
     "percent",
     "quarter_number",
     "round_to_integer",

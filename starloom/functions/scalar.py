@@ -63,12 +63,6 @@ def parse_date(c: ColumnOrName, formats: list[str]) -> Column:
     return F.coalesce(*parse_date_attempts(c, formats))
 
 
-def parse_date_format(c: ColumnOrName, formats: list[str]) -> Column:
-    """The format that :func:`parse_date` used, or NULL when none fits."""
-    attempts = parse_date_attempts(c, formats)
-    return F.coalesce(*[F.when(a.isNotNull(), F.lit(fmt)) for a, fmt in zip(attempts, formats)])
-
-
 def month_abbrev(c: ColumnOrName) -> Column:
     """Three-letter upper-case English month: JAN .. DEC."""
     return F.upper(F.date_format(_col(c), "MMM"))

@@ -15,13 +15,6 @@ from pyspark.sql import functions as F
 from starloom.functions import blank_to_null
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[str | tuple[str, str]]) -> DataFrame:
-    """Pick and rename columns: ``{"ward_no": "ward_id"}`` or a list of names and (old, new) pairs."""
-    items = mapping.items() if isinstance(mapping, Mapping) else [
-        (m, m) if isinstance(m, str) else m for m in mapping]
-    return df.select(*[F.col(old).alias(new) for old, new in items])
-
-
 def tag_source(df: DataFrame, label: str, column: str = "datasource") -> DataFrame:
     """Add a constant lineage column naming the source system."""
     return df.withColumn(column, F.lit(label))
@@ -34,11 +27,6 @@ def blank_text_to_null(df: DataFrame, columns: Sequence[str] | None = None) -> D
     return df.withColumns({c: blank_to_null(c) for c in names})
 
 
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows where the predicate is true (NULL counts as not true)."""
-    return df.filter(predicate)
-
-
 def fill_sentinel(df: DataFrame, column: str, value) -> DataFrame:
     """Replace NULLs in ``column`` with a marker value (a literal or a Column)."""
     marker = value if isinstance(value, Column) else F.lit(value)

@@ -46,25 +46,6 @@ def usable_capacity(used: Column, free: Column) -> Column:
     return F.when(free.isNotNull() & (total != 0), total)
 
 
-def rate_of_sums(df: DataFrame, keys: Sequence[str], used: str, free: str,
-                 used_name: str = "occupied", capacity_name: str = "capacity",
-                 rate_name: str = "occupancy_rate", exact_name: str | None = None) -> DataFrame:
-    """Rate per group as 100 x sum(used) / sum(capacity) over the rows that can count.
-
-    Groups without a counting row are omitted.  ``exact_name`` also returns the
-    unrounded ratio as a double (for ranking and thresholds).
-    """
-    cap = usable_capacity(F.col(used), F.col(free))
-    sums = (df.withColumn("__cap", cap).filter(F.col("__cap").isNotNull())
-            .groupBy(*keys)
-            .agg(F.sum(used).cast("long").alias(used_name),
-                 F.sum("__cap").cast("long").alias(capacity_name)))
-    out = sums.withColumn(rate_name, percent(F.col(used_name), F.col(capacity_name)))
-    if exact_name:
-        out = out.withColumn(exact_name, exact_ratio(F.col(used_name), F.col(capacity_name)))
-    return out
-
-
 def exact_ratio(part: Column, whole: Column) -> Column:
     """part / whole as an exact decimal with 17 fractional digits, for comparisons."""
     return (part.cast("decimal(20,0)") * F.lit(100).cast("decimal(3,0)")) / F.nullif(

@@ -75,12 +75,6 @@ def pivot_report(df: DataFrame, rows: Sequence[str], column: str, values: Sequen
     return pivoted.select(*rows, *[F.col(str(v)).alias(n) for v, n in zip(values, names)])
 
 
-def filter_groups(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                  predicate: Column) -> DataFrame:
-    """``HAVING``: aggregate, then keep the groups satisfying ``predicate``."""
-    return df.groupBy(*keys).agg(*aggs).filter(predicate)
-
-
 def activity_span(df: DataFrame, entity: Sequence[str], time: str) -> DataFrame:
     """First and last day, inclusive span in days and distinct active days per entity."""
     return (df.groupBy(*entity)

@@ -54,7 +54,7 @@ from starloom.operators.facts import load_fact, star_join
 from starloom.operators.history import first_load_versions
 from starloom.operators.keys import assign_keys
 from starloom.operators.measures import capacity_measures
-from starloom.operators.quality import any_null, audit_log, quarantine_rows
+from starloom.operators.quality import audit_log, audit_nulls, quarantine_rows
 from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
 from starloom.sources.sinks import stage_table
@@ -276,8 +276,7 @@ class OccupancyMart:
         """Numbered log of rows missing a required value; they stay in the flow."""
         columns = ["bed_status", "ward_capacity", "ward_id", "ward_name", "care_centre_name",
                    "datasource"]
-        return quarantine_rows(self.stacked, any_null(REQUIRED), columns, "other_error_id",
-                               LOG_ORDER)
+        return audit_nulls(self.stacked, REQUIRED, columns, "other_error_id", LOG_ORDER)
 
     @cached_property
     def cleansed(self) -> DataFrame:
