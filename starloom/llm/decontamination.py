@@ -3,9 +3,10 @@
 Documents are cut into blocks of words, and a passage is a run of blocks long
 enough for an item of the benchmark.  Passages and items become TF-IDF vectors
 over the benchmark's words and are projected on the leading singular vectors of
-a randomised SVD.  Items whose cosine with a passage is high enough are then
-compared word by word: the longest common subsequence decides, and for a looser
-match, a paraphrase, the item's answer must be there as well.
+a randomised SVD.  Items whose cosine with a passage is high enough, or whose
+first words stand there in a row, are then compared word by word: the longest
+common subsequence decides, and for a looser match, a paraphrase, the item's
+answer must be there as well.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ COPIED, PARAPHRASED = 0.8, 0.6
 ANSWER_WORDS = 5
 #: Shorter items occur by chance and are left out.
 LEAST_ITEM_WORDS = 8
+#: An item is also compared wherever this many of its first words stand in a row.
+OPENING_WORDS = 8
 
 _SEPARATORS = bytes(c if chr(c).isalnum() or c >= 128 else 32 for c in range(256))
 
@@ -107,30 +110,48 @@ def _block_sums(ids: np.ndarray, vectors: np.ndarray, weighted: np.ndarray) -> n
     return sums
 
 
-def word_weights(docs: DataFrame, benchmark: Benchmark) -> np.ndarray:
-    """Inverse document frequency of each benchmark word over all of ``docs``.
+def word_weights(benchmark: Benchmark) -> np.ndarray:
+    """Inverse frequency of each word among the items.
 
-    Words in half of the documents or more get 0.
+    How many documents repeat an item does not matter, and no item's word weighs nothing.
     """
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(benchmark.vocabulary) + 1, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                found = np.zeros(len(counts), dtype=bool)
-                found[benchmark.ids(text.as_py())] = True
-                found[0] = True
-                counts += found
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])],
-                                         names=["word", "documents"])
-
-    counts = np.zeros(len(benchmark.vocabulary) + 1)
-    for row in docs.select("text").mapInArrow(counted, "word bigint, documents bigint") \
-            .groupBy("word").agg(F.sum("documents").alias("documents")).collect():
-        counts[row["word"]] = row["documents"]
-    weights = np.log(np.maximum(counts[0], 2) / (2 * np.maximum(counts, 0.5)))
+    counts = np.ones(len(benchmark.vocabulary) + 1)
+    for item in benchmark.items:
+        counts[list(set(item.words))] += 1
+    weights = np.log((len(benchmark.items) + 1) / np.maximum(counts - 1, 1))
     weights[0] = 0
-    return np.maximum(weights, 0).astype(np.float32)
+    return weights.astype(np.float32)
+
+
+def _runs(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Hashes of the runs of 1, 2, ... words that begin at each place."""
+    runs = codes
+    for length in range(1, OPENING_WORDS + 1):
+        if length > 1:
+            runs = runs[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[length - 1:]
+        yield length, runs
+
+
+class Openings:
+    """Places where the first words of an item stand in a row, so that no copy is missed."""
+
+    def __init__(self, items: dict[tuple[int, int], Item], terms: int) -> None:
+        self.codes = np.random.default_rng(5).integers(0, 1 << 64, terms, np.uint64)
+        self.marks = np.zeros(1 << 20, dtype=bool)
+        self.items: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        for key, item in items.items():
+            opening = list(item.words[:OPENING_WORDS])
+            code = int(dict(_runs(self.codes[opening]))[len(opening)][0])
+            self.marks[code >> 44] = True
+            self.items.setdefault(len(opening), {}).setdefault(code, []).append(key)
+
+    def places(self, ids: np.ndarray) -> Iterator[tuple[int, tuple[int, int]]]:
+        for length, runs in _runs(self.codes[ids]):
+            if length in self.items:
+                at = np.flatnonzero(self.marks[runs >> np.uint64(44)])
+                for place, code in zip(at.tolist(), runs[at].tolist(), strict=True):
+                    for key in self.items[length].get(code, ()):
+                        yield place, key
 
 
 def latent_words(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> np.ndarray:
@@ -206,13 +227,15 @@ def benchmark_passages(docs: DataFrame, table: DataFrame) -> DataFrame:
     benchmark = Benchmark.of(table)
     if not benchmark.items:
         return docs.sparkSession.createDataFrame([], schema)
-    weights = word_weights(docs, benchmark)
+    weights = word_weights(benchmark)
     vectors = latent_words(docs, benchmark, weights)
     by_blocks = {}
     for blocks in sorted({item.blocks for item in benchmark.items}):
         items = [item for item in benchmark.items if item.blocks == blocks]
         by_blocks[blocks] = items, _unit(np.array([vectors[list(i.words)].sum(axis=0)
                                                    for i in items])).T.copy()
+    openings = Openings({(blocks, which): item for blocks, (items, _) in by_blocks.items()
+                         for which, item in enumerate(items)}, len(weights))
 
     def matches(texts: list[np.ndarray]) -> Iterator[tuple[int, int, float, float]]:
         sizes = np.array([-(-len(ids) // BLOCK_WORDS) for ids in texts])
@@ -221,14 +244,17 @@ def benchmark_passages(docs: DataFrame, table: DataFrame) -> DataFrame:
         for ids, at in zip(texts, first * BLOCK_WORDS, strict=True):
             joined[at:at + len(ids)] = ids
         sums = _block_sums(joined, vectors, weights > 0)
+        opened: dict[int, set[tuple[int, int]]] = {}
+        for place, (blocks, which) in openings.places(joined):
+            opened.setdefault(blocks, set()).add((place // BLOCK_WORDS, which))
         found: dict[tuple[int, int], tuple[float, float]] = {}
         for blocks, (items, wanted) in by_blocks.items():
             passages = sums.copy()
             for shift in range(1, min(blocks, len(sums))):
                 passages[:-shift] += sums[shift:] * (owner[shift:] == owner[:-shift])[:, None]
             cosines = _unit(passages) @ wanted
-            for at, which in zip(*(x.tolist() for x in np.nonzero(cosines >= LEAST_COSINE)),
-                                 strict=True):
+            near = zip(*(x.tolist() for x in np.nonzero(cosines >= LEAST_COSINE)), strict=True)
+            for at, which in sorted(opened.get(blocks, set()).union(near)):
                 row, item = int(owner[at]), items[which]
                 begin = (at - int(first[row])) * BLOCK_WORDS
                 share = item.recurs_in(texts[row][begin:begin + blocks * BLOCK_WORDS].tolist())

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 from starloom.llm.decontamination import benchmark_passages, without_benchmark
 from starloom.llm.quality import fit_grades, graded_documents
@@ -24,6 +25,16 @@ def test_benchmark_passages_and_paraphrases(spark):
     assert benchmark_passages(docs.where("false"), table).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.34, 0.6])
+def test_passages_that_many_documents_share(spark, share):
+    item = sentence(4000, 20)
+    table = spark.createDataFrame([(1, item), (2, sentence(5000, 30))], "item_id long, text string")
+    texts = {i: f"{sentence(10 + i, 50 + i % 16)} {item if i < 100 * share else ''} {sentence(-i, 40)}"
+             for i in range(100)}
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(documents(spark, texts), table).collect()}
+    assert found == {(i, 1) for i in range(100) if i < 100 * share}
+
+
 def test_grades_of_unseen_documents(spark):
     # Made-up ratings: texts that hold the word "grumblefish" are bad, "splendid" ones are good.
     texts, grades = {}, []
