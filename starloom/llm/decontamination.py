@@ -27,8 +27,10 @@ RANK, OVERSAMPLING, POWER_STEPS = 64, 16, 2
 #: The singular vectors are fitted on the benchmark and this many documents, the smallest hashes.
 FIT_DOCUMENTS = 4_000
 LEAST_COSINE = 0.7
-#: Documents are searched together up to about this many words.
-SEARCHED_WORDS = 1 << 18
+#: Documents are searched together up to about this many words, for this many items at a time.
+SEARCHED_WORDS, SEARCHED_ITEMS = 1 << 18, 1024
+#: A longer benchmark is searched in parts of about this many characters, to bound the memory.
+PART_CHARS = 1 << 21
 #: Share of an item's words that must recur in order: alone, or together with its answer.
 COPIED, PARAPHRASED = 0.8, 0.6
 #: Words at the end of an item that count as its answer if the benchmark names none.
@@ -83,8 +85,7 @@ class Benchmark:
     def of(cls, table: DataFrame) -> Benchmark:
         vocabulary: dict[bytes, int] = {}
         items = []
-        columns = ["item_id", "text", *(["answer"] if "answer" in table.columns else [])]
-        for item_id, text, *answer in table.select(*columns).dropDuplicates().orderBy("item_id").collect():
+        for item_id, text, *answer in table.orderBy("item_id").collect():
             words = words_of(text)
             if len(words) < LEAST_ITEM_WORDS:
                 continue
@@ -166,10 +167,11 @@ def latent_words(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) ->
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text"),
                    "latent-sample")
     terms = len(weights)
-    items = np.zeros((len(benchmark.items), terms), dtype=np.float32)
-    for row, item in enumerate(benchmark.items):
-        np.add.at(items[row], list(item.words), weights[list(item.words)])
-        items[row] /= max(float(np.sqrt((items[row] ** 2).sum())), 1e-6)
+    items = []
+    for item in benchmark.items:
+        words, counts = np.unique(item.words, return_counts=True)
+        row = counts * weights[words]
+        items.append((words, row / np.sqrt((row ** 2).sum())))
 
     def product(basis: np.ndarray) -> np.ndarray:
         """A' A basis, where the rows of A are passages of unit length."""
@@ -198,7 +200,9 @@ def latent_words(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) ->
         for row in texts.mapInArrow(summed, "word bigint, part array<float>").collect():
             total[row["word"]] += row["part"]
         size = max(float(np.sqrt((total ** 2).sum())), 1e-6)
-        own = items.T @ (items @ basis)
+        own = np.zeros(basis.shape)
+        for words, row in items:
+            own[words] += np.outer(row, row @ basis[words])
         return total / size + own / max(float(np.sqrt((own ** 2).sum())), 1e-6)
 
     width = min(terms, RANK + OVERSAMPLING)
@@ -218,23 +222,35 @@ def benchmark_passages(docs: DataFrame, table: DataFrame) -> DataFrame:
     One row per document and item: ``doc_id``, ``item_id``, the best ``cosine``
     and ``matched_share``, the share of the item's words found in order.  Whole
     texts are searched.  Null texts hold nothing, repeated rows are reported
-    repeatedly, and an empty benchmark gives an empty result.  The benchmark is
-    held in memory by every task.
+    repeatedly, and an empty benchmark gives an empty result.  A long benchmark
+    is searched part by part, each with its own vocabulary and singular vectors.
     """
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
               f"item_id {table.schema['item_id'].dataType.simpleString()}, "
               "cosine double, matched_share double")
-    benchmark = Benchmark.of(table)
-    if not benchmark.items:
-        return docs.sparkSession.createDataFrame([], schema)
+    columns = ["item_id", "text", *(["answer"] if "answer" in table.columns else [])]
+    items = table.select(*columns).dropDuplicates()
+    parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS)
+    found = docs.sparkSession.createDataFrame([], schema)
+    for part in range(parts):
+        benchmark = Benchmark.of(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part))
+        if benchmark.items:
+            found = found.unionAll(stored(_passages(docs, benchmark, schema), "benchmark-passages"))
+    return found
+
+
+def _passages(docs: DataFrame, benchmark: Benchmark, schema: str) -> DataFrame:
+    """The rows of ``benchmark_passages`` for the items of one part."""
     weights = word_weights(benchmark)
     vectors = latent_words(docs, benchmark, weights)
-    by_blocks = {}
+    alike: list[tuple[int, list[Item], np.ndarray]] = []
     for blocks in sorted({item.blocks for item in benchmark.items}):
-        items = [item for item in benchmark.items if item.blocks == blocks]
-        by_blocks[blocks] = items, _unit(np.array([vectors[list(i.words)].sum(axis=0)
-                                                   for i in items])).T.copy()
-    openings = Openings({(blocks, which): item for blocks, (items, _) in by_blocks.items()
+        same = [item for item in benchmark.items if item.blocks == blocks]
+        for at in range(0, len(same), SEARCHED_ITEMS):
+            items = same[at:at + SEARCHED_ITEMS]
+            alike.append((blocks, items, _unit(np.array(
+                [vectors[list(i.words)].sum(axis=0) for i in items])).T.copy()))
+    openings = Openings({(group, which): item for group, (_, items, _) in enumerate(alike)
                          for which, item in enumerate(items)}, len(weights))
 
     def matches(texts: list[np.ndarray]) -> Iterator[tuple[int, int, float, float]]:
@@ -245,16 +261,16 @@ def benchmark_passages(docs: DataFrame, table: DataFrame) -> DataFrame:
             joined[at:at + len(ids)] = ids
         sums = _block_sums(joined, vectors, weights > 0)
         opened: dict[int, set[tuple[int, int]]] = {}
-        for place, (blocks, which) in openings.places(joined):
-            opened.setdefault(blocks, set()).add((place // BLOCK_WORDS, which))
+        for place, (group, which) in openings.places(joined):
+            opened.setdefault(group, set()).add((place // BLOCK_WORDS, which))
         found: dict[tuple[int, int], tuple[float, float]] = {}
-        for blocks, (items, wanted) in by_blocks.items():
+        for group, (blocks, items, wanted) in enumerate(alike):
             passages = sums.copy()
             for shift in range(1, min(blocks, len(sums))):
                 passages[:-shift] += sums[shift:] * (owner[shift:] == owner[:-shift])[:, None]
             cosines = _unit(passages) @ wanted
             near = zip(*(x.tolist() for x in np.nonzero(cosines >= LEAST_COSINE)), strict=True)
-            for at, which in sorted(opened.get(blocks, set()).union(near)):
+            for at, which in sorted(opened.get(group, set()).union(near)):
                 row, item = int(owner[at]), items[which]
                 begin = (at - int(first[row])) * BLOCK_WORDS
                 share = item.recurs_in(texts[row][begin:begin + blocks * BLOCK_WORDS].tolist())

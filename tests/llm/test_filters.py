@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
+from starloom.llm import decontamination
 from starloom.llm.decontamination import benchmark_passages, without_benchmark
 from starloom.llm.quality import fit_grades, graded_documents
 
@@ -35,6 +36,19 @@ def test_passages_that_many_documents_share(spark, share):
     assert found == {(i, 1) for i in range(100) if i < 100 * share}
 
 
+def test_long_benchmarks_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PART_CHARS", 2000)
+    monkeypatch.setattr(decontamination, "SEARCHED_ITEMS", 4)
+    sizes, of = [], decontamination.Benchmark.of
+    monkeypatch.setattr(decontamination.Benchmark, "of", lambda table: sizes.append(table.count()) or of(table))
+    items = {i: sentence(1000 + i, 20 + i % 9) for i in range(40)}
+    table = spark.createDataFrame([*items.items()], "item_id long, text string")
+    docs = documents(spark, {i: f"{sentence(i, 90)} {items[i]} {items[(i + 7) % 40]}" for i in range(40)})
+    found = sorted((r.doc_id, r.item_id) for r in benchmark_passages(docs, table).collect())
+    assert found == sorted((i, item) for i in range(40) for item in (i, (i + 7) % 40))
+    assert sum(sizes) == 40 and max(sizes) < 25
+
+
 def test_grades_of_unseen_documents(spark):
     # Made-up ratings: texts that hold the word "grumblefish" are bad, "splendid" ones are good.
     texts, grades = {}, []
