@@ -17,6 +17,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ from starloom.llm.storage import stored
 
 BLOCK_WORDS = 16
 RANK, OVERSAMPLING, POWER_STEPS = 64, 16, 2
-#: The singular vectors are fitted on the benchmark and this many documents, the smallest hashes.
-FIT_DOCUMENTS = 4_000
+#: Tasks add up their parts of a product for this many words at a time.
+ADDED_WORDS = 256
 LEAST_COSINE = 0.7
 #: Documents are searched together up to about this many words, for this many items at a time.
 SEARCHED_WORDS, SEARCHED_ITEMS = 1 << 18, 1024
@@ -155,17 +156,37 @@ class Openings:
                         yield place, key
 
 
-def latent_words(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> np.ndarray:
+def encoded(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
+    """``doc_id`` and the ids of all words of each text, filled up with 0 to whole blocks."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = (benchmark.ids(text.as_py()) for text in batch.column(1))
+            words = [ids.tobytes() + bytes(4 * (-len(ids) % BLOCK_WORDS)) for ids in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())],
+                                             names=["doc_id", "words"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, words binary")
+
+
+def _groups(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Encoded texts to be handled together, with the row of the first."""
+    waiting, words, begun = [], 0, 0
+    for row, text in enumerate(column):
+        waiting.append(np.frombuffer(text.as_py(), np.int32))
+        words += len(waiting[-1])
+        if words >= SEARCHED_WORDS or row == len(column) - 1:
+            yield begun, waiting
+            waiting, words, begun = [], 0, row + 1
+
+
+def latent_words(texts: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> np.ndarray:
     """One row per word: its weight times its part in the leading singular vectors.
 
-    The randomised SVD runs on the passages of a bounded sample of documents
-    and on the benchmark, whose items count as much as the sample altogether.
-    Each step sums the products of the tasks' own passages.
+    The randomised SVD runs on the blocks of all ``encoded`` texts and on the
+    benchmark, whose items count as much as the texts altogether.  Each step
+    sums the products of the tasks' own blocks.
     """
-    sample = docs.where("doc_id is not null").select("doc_id") \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIT_DOCUMENTS)
-    texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text"),
-                   "latent-sample")
     terms = len(weights)
     items = []
     for item in benchmark.items:
@@ -174,31 +195,36 @@ def latent_words(docs: DataFrame, benchmark: Benchmark, weights: np.ndarray) ->
         items.append((words, row / np.sqrt((row ** 2).sum())))
 
     def product(basis: np.ndarray) -> np.ndarray:
-        """A' A basis, where the rows of A are passages of unit length."""
+        """A' A basis, where the rows of A are blocks of unit length."""
         vectors = (weights[:, None] * basis).astype(np.float32)
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(basis.shape, dtype=np.float32)
             for batch in batches:
-                for text in batch.column(0):
-                    ids = benchmark.ids(text.as_py())
-                    at = np.flatnonzero(weights[ids])
+                for _, group in _groups(batch.column(0)):
+                    ids = np.concatenate(group)
+                    at = np.flatnonzero(ids)
                     if len(at):
                         blocks = _block_sums(ids, vectors, weights > 0)
                         mass = np.bincount(at // BLOCK_WORDS, weights[ids[at]] ** 2, len(blocks))
                         blocks /= np.maximum(mass, 1e-6)[:, None]
-                        at = at[np.argsort(ids[at], kind="stable")]
+                        at = at[np.argsort(ids[at].astype(np.min_scalar_type(terms)), kind="stable")]
                         words, starts = np.unique(ids[at], return_index=True)
                         total[words] += weights[words, None] * np.add.reduceat(
                             blocks[at // BLOCK_WORDS], starts, axis=0)
-            at = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(at), pa.array(list(total[at]), pa.list_(pa.float32()))],
-                names=["word", "part"])
+            parts = [total[at:at + ADDED_WORDS].tobytes() for at in range(0, terms, ADDED_WORDS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()),
+                                              pa.array(parts, pa.binary())], names=["at", "part"])
+
+        def added(parts: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(part.as_py(), np.float32).astype(float) for part in parts["part"])
+            return pa.table({"at": parts["at"][:1], "part": pa.array([total.tobytes()], pa.binary())})
 
         total = np.zeros(basis.shape)
-        for row in texts.mapInArrow(summed, "word bigint, part array<float>").collect():
-            total[row["word"]] += row["part"]
+        for row in texts.select("words").mapInArrow(summed, "at bigint, part binary") \
+                .groupBy("at").applyInArrow(added, "at bigint, part binary").collect():
+            part = np.frombuffer(row["part"]).reshape(-1, basis.shape[1])
+            total[row["at"] * ADDED_WORDS:][:len(part)] = part
         size = max(float(np.sqrt((total ** 2).sum())), 1e-6)
         own = np.zeros(basis.shape)
         for words, row in items:
@@ -235,14 +261,16 @@ def benchmark_passages(docs: DataFrame, table: DataFrame) -> DataFrame:
     for part in range(parts):
         benchmark = Benchmark.of(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part))
         if benchmark.items:
-            found = found.unionAll(stored(_passages(docs, benchmark, schema), "benchmark-passages"))
+            texts = encoded(docs, benchmark).persist(StorageLevel.DISK_ONLY)
+            found = found.unionAll(stored(_passages(texts, benchmark, schema), "benchmark-passages"))
+            texts.unpersist()
     return found
 
 
-def _passages(docs: DataFrame, benchmark: Benchmark, schema: str) -> DataFrame:
-    """The rows of ``benchmark_passages`` for the items of one part."""
+def _passages(texts: DataFrame, benchmark: Benchmark, schema: str) -> DataFrame:
+    """The rows of ``benchmark_passages`` for the items of one part and ``encoded`` texts."""
     weights = word_weights(benchmark)
-    vectors = latent_words(docs, benchmark, weights)
+    vectors = latent_words(texts, benchmark, weights)
     alike: list[tuple[int, list[Item], np.ndarray]] = []
     for blocks in sorted({item.blocks for item in benchmark.items}):
         same = [item for item in benchmark.items if item.blocks == blocks]
@@ -254,11 +282,9 @@ def _passages(docs: DataFrame, benchmark: Benchmark, schema: str) -> DataFrame:
                          for which, item in enumerate(items)}, len(weights))
 
     def matches(texts: list[np.ndarray]) -> Iterator[tuple[int, int, float, float]]:
-        sizes = np.array([-(-len(ids) // BLOCK_WORDS) for ids in texts])
+        sizes = np.array([len(ids) // BLOCK_WORDS for ids in texts])
         owner, first = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes) - sizes
-        joined = np.zeros(len(owner) * BLOCK_WORDS, dtype=np.int32)
-        for ids, at in zip(texts, first * BLOCK_WORDS, strict=True):
-            joined[at:at + len(ids)] = ids
+        joined = np.concatenate(texts)
         sums = _block_sums(joined, vectors, weights > 0)
         opened: dict[int, set[tuple[int, int]]] = {}
         for place, (group, which) in openings.places(joined):
@@ -280,20 +306,15 @@ def _passages(docs: DataFrame, benchmark: Benchmark, schema: str) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, waiting, words, begun = [], [], 0, 0
-            for row, text in enumerate(batch.column(1)):
-                waiting.append(benchmark.ids(text.as_py()))
-                words += len(waiting[-1])
-                if words >= SEARCHED_WORDS or row == batch.num_rows - 1:
-                    rows += [(begun + at, *match) for at, *match in matches(waiting)]
-                    waiting, words, begun = [], 0, row + 1
+            rows = [(begun + at, *match) for begun, group in _groups(batch.column(1))
+                    for at, *match in matches(group)]
             at, item_ids, cosines, shares = zip(*rows, strict=True) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(at, pa.int64())), pa.array(item_ids, pa.int64()),
                  pa.array(cosines, pa.float64()), pa.array(shares, pa.float64())],
                 names=["doc_id", "item_id", "cosine", "matched_share"])
 
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+    return texts.mapInArrow(search, schema)
 
 
 def without_benchmark(docs: DataFrame, table: DataFrame) -> DataFrame:

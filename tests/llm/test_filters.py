@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from starloom.llm import decontamination
@@ -49,6 +50,18 @@ def test_long_benchmarks_are_searched_in_parts(spark, monkeypatch):
     assert sum(sizes) == 40 and max(sizes) < 25
 
 
+def test_singular_vectors_come_from_all_documents(spark):
+    items = {i: sentence(i, 12, f"t{i}x") for i in range(90)}
+    benchmark = decontamination.Benchmark.of(spark.createDataFrame([*items.items()], "item_id long, text string"))
+    weights = decontamination.word_weights(benchmark)
+    last = spark.range(4100).orderBy(F.xxhash64("id").desc()).first().id
+    fits = []
+    for text in ("nothing", items[89]):
+        docs = documents(spark, {i: text if i == last else "nothing" for i in range(4100)})
+        fits.append(decontamination.latent_words(decontamination.encoded(docs, benchmark), benchmark, weights))
+    assert not np.allclose(*fits, atol=0.1)
+
+
 def test_grades_of_unseen_documents(spark):
     # Made-up ratings: texts that hold the word "grumblefish" are bad, "splendid" ones are good.
     texts, grades = {}, []
