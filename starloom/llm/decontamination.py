@@ -6,7 +6,7 @@ over the benchmark's words and are projected on the leading singular vectors of
 a randomised SVD.  Items whose cosine with a passage is high enough, or whose
 first words stand there in a row, are then compared word by word: the longest
 common subsequence decides, and for a looser match, a paraphrase, the item's
-answer must be there as well.
+answer must be there as well.  Very short items must be there word for word.
 """
 
 from __future__ import annotations
@@ -36,8 +36,8 @@ PART_CHARS = 1 << 21
 COPIED, PARAPHRASED = 0.8, 0.6
 #: Words at the end of an item that count as its answer if the benchmark names none.
 ANSWER_WORDS = 5
-#: Shorter items occur by chance and are left out.
-LEAST_ITEM_WORDS = 8
+#: Parts of shorter items occur by chance, so all their words must stand in a row.
+LEAST_LOOSE_WORDS = 8
 #: An item is also compared wherever this many of its first words stand in a row.
 OPENING_WORDS = 8
 
@@ -70,7 +70,11 @@ class Item:
 
     def recurs_in(self, passage: list[int]) -> float:
         """Share of the item's words found in order; 0 if the passage does not hold the item."""
-        share = self.shared(passage) / len(self.words)
+        size = len(self.words)
+        if size < LEAST_LOOSE_WORDS:
+            return float(any(tuple(passage[at:at + size]) == self.words
+                             for at in range(len(passage) - size + 1)))
+        share = self.shared(passage) / size
         held = share >= COPIED or share >= PARAPHRASED and self.answer.issubset(passage)
         return share if held else 0.0
 
@@ -88,7 +92,7 @@ class Benchmark:
         items = []
         for item_id, text, *answer in table.orderBy("item_id").collect():
             words = words_of(text)
-            if len(words) < LEAST_ITEM_WORDS:
+            if not words:
                 continue
             ids = tuple(vocabulary.setdefault(w, len(vocabulary) + 1) for w in words)
             named = [vocabulary.get(w, -1) for w in words_of(answer[0])] if answer else []

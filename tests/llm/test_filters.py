@@ -62,6 +62,15 @@ def test_singular_vectors_come_from_all_documents(spark):
     assert not np.allclose(*fits, atol=0.1)
 
 
+def test_short_items_count_when_all_words_stand_in_a_row(spark):
+    table = spark.createDataFrame([(1, "Who wrote Zauberberg?"), (2, "w1 w2 w3 w4 w5 w6 w7"), (3, "?!"),
+                                   (4, sentence(4000, 30))], "item_id long, text string")
+    texts = {1: f"{sentence(1, 47)} who wrote 'Zauberberg'", 2: "who really wrote zauberberg", 3: "who wrote",
+             4: "w1 w2 w3 w4 w5 w6 w8", 5: "w0 w1 w2 w3 w4 w5 w6 w7 w8", 6: "zauberberg"}
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(documents(spark, texts), table).collect()}
+    assert found == {(1, 1), (5, 2)}
+
+
 def test_grades_of_unseen_documents(spark):
     # Made-up ratings: texts that hold the word "grumblefish" are bad, "splendid" ones are good.
     texts, grades = {}, []
