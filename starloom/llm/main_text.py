@@ -45,6 +45,8 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 #: An opening tag ends an open element of these names, up to the nearest container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements of these names hold back such an end.
+CONTAINERS = {"ul", "ol", "dl", "table", "div", "article"} | BESIDE
 ARTICLES = {"article", "main"}
 
 
@@ -76,19 +78,21 @@ def _beside(name: str, attributes: str, in_article: bool) -> bool:
 
 
 def parse(page: str) -> Element:
-    """The page's elements without those that stand beside an article."""
+    """The page's elements without those that stand beside an article.
+
+    Left-out elements are read like any other, so they end where others would,
+    but are no part of their parent.
+    """
     root = node = Element("html", None)
-    hidden = 0
     at, end = 0, len(page)
     tail = UNFINISHED_TAG.search(page, max(page.rfind("<"), 0))
     if tail:
         end = tail.start()
 
     def add_text(piece: str) -> None:
-        if piece and not hidden:
+        if piece:
             node.parts.append(html.unescape(piece))
 
-    stack_hidden: list[str] = []
     while at < end:
         found = MARKUP.search(page, at, end)
         if not found:
@@ -104,12 +108,6 @@ def parse(page: str) -> Element:
             stop = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at, end)
             at = stop.end() if stop else end
             continue
-        if hidden:
-            if name == stack_hidden[0] and name not in VOID:
-                hidden += -1 if closing else 1
-                if not hidden:
-                    stack_hidden.clear()
-            continue
         if closing:
             up = node
             while up and up.name != name:
@@ -128,7 +126,7 @@ def parse(page: str) -> Element:
                 up = up.parent
         if name in ENDS:
             up = node
-            while up.parent and up.name not in ("ul", "ol", "dl", "table", "div", "article"):
+            while up.parent and up.name not in CONTAINERS:
                 if up.name in ENDS[name]:
                     node = up.parent
                 up = up.parent
@@ -139,11 +137,9 @@ def parse(page: str) -> Element:
         up = node
         while up and up.name not in ARTICLES:
             up = up.parent
-        if _beside(name, attributes, up is not None):
-            hidden, stack_hidden = 1, [name]
-            continue
         child = Element(name, node)
-        node.parts.append(child)
+        if not _beside(name, attributes, up is not None):
+            node.parts.append(child)
         node = child
     return root
 

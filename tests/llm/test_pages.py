@@ -17,6 +17,9 @@ PAGES = "page_id long, url string, html string"
     ("<div class=ad>Buy</div><div><p>A long first paragraph.</p><p>And a second one.</p></div>"
      "<div><a href=1>link</a><a href=2>link</a></div>", "A long first paragraph. And a second one."),
     ("<script>if (a < b) '</p>'</script><!-- no --><main>x &lt; y\n\n z</main>", "x < y z"),
+    ("<article><p class=notice>Old.<p>One.</p><p>Two.</p></article>", "One. Two."),
+    ("<article><ul><li class=ad>Buy<li>One</li><li>Two</li></ul><div><p class=ad>Buy</div>Three</article>",
+     "One Two Three"),
     ("<article><p>Cut off here <a hre", "Cut off here"), ("", ""), (None, ""), ("just text", "just text"),
 ])
 def test_main_text(page, text):
