@@ -48,6 +48,7 @@ def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
     (asked, asked_rest), (held, held_rest) = (
         _slices(t["components"], width) for t in (queries, vectors))
     found: list[tuple[np.ndarray, ...]] = []
+    query_rows = queries["query_row"].to_numpy()
     for row, query_id in enumerate(queries["query_id"].to_numpy()):
         alive = np.flatnonzero(ids != query_id)
         score = held[0][alive] @ asked[0, row]
@@ -63,10 +64,10 @@ def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
             keep = most * (1 + 1e-12 * np.sign(most)) + 1e-6 >= least
             alive, score = alive[keep], score[keep]
         best = np.lexsort((ids[alive], -score))[:k]
-        found.append((np.full(len(best), query_id), ids[alive][best], score[best].astype(np.int64)))
-    columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], []]
+        found.append((np.full(len(best), query_rows[row]), np.full(len(best), query_id), ids[alive][best], score[best].astype(np.int64)))
+    columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [[], [], [], []]
     return pa.table({n: pa.array(c, pa.int64()) for n, c in
-                     zip(("query_id", "vec_id", "score"), columns, strict=True)})
+                     zip(("query_row", "query_id", "vec_id", "score"), columns, strict=True)})
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20,
@@ -79,10 +80,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20,
     smaller id, and a query never finds its own id.  Vectors that are null or
     hold null or non-finite components take no part, nor do rows without an id;
     a shorter vector counts as zero where it ends.  Repeated rows are found
-    repeatedly.  All of the search is exact.
+    repeatedly, and each row of a repeated query gets its own ``k`` vectors.
+    All of the search is exact.
     """
     usable = stored(vectors.where("vec_id is not null").select(
         F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("asks"),
+        F.monotonically_increasing_id().alias("query_row"),
         grid_components(F.col("embedding"), steps).alias("components"))
         .where("components is not null"), "vectors")
     total, asking = usable.agg(F.count("*"), F.count_if("asks")).first()
@@ -95,11 +98,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20,
 
     held = usable.select("vec_id", "components", block_of.alias("block"),
                          every(groups).alias("group"))
-    asked = usable.where("asks").select(F.col("vec_id").alias("query_id"), "components",
+    asked = usable.where("asks").select("query_row", F.col("vec_id").alias("query_id"), "components",
                                         every(blocks).alias("block"), group_of.alias("group"))
     local = asked.groupBy("group", "block").cogroup(held.groupBy("group", "block")).applyInArrow(
         lambda queries, others: _search(queries, others, k),
-        "query_id bigint, vec_id bigint, score bigint")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        "query_row bigint, query_id bigint, vec_id bigint, score bigint")
+    order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return local.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")

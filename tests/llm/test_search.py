@@ -31,6 +31,13 @@ def test_few_vectors(spark):
     assert vector_search.nearest_vectors(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_each_row_of_a_repeated_query_has_its_own_neighbours(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (0, [-1.0]), *((i, [i / 64]) for i in range(1, 9))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = vector_search.nearest_vectors(table, F.col("vec_id") == 0, 3).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == sorted([(1, 8), (2, 7), (3, 6)] * 2 + [(1, 1), (2, 2), (3, 3)])
+
+
 def test_languages_of_held_out_texts(spark):
     english = "the quick brown fox jumps over the lazy dog and then runs with the others through the woods"
     german = "der schnelle braune fuchs springt über den faulen hund und läuft dann mit den anderen durch den wald"
