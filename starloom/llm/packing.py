@@ -39,6 +39,8 @@ CHANGES_PER_LENGTH = 4
 #: The rule by which this vocabulary's texts are split before merging.
 SPLIT_PATTERN = (r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
                  r"|\s++$|\s+(?!\S)|\s")
+#: Tokens that this vocabulary has besides its ranks; they are recognised inside a text.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 
 
 @lru_cache(maxsize=2)
@@ -47,7 +49,7 @@ def byte_pair_encoding(rank_file: str) -> tiktoken.Encoding:
     lines = (line.split() for line in Path(rank_file).read_bytes().splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=ADDED_TOKENS)
 
 
 def token_pieces(docs: DataFrame, rank_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
@@ -63,7 +65,7 @@ def token_pieces(docs: DataFrame, rank_file: str, sequence_tokens: int = SEQUENC
         for batch in batches:
             rows, starts, lengths, sums, totals = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()),
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"),
                                 np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), sequence_tokens):
                     piece = ids[start:start + sequence_tokens]

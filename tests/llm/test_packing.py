@@ -27,9 +27,8 @@ def test_patterns_waste_little_with_many_items():
 def test_pieces_are_the_documents_ids(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     texts = {1: "Hello  world's\n\n 12 cafés!  ", 2: None, 3: "", 4: sentence(1, 4000), 5: "x" * 9000,
-             6: "<|endoftext|> is text", **{i: sentence(i, i) for i in range(10, 90)}}
+             6: "<|endoftext|> is text", 7: "One  <|endoftext|> two", **{i: sentence(i, i) for i in range(10, 90)}}
     rows = packed_documents(documents(spark, texts), f"{folder}/byte_bpe_50k.tiktoken").collect()
     for doc_id, text in texts.items():
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
