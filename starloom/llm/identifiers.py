@@ -5,7 +5,7 @@ patterns.  Together with values assigned to names such as ``token`` they are
 the seeds of a bootstrap: each identifier-like word belongs to lexical patterns
 (its shape, and the word before it), a pattern is trusted when nearly all of its
 different words are known identifiers, and words of trusted patterns become
-known for the next pass.
+known for the next pass, until a pass finds no more.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ WORD = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
 ASSIGNED = (r"(?i)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)"
             r"[\"']?\s{0,9}[=:]\s{0,9}[\"']?$")
 CONTEXT_CHARS = 40
-PASSES, LEAST_TRUST, LEAST_KNOWN = 3, 0.9, 5
+LEAST_TRUST, LEAST_KNOWN = 0.9, 5
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -110,7 +110,8 @@ def _learned_values(words: DataFrame) -> DataFrame:
     """Bootstrap over the graph of ``patterns`` and ``value``: all values that become known."""
     graph = stored(words.select("value", "known", F.explode("patterns").alias("pattern"))
                    .groupBy("pattern", "value").agg(F.max("known").alias("known")), "pattern-graph")
-    for _ in range(PASSES):
+    before, now = -1, graph.where("known").count()
+    while now > before:
         trusted = graph.groupBy("pattern").agg(F.count_if("known").alias("n_known"),
                                                F.count("*").alias("n")) \
             .where((F.col("n_known") >= LEAST_KNOWN) & (F.col("n_known") >= LEAST_TRUST * F.col("n")))
@@ -120,6 +121,7 @@ def _learned_values(words: DataFrame) -> DataFrame:
         graph = stored(graph.join(known, "value").select("pattern", "value",
                                                          F.col("now_known").alias("known")),
                        "pattern-graph")
+        before, now = now, graph.where("known").count()
     return graph.where("known").select("value").distinct()
 
 

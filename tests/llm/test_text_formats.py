@@ -44,6 +44,20 @@ def test_spans_of_each_kind(spark):
     assert clean[1].n_chars == len(clean[1].text) and clean[2].text is None
 
 
+def test_identifiers_are_learned_until_none_is_new(spark):
+    # Made-up identifiers: each of the last five shares a pattern with the one before it.
+    def word(letters, number):
+        return f"{'x' * letters}{number:04d}"
+
+    texts = [f"token={word(letters, i)}" for letters in (4, 6, 8) for i in range(9 if letters == 4 else 8)]
+    texts += [f"token={word(12, i)}; {name} {word(12, i)}" for name, first in (("alpha", 0), ("gamma", 10))
+              for i in range(first, first + 8)]
+    chain = [f"alpha {word(4, 90)}", f"alpha {word(6, 90)}", f"gamma {word(6, 91)}", f"gamma {word(8, 90)}",
+             f"omega {word(8, 91)}"]
+    rows = {r.doc_id: r.spans for r in identifier_report(documents(spark, dict(enumerate(chain + texts)))).collect()}
+    assert [rows[i] for i in range(5)] == [f"learned:6:{len(text)}" for text in chain]
+
+
 def test_contexts_teach_new_identifiers(spark):
     # Made-up secrets: only some are assigned to a name that the seeds know.
     texts = {i: f'x token = "{i:024x}"' for i in range(40)} | {99: f"badge {12345:024x} seen", 98: "version 2024-01-05"}
