@@ -25,6 +25,8 @@ from starloom.llm.storage import stored
 
 BLOCK_WORDS = 16
 RANK, OVERSAMPLING, POWER_STEPS = 64, 16, 2
+#: Vectors are gathered for this many rows at a time, which a core's cache holds.
+CACHED_ROWS = 1024
 #: Tasks add up their parts of a product for this many words at a time.
 ADDED_WORDS = 256
 LEAST_COSINE = 0.7
@@ -105,14 +107,13 @@ class Benchmark:
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int32, len(words))
 
 
-def _block_sums(ids: np.ndarray, vectors: np.ndarray, weighted: np.ndarray) -> np.ndarray:
-    """Sum of the word vectors of each block of ``ids``."""
-    sums = np.zeros((-(-len(ids) // BLOCK_WORDS), vectors.shape[1]), dtype=np.float32)
-    at = np.flatnonzero(weighted[ids])
-    if len(at):
-        blocks = at // BLOCK_WORDS
-        starts = np.flatnonzero(np.diff(blocks, prepend=-1))
-        sums[blocks[starts]] = np.add.reduceat(vectors[ids[at]], starts, axis=0)
+def _block_sums(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Sum of the word vectors of each block of ``ids``; that of word 0 is zero."""
+    blocks = ids.reshape(-1, BLOCK_WORDS)
+    sums = np.zeros((len(blocks), vectors.shape[1]), dtype=np.float32)
+    for at in range(0, len(blocks), CACHED_ROWS):
+        for words in blocks[at:at + CACHED_ROWS].T:
+            sums[at:at + CACHED_ROWS] += vectors[words]
     return sums
 
 
@@ -209,13 +210,14 @@ def latent_words(texts: DataFrame, benchmark: Benchmark, weights: np.ndarray) ->
                     ids = np.concatenate(group)
                     at = np.flatnonzero(ids)
                     if len(at):
-                        blocks = _block_sums(ids, vectors, weights > 0)
+                        blocks = _block_sums(ids, vectors)
                         mass = np.bincount(at // BLOCK_WORDS, weights[ids[at]] ** 2, len(blocks))
                         blocks /= np.maximum(mass, 1e-6)[:, None]
                         at = at[np.argsort(ids[at].astype(np.min_scalar_type(terms)), kind="stable")]
-                        words, starts = np.unique(ids[at], return_index=True)
-                        total[words] += weights[words, None] * np.add.reduceat(
-                            blocks[at // BLOCK_WORDS], starts, axis=0)
+                        for some in np.split(at, range(CACHED_ROWS, len(at), CACHED_ROWS)):
+                            words, starts = np.unique(ids[some], return_index=True)
+                            total[words] += weights[words, None] * np.add.reduceat(
+                                blocks[some // BLOCK_WORDS], starts, axis=0)
             parts = [total[at:at + ADDED_WORDS].tobytes() for at in range(0, terms, ADDED_WORDS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()),
                                               pa.array(parts, pa.binary())], names=["at", "part"])
@@ -289,7 +291,7 @@ def _passages(texts: DataFrame, benchmark: Benchmark, schema: str) -> DataFrame:
         sizes = np.array([len(ids) // BLOCK_WORDS for ids in texts])
         owner, first = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes) - sizes
         joined = np.concatenate(texts)
-        sums = _block_sums(joined, vectors, weights > 0)
+        sums = _block_sums(joined, vectors)
         opened: dict[int, set[tuple[int, int]]] = {}
         for place, (group, which) in openings.places(joined):
             opened.setdefault(group, set()).add((place // BLOCK_WORDS, which))
