@@ -96,7 +96,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20,
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    held = usable.select("vec_id", "components", block_of.alias("block"),
+    # The alias keeps both sides' columns apart; Spark would drop one as unused by a count.
+    held = usable.select("vec_id", F.col("components").alias("components"), block_of.alias("block"),
                          every(groups).alias("group"))
     asked = usable.where("asks").select("query_row", F.col("vec_id").alias("query_id"), "components",
                                         every(blocks).alias("block"), group_of.alias("group"))

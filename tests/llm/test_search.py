@@ -28,6 +28,7 @@ def test_few_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     rows = vector_search.nearest_vectors(table, F.col("vec_id") == 0).collect()
     assert [tuple(r) for r in rows] == [(0, 1, 1, 64 * 128)]
+    assert vector_search.nearest_vectors(table, F.lit(True)).count() == 2
     assert vector_search.nearest_vectors(table.where("false"), F.lit(True)).count() == 0
 
 
