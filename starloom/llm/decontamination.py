@@ -2,8 +2,8 @@
 
 Documents are cut into blocks of words, and a passage is a run of blocks long
 enough for an item of the benchmark.  Passages and items become TF-IDF vectors
-over the benchmark's words and are projected on the leading singular vectors of
-a randomised SVD.  Items whose cosine with a passage is high enough, or whose
+over hashed words of the benchmark and are projected on the leading singular
+vectors of a randomised SVD.  Items whose cosine with a passage is high enough, or whose
 first words stand there in a row, are then compared word by word: the longest
 common subsequence decides, and for a looser match, a paraphrase, the item's
 answer must be there as well.  Very short items must be there word for word.
@@ -14,12 +14,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from starloom.llm.storage import stored
 
@@ -32,8 +34,11 @@ ADDED_WORDS = 256
 LEAST_COSINE = 0.7
 #: Documents are searched together up to about this many words, for this many items at a time.
 SEARCHED_WORDS, SEARCHED_ITEMS = 1 << 18, 1024
-#: A longer benchmark is searched in parts of about this many characters, to bound the memory.
+#: Items are searched in parts of about this many characters, to bound the memory.  Weights and
+#: vectors are those of the whole benchmark, so the parts change no result.
 PART_CHARS = 1 << 21
+#: Words of the benchmark are hashed to at most this many dimensions.
+DIMENSIONS = 1 << 16
 #: Share of an item's words that must recur in order: alone, or together with its answer.
 COPIED, PARAPHRASED = 0.8, 0.6
 #: Words at the end of an item that count as its answer if the benchmark names none.
@@ -53,7 +58,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Item:
-    item_id: int
+    item_id: object
     words: tuple[int, ...]
     answer: frozenset[int]
     blocks: int
@@ -82,34 +87,56 @@ class Item:
 
 
 @dataclass(frozen=True)
-class Benchmark:
-    """The items and their vocabulary; word 0 stands for all words that no item has."""
+class Vocabulary:
+    """The words of the whole benchmark; word 0 stands for all words that no item has.
 
-    vocabulary: dict[bytes, int]
-    items: list[Item]
+    Each word has a dimension of the vectors, which hashed words may share, and
+    each dimension a weight: the inverse frequency of its words among the items.
+    How many documents repeat an item does not matter, and no item's word
+    weighs nothing.
+    """
+
+    ids: dict[bytes, int]
+    dimensions: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def of(cls, table: DataFrame) -> Benchmark:
-        vocabulary: dict[bytes, int] = {}
-        items = []
-        for item_id, text, *answer in table.orderBy("item_id").collect():
-            words = words_of(text)
-            if not words:
-                continue
-            ids = tuple(vocabulary.setdefault(w, len(vocabulary) + 1) for w in words)
-            named = [vocabulary.get(w, -1) for w in words_of(answer[0])] if answer else []
-            items.append(Item(item_id, ids, frozenset(named or ids[-ANSWER_WORDS:]),
-                              -(-len(ids) // BLOCK_WORDS) + 1))
-        return cls(vocabulary, items)
-
-    def ids(self, text: str | None) -> np.ndarray:
+    def of(cls, items: DataFrame) -> Vocabulary:
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words = [w for text in batch.column(0) for w in {b"", *words_of(text.as_py())}]
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary())], names=["word"])
+
+        rows = items.select("text").where("text is not null").mapInArrow(split, "word binary") \
+            .groupBy("word").count().orderBy("word").collect()
+        held_by = {bytes(row["word"]): row["count"] for row in rows}
+        total = held_by.pop(b"", 0)
+        hashed = np.array([crc32(word) % DIMENSIONS for word in held_by], np.int64)
+        used, dimensions = np.unique(hashed, return_inverse=True)
+        counts = np.bincount(dimensions, list(held_by.values()), len(used)) if held_by else np.zeros(0)
+        weights = np.log((total + 1) / np.minimum(counts, total))
+        return cls({word: at for at, word in enumerate(held_by, 1)},
+                   np.append(0, dimensions + 1).astype(np.int32), np.append(0, weights).astype(np.float32))
+
+    def encode(self, text: str | None) -> np.ndarray:
         words = words_of(text)
-        return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int32, len(words))
-
-
-def _block_sums(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Sum of the word vectors of each block of ``ids``; that of word 0 is zero."""
-    blocks = ids.reshape(-1, BLOCK_WORDS)
+        return np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
+
+    def items(self, table: DataFrame) -> list[Item]:
+        """The items of ``table`` that have words."""
+        found = []
+        for item_id, text, *answer in table.orderBy("item_id", "text").collect():
+            words = tuple(self.encode(text).tolist())
+            if words:
+                named = [self.ids.get(w, -1) for w in words_of(answer[0])] if answer else []
+                found.append(Item(item_id, words, frozenset(named or words[-ANSWER_WORDS:]),
+                                  -(-len(words) // BLOCK_WORDS) + 1))
+        return found
+
+
+def _block_sums(dimensions: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Sum of the vectors of each block of words, given by dimension; that of dimension 0 is zero."""
+    blocks = dimensions.reshape(-1, BLOCK_WORDS)
     sums = np.zeros((len(blocks), vectors.shape[1]), dtype=np.float32)
     for at in range(0, len(blocks), CACHED_ROWS):
         for words in blocks[at:at + CACHED_ROWS].T:
@@ -117,19 +144,6 @@ def _block_sums(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return sums
 
 
-def word_weights(benchmark: Benchmark) -> np.ndarray:
-    """Inverse frequency of each word among the items.
-
-    How many documents repeat an item does not matter, and no item's word weighs nothing.
-    """
-    counts = np.ones(len(benchmark.vocabulary) + 1)
-    for item in benchmark.items:
-        counts[list(set(item.words))] += 1
-    weights = np.log((len(benchmark.items) + 1) / np.maximum(counts - 1, 1))
-    weights[0] = 0
-    return weights.astype(np.float32)
-
-
 def _runs(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Hashes of the runs of 1, 2, ... words that begin at each place."""
     runs = codes
@@ -161,17 +175,17 @@ class Openings:
                         yield place, key
 
 
-def encoded(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """``doc_id`` and the ids of all words of each text, filled up with 0 to whole blocks."""
+def encoded(docs: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
+    """``key`` and the ids of all words of each text, filled up with 0 to whole blocks."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = (benchmark.ids(text.as_py()) for text in batch.column(1))
+            texts = (vocabulary.encode(text.as_py()) for text in batch.column(1))
             words = [ids.tobytes() + bytes(4 * (-len(ids) % BLOCK_WORDS)) for ids in texts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())],
-                                             names=["doc_id", "words"])
+                                             names=[key, "words"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, words binary")
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, "text").mapInArrow(encode, f"{key} {kind}, words binary")
 
 
 def _groups(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -185,29 +199,28 @@ def _groups(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
             waiting, words, begun = [], 0, row + 1
 
 
-def latent_words(texts: DataFrame, benchmark: Benchmark, weights: np.ndarray) -> np.ndarray:
-    """One row per word: its weight times its part in the leading singular vectors.
+def latent_words(texts: DataFrame, items: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """One row per dimension: its weight times its part in the leading singular vectors.
 
-    The randomised SVD runs on the blocks of all ``encoded`` texts and on the
-    benchmark, whose items count as much as the texts altogether.  Each step
-    sums the products of the tasks' own blocks.
+    The randomised SVD runs on the blocks of all ``encoded`` texts and items,
+    where the items count as much as the texts altogether.  Each step sums the
+    products of the tasks' own blocks.
     """
+    weights, dimensions = vocabulary.weights, vocabulary.dimensions
     terms = len(weights)
-    items = []
-    for item in benchmark.items:
-        words, counts = np.unique(item.words, return_counts=True)
-        row = counts * weights[words]
-        items.append((words, row / np.sqrt((row ** 2).sum())))
+    rows = texts.select("words", F.lit(0).alias("side")).unionAll(items.select("words", F.lit(1)))
 
     def product(basis: np.ndarray) -> np.ndarray:
         """A' A basis, where the rows of A are blocks of unit length."""
         vectors = (weights[:, None] * basis).astype(np.float32)
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(basis.shape, dtype=np.float32)
+            totals = {}
             for batch in batches:
+                side = batch.column(1)[0].as_py() if len(batch) else 0
+                total = totals.setdefault(side, np.zeros(basis.shape, dtype=np.float32))
                 for _, group in _groups(batch.column(0)):
-                    ids = np.concatenate(group)
+                    ids = dimensions[np.concatenate(group)]
                     at = np.flatnonzero(ids)
                     if len(at):
                         blocks = _block_sums(ids, vectors)
@@ -218,24 +231,25 @@ def latent_words(texts: DataFrame, benchmark: Benchmark, weights: np.ndarray) ->
                             words, starts = np.unique(ids[some], return_index=True)
                             total[words] += weights[words, None] * np.add.reduceat(
                                 blocks[some // BLOCK_WORDS], starts, axis=0)
-            parts = [total[at:at + ADDED_WORDS].tobytes() for at in range(0, terms, ADDED_WORDS)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()),
-                                              pa.array(parts, pa.binary())], names=["at", "part"])
+            parts = [(side, at, total[at:at + ADDED_WORDS].tobytes())
+                     for side, total in totals.items() for at in range(0, terms, ADDED_WORDS)]
+            if parts:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, t) for x, t in zip(zip(*parts, strict=True),
+                                                    (pa.int32(), pa.int64(), pa.binary()), strict=True)],
+                    names=["side", "at", "part"])
 
         def added(parts: pa.Table) -> pa.Table:
             total = sum(np.frombuffer(part.as_py(), np.float32).astype(float) for part in parts["part"])
-            return pa.table({"at": parts["at"][:1], "part": pa.array([total.tobytes()], pa.binary())})
+            return pa.table({"side": parts["side"][:1], "at": parts["at"][:1],
+                             "part": pa.array([total.tobytes()], pa.binary())})
 
-        total = np.zeros(basis.shape)
-        for row in texts.select("words").mapInArrow(summed, "at bigint, part binary") \
-                .groupBy("at").applyInArrow(added, "at bigint, part binary").collect():
+        schema = "side int, at bigint, part binary"
+        totals = np.zeros((2, *basis.shape))
+        for row in rows.mapInArrow(summed, schema).groupBy("side", "at").applyInArrow(added, schema).collect():
             part = np.frombuffer(row["part"]).reshape(-1, basis.shape[1])
-            total[row["at"] * ADDED_WORDS:][:len(part)] = part
-        size = max(float(np.sqrt((total ** 2).sum())), 1e-6)
-        own = np.zeros(basis.shape)
-        for words, row in items:
-            own[words] += np.outer(row, row @ basis[words])
-        return total / size + own / max(float(np.sqrt((own ** 2).sum())), 1e-6)
+            totals[row["side"], row["at"]:][:len(part)] = part
+        return sum(total / max(float(np.sqrt((total ** 2).sum())), 1e-6) for total in totals)
 
     width = min(terms, RANK + OVERSAMPLING)
     basis = np.random.default_rng(11).standard_normal((terms, width))
@@ -254,8 +268,7 @@ def benchmark_passages(docs: DataFrame, table: DataFrame) -> DataFrame:
     One row per document and item: ``doc_id``, ``item_id``, the best ``cosine``
     and ``matched_share``, the share of the item's words found in order.  Whole
     texts are searched.  Null texts hold nothing, repeated rows are reported
-    repeatedly, and an empty benchmark gives an empty result.  A long benchmark
-    is searched part by part, each with its own vocabulary and singular vectors.
+    repeatedly, and an empty benchmark gives an empty result.
     """
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
               f"item_id {table.schema['item_id'].dataType.simpleString()}, "
@@ -264,42 +277,49 @@ def benchmark_passages(docs: DataFrame, table: DataFrame) -> DataFrame:
     items = table.select(*columns).dropDuplicates()
     parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS)
     found = docs.sparkSession.createDataFrame([], schema)
+    item_type = to_arrow_type(table.schema["item_id"].dataType)
+    vocabulary = Vocabulary.of(items)
+    if not vocabulary.ids:
+        return found
+    texts = encoded(docs, "doc_id", vocabulary).persist(StorageLevel.DISK_ONLY)
+    vectors = latent_words(texts, encoded(items, "item_id", vocabulary), vocabulary)
     for part in range(parts):
-        benchmark = Benchmark.of(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part))
-        if benchmark.items:
-            texts = encoded(docs, benchmark).persist(StorageLevel.DISK_ONLY)
-            found = found.unionAll(stored(_passages(texts, benchmark, schema), "benchmark-passages"))
-            texts.unpersist()
+        some = vocabulary.items(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part))
+        found = found.unionAll(stored(
+            _passages(texts, some, vocabulary, vectors, schema, item_type), "benchmark-passages"))
+    texts.unpersist()
     return found
 
 
-def _passages(texts: DataFrame, benchmark: Benchmark, schema: str) -> DataFrame:
-    """The rows of ``benchmark_passages`` for the items of one part and ``encoded`` texts."""
-    weights = word_weights(benchmark)
-    vectors = latent_words(texts, benchmark, weights)
+def _passages(texts: DataFrame, benchmark: list[Item], vocabulary: Vocabulary, vectors: np.ndarray,
+              schema: str, item_type: pa.DataType) -> DataFrame:
+    """The rows of ``benchmark_passages`` for some items and ``encoded`` texts."""
+    dimensions = vocabulary.dimensions
     alike: list[tuple[int, list[Item], np.ndarray]] = []
-    for blocks in sorted({item.blocks for item in benchmark.items}):
-        same = [item for item in benchmark.items if item.blocks == blocks]
+    for blocks in sorted({item.blocks for item in benchmark}):
+        same = [item for item in benchmark if item.blocks == blocks]
         for at in range(0, len(same), SEARCHED_ITEMS):
             items = same[at:at + SEARCHED_ITEMS]
             alike.append((blocks, items, _unit(np.array(
-                [vectors[list(i.words)].sum(axis=0) for i in items])).T.copy()))
+                [vectors[dimensions[list(i.words)]].sum(axis=0) for i in items])).T.copy()))
     openings = Openings({(group, which): item for group, (_, items, _) in enumerate(alike)
-                         for which, item in enumerate(items)}, len(weights))
+                         for which, item in enumerate(items)}, len(dimensions))
 
     def matches(texts: list[np.ndarray]) -> Iterator[tuple[int, int, float, float]]:
         sizes = np.array([len(ids) // BLOCK_WORDS for ids in texts])
         owner, first = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes) - sizes
         joined = np.concatenate(texts)
-        sums = _block_sums(joined, vectors)
+        sums = _block_sums(dimensions[joined], vectors)
         opened: dict[int, set[tuple[int, int]]] = {}
         for place, (group, which) in openings.places(joined):
             opened.setdefault(group, set()).add((place // BLOCK_WORDS, which))
         found: dict[tuple[int, int], tuple[float, float]] = {}
+        passages, summed = sums.copy(), 1
         for group, (blocks, items, wanted) in enumerate(alike):
-            passages = sums.copy()
-            for shift in range(1, min(blocks, len(sums))):
+            # Longer items come later, so their passages only add the blocks still missing.
+            for shift in range(summed, min(blocks, len(sums))):
                 passages[:-shift] += sums[shift:] * (owner[shift:] == owner[:-shift])[:, None]
+            summed = max(summed, blocks)
             cosines = _unit(passages) @ wanted
             near = zip(*(x.tolist() for x in np.nonzero(cosines >= LEAST_COSINE)), strict=True)
             for at, which in sorted(opened.get(group, set()).union(near)):
@@ -316,7 +336,7 @@ def _passages(texts: DataFrame, benchmark: Benchmark, schema: str) -> DataFrame:
                     for at, *match in matches(group)]
             at, item_ids, cosines, shares = zip(*rows, strict=True) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(item_ids, pa.int64()),
+                [batch.column(0).take(pa.array(at, pa.int64())), pa.array(item_ids, item_type),
                  pa.array(cosines, pa.float64()), pa.array(shares, pa.float64())],
                 names=["doc_id", "item_id", "cosine", "matched_share"])
 

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -37,28 +39,70 @@ def test_passages_that_many_documents_share(spark, share):
     assert found == {(i, 1) for i in range(100) if i < 100 * share}
 
 
-def test_long_benchmarks_are_searched_in_parts(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "PART_CHARS", 2000)
-    monkeypatch.setattr(decontamination, "SEARCHED_ITEMS", 4)
-    sizes, of = [], decontamination.Benchmark.of
-    monkeypatch.setattr(decontamination.Benchmark, "of", lambda table: sizes.append(table.count()) or of(table))
+def test_parts_of_a_benchmark_give_the_rows_of_one_search(spark, monkeypatch):
     items = {i: sentence(1000 + i, 20 + i % 9) for i in range(40)}
-    table = spark.createDataFrame([*items.items()], "item_id long, text string")
+    table = spark.createDataFrame([(f"item {i}", text) for i, text in items.items()], "item_id string, text string")
     docs = documents(spark, {i: f"{sentence(i, 90)} {items[i]} {items[(i + 7) % 40]}" for i in range(40)})
-    found = sorted((r.doc_id, r.item_id) for r in benchmark_passages(docs, table).collect())
-    assert found == sorted((i, item) for i in range(40) for item in (i, (i + 7) % 40))
+    whole = sorted(benchmark_passages(docs, table).collect())
+    assert [(r.doc_id, r.item_id) for r in whole] == sorted(
+        (i, f"item {item}") for i in range(40) for item in (i, (i + 7) % 40))
+    monkeypatch.setattr(decontamination, "PART_CHARS", 2000)
+    monkeypatch.setattr(decontamination, "SEARCHED_ITEMS", 4)
+    sizes, of = [], decontamination.Vocabulary.items
+    monkeypatch.setattr(decontamination.Vocabulary, "items",
+                        lambda self, some: sizes.append(some.count()) or of(self, some))
+    parts = sorted(benchmark_passages(docs, table).collect())
     assert sum(sizes) == 40 and max(sizes) < 25
+    assert [(r.doc_id, r.item_id, r.matched_share) for r in parts] == [
+        (r.doc_id, r.item_id, r.matched_share) for r in whole]
+    assert np.allclose([r.cosine for r in parts], [r.cosine for r in whole], atol=1e-4)
+
+
+def test_most_paraphrases_are_found(spark):
+    """Made-up paraphrases: a quarter of the words replaced, one in eight left out, the answer kept."""
+    draw = random.Random(3)
+    items = {i: sentence(1000 + i, 24 + i % 30) for i in range(200)}
+
+    def paraphrase(text):
+        words = text.split()
+        loose = [(f"other{draw.randrange(900)}" if draw.random() < 0.25 else w) for w in words[:-5]
+                 if draw.random() > 0.125]
+        return " ".join(loose + words[-5:])
+
+    texts = {i: f"{sentence(i, 60)} {paraphrase(items[i])} {sentence(-i, 60)}" for i in items}
+    expected = {i for i in items if words_in_order(items[i], texts[i]) >= decontamination.PARAPHRASED}
+    assert len(expected) > 100
+    table = spark.createDataFrame([*items.items()], "item_id long, text string")
+    found = {r.doc_id for r in benchmark_passages(documents(spark, texts), table).collect() if r.doc_id == r.item_id}
+    assert len(found & expected) >= 0.9 * len(expected)
+
+
+def words_in_order(item, text):
+    """Share of the item's words that recur in order, by plain dynamic programming."""
+    item, text = item.split(), text.split()
+    best = [0] * (len(item) + 1)
+    for word in text:
+        best = [0, *_next_row(item, word, best)]
+    return best[-1] / len(item)
+
+
+def _next_row(item, word, above):
+    left = 0
+    for at, own in enumerate(item):
+        left = above[at] + 1 if own == word else max(left, above[at + 1])
+        yield left
 
 
 def test_singular_vectors_come_from_all_documents(spark):
     items = {i: sentence(i, 12, f"t{i}x") for i in range(90)}
-    benchmark = decontamination.Benchmark.of(spark.createDataFrame([*items.items()], "item_id long, text string"))
-    weights = decontamination.word_weights(benchmark)
+    table = spark.createDataFrame([*items.items()], "item_id long, text string")
+    vocabulary = decontamination.Vocabulary.of(table)
+    own = decontamination.encoded(table, "item_id", vocabulary)
     last = spark.range(4100).orderBy(F.xxhash64("id").desc()).first().id
     fits = []
     for text in ("nothing", items[89]):
         docs = documents(spark, {i: text if i == last else "nothing" for i in range(4100)})
-        fits.append(decontamination.latent_words(decontamination.encoded(docs, benchmark), benchmark, weights))
+        fits.append(decontamination.latent_words(decontamination.encoded(docs, "doc_id", vocabulary), own, vocabulary))
     assert not np.allclose(*fits, atol=0.1)
 
 
