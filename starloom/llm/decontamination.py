@@ -202,23 +202,34 @@ def _groups(column: pa.Array) -> Iterator[tuple[int, list[np.ndarray]]]:
 def latent_words(texts: DataFrame, items: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """One row per dimension: its weight times its part in the leading singular vectors.
 
-    The randomised SVD runs on the blocks of all ``encoded`` texts and items,
-    where the items count as much as the texts altogether.  Each step sums the
-    products of the tasks' own blocks.
+    The randomised SVD runs on the blocks of all ``encoded`` texts and on whole
+    items, which count as much as the texts altogether.  Each step sums the
+    products of the tasks' own rows.
     """
     weights, dimensions = vocabulary.weights, vocabulary.dimensions
     terms = len(weights)
     rows = texts.select("words", F.lit(0).alias("side")).unionAll(items.select("words", F.lit(1)))
 
     def product(basis: np.ndarray) -> np.ndarray:
-        """A' A basis, where the rows of A are blocks of unit length."""
+        """A' A basis, where the rows of A have unit length."""
         vectors = (weights[:, None] * basis).astype(np.float32)
 
+        def add_items(column: pa.Array, total: np.ndarray) -> None:
+            for item in column:
+                ids = dimensions[np.frombuffer(item.as_py(), np.int32)]
+                words, counts = np.unique(ids[ids > 0], return_counts=True)
+                row = (counts * weights[words]).astype(float)
+                row /= max(float(np.sqrt((row ** 2).sum())), 1e-6)
+                total[words] += np.outer(row, row @ basis[words])
+
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = {}
             for batch in batches:
                 side = batch.column(1)[0].as_py() if len(batch) else 0
                 total = totals.setdefault(side, np.zeros(basis.shape, dtype=np.float32))
+                if side:
+                    add_items(batch.column(0), total)
+                    continue
                 for _, group in _groups(batch.column(0)):
                     ids = dimensions[np.concatenate(group)]
                     at = np.flatnonzero(ids)
