@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (decontamination, identifiers, language_id, main_text, packing, quality,
-                          simhash, vector_search, web_archive)
+from starloom.llm import (decontamination, identifiers, language_id, main_text, packing, phrases, quality,
+                          ranked_search, secrets, simhash, vector_search, web_archive)
 from starloom.session import fresh_folder
 
 
@@ -81,3 +81,18 @@ def near_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """Fingerprint and group of near duplicates of every document."""
     return simhash.near_duplicates(table(spark, location, "documents")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+    """Secrets in every document, by fixed patterns and by a model that learned from them."""
+    return secrets.secret_report(table(spark, location, "documents"))
+
+
+def benchmark_ranking(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(table(spark, location, "documents"), table(spark, location, "benchmark"))
+
+
+def frequent_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, location, "documents"))
