@@ -28,6 +28,8 @@ from starloom.llm.storage import stored
 MAP_BITS, PART_BITS = 26, 16
 #: Tasks keep counts and hashes of about this many different words.
 KEPT_WORDS = 1 << 20
+#: Documents are handled together up to about this many occurrences.
+JOINED_WORDS = 1 << 19
 
 _LOWER = bytes(10 if chr(c) in ".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -119,7 +121,7 @@ def frequent_words(docs: DataFrame, marks: np.ndarray) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes: dict[str, Hashes] = {}
         for batch in batches:
-            owners, places, words = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, np.uint64)]
+            owners, places, words, read = [], [], [], 0
             for row, (lang, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1), strict=True)):
                 if sum(map(len, hashes.values())) > KEPT_WORDS:
                     hashes.clear()
@@ -128,14 +130,26 @@ def frequent_words(docs: DataFrame, marks: np.ndarray) -> DataFrame:
                 sizes = [len(piece) for piece in pieces]
                 codes = np.fromiter((of_lang[word] for piece in pieces for word in piece), np.uint64, sum(sizes))
                 kept = np.flatnonzero(_marked(codes, marks))
-                owners.append(np.full(len(kept), row))
+                owners.append(np.full(len(kept), len(owners)))
                 places.append(kept + np.repeat(np.arange(len(sizes)), sizes)[kept])
                 words.append(codes[kept])
-            yield _relation(np.concatenate(owners), np.concatenate(places), np.concatenate(words)[:, None], len(batch))
+                read += len(codes)
+                if read > JOINED_WORDS or row == len(batch) - 1:
+                    yield _relation(*map(np.concatenate, (owners, places)), np.concatenate(words)[:, None], len(owners))
+                    owners, places, words, read = [], [], [], 0
 
     return _texts(docs).mapInArrow(encode, RELATION)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a relation in parts of bounded size, but for single long documents."""
+    for batch in batches:
+        before = np.cumsum(batch.column("places").value_lengths().to_numpy()) // JOINED_WORDS
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(before)) + 1):
+            if len(rows):
+                yield batch.slice(rows[0], len(rows))
+
+
 def _joined(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Occurrences of phrases one word longer than ``size``: document, place, words and hash."""
     places = batch.column("places")
@@ -158,7 +172,7 @@ def longer_phrases(relation: DataFrame, size: int, least: int) -> tuple[DataFram
     The groups hold ``words`` (hashes) and the number of occurrences ``f``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             codes, counts = np.unique(_joined(batch, size)[3], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts, pa.int64())],
                                              names=["code", "f"])
@@ -168,18 +182,20 @@ def longer_phrases(relation: DataFrame, size: int, least: int) -> tuple[DataFram
     marks = bit_map(frequent)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             owner, places, words, codes = _joined(batch, size)
             kept = _marked(codes, marks)
             yield _relation(owner[kept], places[kept], words[kept], len(batch))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             _, _, words, codes = _joined(batch, size)
             kept = np.flatnonzero(_marked(codes, marks))
             codes, first = np.unique(codes[kept], return_index=True)
+            named = words[kept[first]].reshape(-1).view(np.int64)
+            ends = np.arange(len(codes) + 1, dtype=np.int32) * (size + 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(codes.view(np.int64)), pa.array(list(words[kept[first]].view(np.int64)), pa.list_(pa.int64()))],
+                [pa.array(codes.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(named))],
                 names=["code", "words"])
 
     named = relation.mapInArrow(name, "code bigint, words array<bigint>").dropDuplicates(["code"])

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from starloom.llm import phrases
 from starloom.llm.phrases import collocations
 
 from tests.llm.helpers import DOCUMENTS
@@ -31,7 +32,8 @@ def plain_collocations(rows, least, top):
     return sorted(found)
 
 
-def test_phrases_equal_plain_counting(spark):
+def test_phrases_equal_plain_counting(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "JOINED_WORDS", 500)
     draw = random.Random(2)
     stock = ["new york", "New York City", "à la carte", "out of the box", "the", "of", "a", "x y", "box", "city", "é"]
     rows = [("".join(draw.choice(stock) + draw.choice([" ", " ", "  ", "\t", ", ", ".", "\n"]) for _ in range(60)),
