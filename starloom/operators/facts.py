@@ -91,3 +91,23 @@ def merge_facts_since(kept: DataFrame, recomputed: DataFrame, grain: Sequence[st
     columns = kept.columns
     return before.select(*columns).unionByName(matched.select(*columns)).unionByName(
         numbered.select(*columns))
+
+
+def merge_changed_facts(kept: DataFrame, recomputed: DataFrame, grain: Sequence[str], key: str,
+                        measure: str) -> DataFrame:
+    """Put recomputed facts, whatever their day, into a kept fact table and say what changed.
+
+    Facts of a kept grain keep their ``key``, others are numbered after the
+    highest one in the order of ``grain``.  ``change`` is ``added`` for new
+    grains, ``changed`` where ``measure`` differs NULL-safely, and ``kept``
+    for all others.  A second merge of the same facts changes nothing.
+    """
+    columns = [*kept.columns, "change"]
+    held = kept.select(*grain, key, F.col(measure).alias("__before"))
+    fresh = recomputed.join(held, list(grain), "left").withColumn(
+        "change", F.when(F.col(key).isNull(), "added")
+        .when(F.col(measure).eqNullSafe(F.col("__before")), "kept").otherwise("changed"))
+    added = assign_keys(fresh.where("change = 'added'").drop(key), key, list(grain), start=next_key_after(kept, key))
+    untouched = kept.join(recomputed.select(*grain), list(grain), "left_anti").withColumn("change", F.lit("kept"))
+    return untouched.select(*columns).unionByName(fresh.where("change <> 'added'").select(*columns)) \
+        .unionByName(added.select(*columns))

@@ -103,6 +103,42 @@ def replay_history(appearances: DataFrame, natural_key: Sequence[str], run: str,
     return keyed.select(key, *nk, *attrs, "valid_from", "valid_to", "current_flag")
 
 
+def continue_history(dim: DataFrame, appearances: DataFrame, natural_key: Sequence[str], run: str,
+                     tracked: str, name: str, key: str) -> DataFrame:
+    """``dim`` after further snapshots, however many, in one pass.
+
+    The open versions stand for each member's last appearance, and the history
+    goes on from there as in :func:`replay_history`: the result equals a replay
+    of all snapshots.  ``appearances`` holds snapshots later than every version
+    of ``dim``, at most one row per member and run.  New versions are numbered
+    after the highest key, by time and member.
+    """
+    nk = list(natural_key)
+    held = dim.where(F.col("current_flag") == "Y").select(
+        *[F.col("valid_from").alias(c) if c == run else F.col(c) for c in appearances.columns],
+        F.col(key).alias("__key"))
+    rows = appearances.withColumn("__key", F.lit(None).cast(dim.schema[key].dataType)).unionByName(held)
+    member = Window.partitionBy(*nk)
+    counts = F.col(name).isNotNull() | F.col("__key").isNotNull()
+    known = rows.withColumn("__known_from", F.min(F.when(counts, F.col(run))).over(member)) \
+        .where(F.col(run) >= F.col("__known_from"))
+    opens = known.withColumns({"__n": F.row_number().over(member.orderBy(run)),
+                               "__before": F.lag(tracked).over(member.orderBy(run))}) \
+        .where((F.col("__n") == 1) | ~F.col(tracked).eqNullSafe(F.col("__before")))
+    versions = opens.withColumn("valid_to", F.lead(run).over(member.orderBy(run)).cast("timestamp_ntz"))
+    fresh = versions.where(F.col("__key").isNull()).withColumns({
+        "valid_from": F.col(run).cast("timestamp_ntz"),
+        "current_flag": F.when(F.col("valid_to").isNull(), "Y").otherwise("N")})
+    closed = versions.where("__key is not null and valid_to is not null") \
+        .select(F.col("__key").alias(key), F.col("valid_to").alias("__closed"))
+    numbered = assign_keys(fresh.select(*[c for c in dim.columns if c != key]), key, ["valid_from", *nk],
+                           start=next_key_after(dim, key))
+    return dim.join(closed, key, "left").withColumns({
+        "valid_to": F.coalesce("valid_to", "__closed"),
+        "current_flag": F.when(F.col("__closed").isNotNull(), "N").otherwise(F.col("current_flag"))}) \
+        .select(*dim.columns).unionByName(numbered)
+
+
 def with_effective_from(dim: DataFrame, natural_key: Sequence[str]) -> DataFrame:
     """Add ``__eff_from``: NULL (the beginning of time) for each member's earliest version."""
     earliest = F.min("valid_from").over(Window.partitionBy(*natural_key))

@@ -186,3 +186,36 @@ def missing_parents(table: str, df: DataFrame, column: str, parent: DataFrame,
     orphans = (per_value.join(keys, F.col(column) == F.col("__parent"), "left_anti")
                .agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("violations")))
     return _violation(table, column, "missing_parent", orphans)
+
+
+def as_plain_text(column: str, kind: T.DataType) -> Column:
+    """A value as text: numbers in plain digits, timestamps to the second."""
+    if isinstance(kind, T.TimestampNTZType | T.TimestampType):
+        return F.date_format(column, "yyyy-MM-dd HH:mm:ss")
+    return F.col(column).cast("string")
+
+
+def change_log(table: str, before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """What was added, changed or removed between two versions of a table keyed by ``key``.
+
+    One row per changed value, with the old and the new one as text, and one row
+    per key that only one version has.  NULL equals NULL.
+    """
+    values = [c for c in after.columns if c != key]
+
+    def texts(df: DataFrame, side: str) -> DataFrame:
+        return df.select(key, F.array(*[as_plain_text(c, df.schema[c].dataType) for c in values]).alias(side))
+
+    joined = texts(before, "old").join(texts(after, "new"), key, "full_outer").where("not (old <=> new)")
+    names = F.array(*map(F.lit, values))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    whole_row = F.array(F.struct(F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("old"),
+                                 F.lit(None).cast("string").alias("new")))
+    changed = F.filter(F.arrays_zip(names.alias("name"), F.col("old"), F.col("new")),
+                       lambda v: ~v["old"].eqNullSafe(v["new"]))
+    return joined.select(
+        F.lit(table).alias("table_name"), F.col(key).alias("record_key"),
+        F.when(both, "changed").when(F.col("old").isNull(), "added").otherwise("removed").alias("change"),
+        F.explode(F.when(both, changed).otherwise(whole_row)).alias("v")) \
+        .select("table_name", "record_key", "change", F.col("v.name").alias("column_name"),
+                F.col("v.old").alias("old_value"), F.col("v.new").alias("new_value"))

@@ -9,28 +9,45 @@ The recurring refresh keeps earlier keys: days, centres and wards already in
 the dimensions keep their surrogate keys, the ward dimension records capacity
 changes as type 2 versions, and facts are recomputed from a ``since`` day and
 merged into the kept fact on its grain (day, source, ward), keeping report ids.
+
+A catch-up run needs no ``since`` day: it recomputes the ward-days of all rows
+recorded since the last run, however old, and rewrites only the report's years
+that changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions import round_to_integer
 from starloom.operators.conform import union_sources
 from starloom.operators.dimensions import build_dimension
-from starloom.operators.facts import load_fact, merge_facts_since
+from starloom.operators.facts import (
+    Lookup,
+    load_fact,
+    merge_changed_facts,
+    merge_facts_since,
+    resolve_keys,
+)
 from starloom.operators.keys import assign_keys, next_key_after
-from starloom.operators.quality import check_constraints, check_foreign_keys, stage_counts
+from starloom.operators.quality import (
+    change_log,
+    check_constraints,
+    check_foreign_keys,
+    stage_counts,
+)
 from starloom.plans.occupancy import (
     DEFAULT_RUN_TS,
     REPORT_VIEW,
     OccupancyMart,
+    nyr_day_counts,
     occupancy_report,
+    wyr_day_counts,
 )
 from starloom.plans.ward_history import apply_later_runs, ward_history
 from starloom.session import fresh_folder
@@ -41,6 +58,8 @@ from starloom.sources.sinks import (
     export_csv,
     materialize_partitioned,
     publish_view,
+    publish_years,
+    read_years,
     stage_table,
 )
 
@@ -95,13 +114,12 @@ def fact_grain(fact: DataFrame, time_dim: DataFrame, ward_dim: DataFrame) -> Dat
                                   "ward_no"), "fk3_ward_id"))
 
 
-def refresh(kept: MartTables, sources: Sources, since: dt.date) -> MartTables:
-    """The recurring run over rebuilt staging, keeping keys and ward history.
+def next_dimensions(kept: MartTables, staged: DataFrame, extracts: DataFrame) -> MartTables:
+    """``kept`` with the days and centres of ``staged`` and the later ward extracts.
 
     The ward extracts taken since the last run close the versions of wards whose
     capacity changed and open new ones.
     """
-    staged = OccupancyMart(sources).keyed
     time_dim = build_dimension(staged.select("admission_date"), ["admission_date"], "time_id",
                                existing=kept.time_dim.select("time_id", "admission_date"))
     time_dim = time_dim.withColumns({
@@ -110,29 +128,93 @@ def refresh(kept: MartTables, sources: Sources, since: dt.date) -> MartTables:
     centre_dim = build_dimension(staged.filter(F.col("care_centre_name").isNotNull()),
                                  ["care_centre_name"], "care_centre_id",
                                  existing=kept.centre_dim, null_safe=["town"])
-    ward_dim = apply_later_runs(kept.ward_dim, sources["ward_extracts"])
+    return MartTables(time_dim=time_dim.select(*kept.time_dim.columns), centre_dim=centre_dim,
+                      ward_dim=apply_later_runs(kept.ward_dim, extracts), fact=kept.fact)
+
+
+def fact_lookups(dims: MartTables) -> list[Lookup]:
+    return [
+        (dims.time_dim, ["admission_date"], [], "time_id", "fk1_time_id"),
+        (dims.centre_dim, ["care_centre_name"], ["town"], "care_centre_id", "fk2_care_centre_id"),
+        (dims.ward_dim.filter(F.col("current_flag") == "Y"), ["datasource", "ward_no"], [],
+         "ward_id", "fk3_ward_id"),
+    ]
+
+
+def fact_measures() -> dict[str, Column]:
+    return {
+        "total_occupied_bed": F.col("total_occupied_beds"),
+        "total_available_bed": F.col("total_available_beds"),
+        "bed_to_ward_ratio": round_to_integer("bed_to_ward_ratio"),
+    }
+
+
+def refresh(kept: MartTables, sources: Sources, since: dt.date) -> MartTables:
+    """The recurring run over rebuilt staging, keeping keys and ward history."""
+    staged = stage_table(OccupancyMart(sources).members, fresh_folder(sources.spark, "refresh-stage"),
+                         "daily")
+    dims = next_dimensions(kept, staged, sources["ward_extracts"])
     recomputed, _ = load_fact(
         staged.filter(F.col("admission_date") >= F.lit(since.isoformat()).cast("date")),
-        lookups=[
-            (time_dim, ["admission_date"], [], "time_id", "fk1_time_id"),
-            (centre_dim, ["care_centre_name"], ["town"], "care_centre_id", "fk2_care_centre_id"),
-            (ward_dim.filter(F.col("current_flag") == "Y"), ["datasource", "ward_no"], [],
-             "ward_id", "fk3_ward_id"),
-        ],
-        measures={
-            "total_occupied_bed": F.col("total_occupied_beds"),
-            "total_available_bed": F.col("total_available_beds"),
-            "bed_to_ward_ratio": round_to_integer("bed_to_ward_ratio"),
-        },
-        key="report_id", order_by=FACT_GRAIN)
+        lookups=fact_lookups(dims), measures=fact_measures(), key="report_id", order_by=FACT_GRAIN)
     merged = merge_facts_since(
         kept=fact_grain(kept.fact, kept.time_dim, kept.ward_dim),
-        recomputed=fact_grain(recomputed, time_dim, ward_dim),
+        recomputed=fact_grain(recomputed, dims.time_dim, dims.ward_dim),
         grain=FACT_GRAIN, key="report_id", day="admission_date", since=since,
         order_by=FACT_GRAIN)
-    fact = merged.select(*kept.fact.columns)
-    return MartTables(time_dim=time_dim.select(*kept.time_dim.columns), centre_dim=centre_dim,
-                      ward_dim=ward_dim, fact=fact)
+    return replace(dims, fact=merged.select(*kept.fact.columns))
+
+
+def touched_ward_days(sources: Sources, recorded_since: dt.date) -> DataFrame:
+    """The ward-days that rows recorded on or after ``recorded_since`` belong to."""
+    stamp = F.lit(recorded_since.isoformat()).cast("timestamp_ntz")
+    recent = sources.replace(**{name: sources[name].where(F.col("recorded_at") >= stamp)
+                                for name in ("nyr_admission", "wyr_reservation")})
+    north = nyr_day_counts(recent).join(sources["nyr_bed"].select("bed_id", F.col("ward_id").alias("ward_no")), "bed_id") \
+        .select(F.col("day").alias("admission_date"), F.lit("NYR").alias("datasource"), "ward_no")
+    west = wyr_day_counts(recent).join(sources["wyr_bed"].select("bed_no", "ward_no"), "bed_no") \
+        .select(F.col("day").alias("admission_date"), F.lit("WYR").alias("datasource"), "ward_no")
+    return north.unionByName(west).distinct()
+
+
+def catch_up(kept: MartTables, sources: Sources, recorded_since: dt.date, folder: str
+             ) -> tuple[MartTables, DataFrame]:
+    """Bring every fact up to date that rows recorded since the last run belong to.
+
+    Days before a ward's first version have no fact, so all days of wards that
+    only now have one are recomputed as well.  The result equals a full rebuild.
+    Returns the stored tables, and the facts with their grain and ``change``.
+    """
+    wards = ["datasource", "ward_no"]
+    ward_dim = stage_table(apply_later_runs(kept.ward_dim, sources["ward_extracts"]), folder, "ward_dimension")
+    new_wards = ward_dim.select(*wards).distinct().join(kept.ward_dim.select(*wards), wards, "left_anti")
+    daily = OccupancyMart(sources).members
+    touched = daily.join(touched_ward_days(sources, recorded_since), FACT_GRAIN, "left_semi")
+    first_time = daily.join(new_wards, wards, "left_semi")
+    staged = stage_table(touched.unionByName(first_time).dropDuplicates(FACT_GRAIN), folder, "touched_days")
+    dims = replace(next_dimensions(kept, staged, sources["ward_extracts"].limit(0)), ward_dim=ward_dim)
+    dims = replace(dims, time_dim=stage_table(dims.time_dim, folder, "time_dimension"),
+                   centre_dim=stage_table(dims.centre_dim, folder, "care_centre_dimension"))
+    lookups = fact_lookups(dims)
+    resolved = resolve_keys(staged, lookups).dropna(subset=[fk for *_, fk in lookups])
+    held = fact_grain(kept.fact, kept.time_dim, kept.ward_dim)
+    recomputed = resolved.withColumns(fact_measures()).select(*[c for c in held.columns if c != "report_id"])
+    facts = stage_table(merge_changed_facts(held, recomputed, FACT_GRAIN, "report_id", "total_occupied_bed"),
+                        folder, "facts_with_changes")
+    return replace(dims, fact=stage_table(facts.select(*kept.fact.columns), folder, "bed_occupancy_fact")), facts
+
+
+def publish_changed_years(mart: MartTables, facts: DataFrame, folder: str, earlier: str | None = None) -> str:
+    """Publish the report, rewriting only years with an added or changed fact.
+
+    Readers keep the earlier version until the view is switched.  Returns the
+    place of the new version; without an ``earlier`` one, all years are written.
+    """
+    changed = facts if earlier is None else facts.where("change <> 'kept'")
+    years = [r[0] for r in changed.select(F.year("admission_date").cast("long")).distinct().collect()]
+    version = publish_years(mart.report.where(F.col("the_year").isin(years)), folder, "the_year", years, earlier)
+    publish_view(read_years(facts.sparkSession, version, mart.report.schema), REPORT_VIEW)
+    return version
 
 
 def recorded_before(sources: Sources, cutoff: dt.date) -> Sources:
@@ -151,13 +233,16 @@ def load_with_history(sources: Sources, folder: str) -> MartTables:
 
 
 def example_refresh(spark: SparkSession, location: str, since: dt.date = REFRESH_SINCE
-                    ) -> MartTables:
-    """A first load of what was recorded before ``since``, then a refresh over everything."""
+                    ) -> tuple[MartTables, MartTables]:
+    """A first load of what was recorded before ``since``, then a refresh over everything.
+
+    Returns the stored tables before and after the refresh.
+    """
     sources = Sources(spark, location)
     folder = fresh_folder(spark, "refresh")
     kept = load_with_history(recorded_before(sources, since), f"{folder}/kept")
     refreshed = refresh(kept, sources, since)
-    return MartTables(
+    return kept, MartTables(
         time_dim=stage_table(refreshed.time_dim, f"{folder}/next", "time_dimension"),
         centre_dim=stage_table(refreshed.centre_dim, f"{folder}/next", "care_centre_dimension"),
         ward_dim=stage_table(refreshed.ward_dim, f"{folder}/next", "ward_dimension"),
@@ -165,6 +250,16 @@ def example_refresh(spark: SparkSession, location: str, since: dt.date = REFRESH
     )
 
 
+def mart_changes(before: MartTables, after: MartTables) -> DataFrame:
+    """Every added, changed or removed row of the mart's tables, with old and new values."""
+    return union_sources([
+        change_log("time_dimension", before.time_dim, after.time_dim, "time_id"),
+        change_log("care_centre_dimension", before.centre_dim, after.centre_dim, "care_centre_id"),
+        change_log("ward_dimension", before.ward_dim, after.ward_dim, "ward_id"),
+        change_log("bed_occupancy_fact", before.fact, after.fact, "report_id"),
+    ])
+
+
 def stale_facts(kept: MartTables, sources: Sources) -> DataFrame:
     """Facts that a full rebuild would add to ``kept`` or give another occupied count.
 
@@ -214,17 +309,36 @@ def initial_load(spark: SparkSession, location: str) -> DataFrame:
 
 def refresh_mart(spark: SparkSession, location: str) -> DataFrame:
     """The report after a refresh that recomputes facts from the example since day."""
-    return publish_view(example_refresh(spark, location).report, REPORT_VIEW)
+    return publish_view(example_refresh(spark, location)[1].report, REPORT_VIEW)
 
 
 def fact_merge_since(spark: SparkSession, location: str) -> DataFrame:
     """The fact after merging facts recomputed from the since day into the kept fact."""
-    return example_refresh(spark, location).fact
+    return example_refresh(spark, location)[1].fact
 
 
 def stale_facts_after_refresh(spark: SparkSession, location: str) -> DataFrame:
     """What the example refresh left out of date, to plan a backfill."""
-    return stale_facts(example_refresh(spark, location), Sources(spark, location))
+    return stale_facts(example_refresh(spark, location)[1], Sources(spark, location))
+
+
+def mart_change_log(spark: SparkSession, location: str) -> DataFrame:
+    """What the example refresh changed in each mart table, stored as a log."""
+    before, after = example_refresh(spark, location)
+    return stage_table(mart_changes(before, after), fresh_folder(spark, "change-log"), "mart_change_log")
+
+
+def catch_up_refresh(spark: SparkSession, location: str, since: dt.date = REFRESH_SINCE) -> DataFrame:
+    """The facts after a first load of earlier rows and a run that catches up on all later ones."""
+    sources = Sources(spark, location)
+    folder = fresh_folder(spark, "catch-up")
+    kept = load_with_history(recorded_before(sources, since), f"{folder}/kept")
+    held = fact_grain(kept.fact, kept.time_dim, kept.ward_dim)
+    first = publish_changed_years(kept, held, f"{folder}/first-report")
+    mart, facts = catch_up(kept, sources, since, f"{folder}/next")
+    publish_changed_years(mart, facts, f"{folder}/next-report", first)
+    return facts.select("report_id", *FACT_GRAIN, "total_occupied_bed",
+                        "total_available_bed", "bed_to_ward_ratio", "change")
 
 
 def centre_dimension_reload(spark: SparkSession, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import month_number, percent, quarter_number
@@ -250,15 +250,15 @@ def underuse_by_ward(report: DataFrame) -> DataFrame:
         F.col("total_occupied_bed") + F.col("total_available_bed")).alias("size")).where("size <> 0")
     wards = used.groupBy(*CENTRE, "ward_name").agg(
         F.sum("used").cast("long").alias("occupied"), F.sum("size").cast("long").alias("capacity"))
-    # Both windows see one row per ward name of a centre.
-    everything, centre = Window.partitionBy(F.lit(0)), Window.partitionBy(*CENTRE)
+    # The overall rate is one row; the windows see one row per ward name of a centre.
+    overall = wards.agg(F.try_divide(F.sum("occupied").cast("double"), F.sum("capacity").cast("double")).alias("overall"))
+    wards = wards.crossJoin(F.broadcast(overall))
 
-    def total(column: str, over: WindowSpec) -> Column:
-        return F.sum(column).over(over).cast("double")
+    def total(column: str) -> Column:
+        return F.sum(column).over(Window.partitionBy(*CENTRE)).cast("double")
 
-    rate = F.try_divide(total("occupied", everything), total("capacity", everything))
-    capacity = total("capacity", centre)
-    gap = 100 * (F.try_divide(total("occupied", centre), capacity) - rate)
+    rate, capacity = F.col("overall"), total("capacity")
+    gap = 100 * (F.try_divide(total("occupied"), capacity) - rate)
     part = F.try_divide(100 * (F.col("occupied") - rate * F.col("capacity")), capacity)
     return wards.select(*CENTRE, "ward_name", "occupied", "capacity",
                         F.round(gap, 2).cast("decimal(18,2)").alias("gap_points"),

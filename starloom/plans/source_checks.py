@@ -10,7 +10,7 @@ to one partial count per task before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import (
@@ -76,6 +76,36 @@ def parse_outcomes(reservations: DataFrame) -> DataFrame:
         .when(day.isNull(), "unreadable").otherwise("parsed").alias("outcome"))
 
 
+def likelier_days(reservations: DataFrame) -> DataFrame:
+    """Reservations whose date text reads as two days, month first or day first, and the likelier one.
+
+    Reservations that fit one of both formats only show how often each is used,
+    and how many weeks before or after its day a booking is recorded.  A reading
+    weighs as much as its format's use times one more than the clear bookings
+    with the same lead.
+    """
+    month_first, day_first = parse_date_attempts(F.col("admission_date"), WYR_DATE_FORMATS[:2])
+    read = reservations.select("reservation_id", F.col("admission_date").alias("raw_text"), "recorded_at",
+                               month_first.alias("month_first_day"), day_first.alias("day_first_day"))
+
+    def lead(day: str) -> Column:
+        return F.floor(F.datediff(day, F.to_date("recorded_at")) / 7)
+
+    clear = read.where("(month_first_day is null) <> (day_first_day is null)")
+    uses = clear.agg(F.count("month_first_day").alias("m"), F.count("day_first_day").alias("d")).first()
+    leads = clear.groupBy(F.coalesce(lead("month_first_day"), lead("day_first_day")).alias("lead")) \
+        .agg(F.count(F.lit(1)).alias("bookings"))
+    weighed = read.where("month_first_day <> day_first_day") \
+        .withColumns({"month_lead": lead("month_first_day"), "day_lead": lead("day_first_day")}) \
+        .join(leads.select(F.col("lead").alias("month_lead"), F.col("bookings").alias("m")), "month_lead", "left") \
+        .join(leads.select(F.col("lead").alias("day_lead"), F.col("bookings").alias("d")), "day_lead", "left") \
+        .withColumns({side: F.lit(float(uses[side])) * (F.coalesce(side, F.lit(0)) + 1) for side in ("m", "d")})
+    return weighed.select(
+        "reservation_id", "raw_text", "month_first_day", "day_first_day",
+        F.when(F.col("m") >= F.col("d"), F.col("month_first_day")).otherwise(F.col("day_first_day")).alias("likelier_day"),
+        F.try_divide(F.greatest("m", "d"), F.col("m") + F.col("d")).alias("probability"))
+
+
 def unreadable_dates(outcomes: DataFrame) -> DataFrame:
     """The quarantine of the parse: reservations whose date is missing or unreadable."""
     return outcomes.filter(F.col("outcome") != "parsed")
@@ -224,14 +254,16 @@ def top_with_ties(df: DataFrame, measure: str, k: int, rank_name: str) -> DataFr
     """Rows whose ``measure`` reaches the k-th largest value, ranked (ties share, next skips).
 
     The k-th value comes from a distributed top-k (per-partition top k, then a
-    merge of at most k rows per partition); only rows at or above it are
-    ranked, so the ranking window sees the report's rows, not the whole input.
+    merge of at most k rows per partition).  At most k different values reach
+    it, and only those are ranked, so any number of rows may tie.
     """
     kth = df.select(measure).orderBy(F.col(measure).desc()).limit(k).agg(
         F.min(measure).alias("__kth"))
     kept = df.crossJoin(kth).filter(F.col(measure) >= F.col("__kth")).drop("__kth")
-    return kept.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(measure).desc()))
-                           .cast("int"))
+    larger = Window.orderBy(F.col(measure).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = kept.groupBy(measure).agg(F.count(F.lit(1)).alias("__rows")) \
+        .select(measure, (F.coalesce(F.sum("__rows").over(larger), F.lit(0)) + 1).cast("int").alias(rank_name))
+    return kept.join(ranks, measure).select(*df.columns, rank_name)
 
 
 def frequent_beds(counts: DataFrame, share: float = 0.01) -> DataFrame:
@@ -288,3 +320,7 @@ def busiest_beds(spark: SparkSession, location: str, k: int = 20) -> DataFrame:
 
 def approx_frequent_beds(spark: SparkSession, location: str) -> DataFrame:
     return frequent_beds(bed_admission_counts(Sources(spark, location)))
+
+
+def ambiguous_reservation_dates(spark: SparkSession, location: str) -> DataFrame:
+    return likelier_days(Sources(spark, location)["wyr_reservation"])

@@ -1,4 +1,4 @@
-"""Residents' stays: recovery periods, the daily bed census and effectiveness per home.
+"""Residents' stays: care records, recovery, readmissions, the bed census and published statistics.
 
 A stay begins on the day of its admission (North) or reservation (West) and holds
 the beds given there until its discharge.  Repeated deliveries count once.
@@ -11,10 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import blank_to_null, fold_case, percent
+from starloom.functions import blank_to_null, fold_case, percent, quarter_number, year_number
 from starloom.operators.olap import counted_sums
 from starloom.plans.occupancy import mart, missing_day, nyr_beds, wyr_admission_day, wyr_beds
+from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
+from starloom.sources.sinks import stage_table
 
 HOME = ["care_centre_name", "town"]
 CENSUS_CENTRE = ["datasource", "centre_id"]
@@ -119,6 +121,91 @@ def effectiveness(report: DataFrame, src: Sources) -> DataFrame:
                  F.max("median_recovery_days").alias("median_recovery_days")))
 
 
+def ward_beds(src: Sources) -> DataFrame:
+    """Every bed of a known ward, with upper-cased names; the centre's is NULL if unknown."""
+    north = src["nyr_bed"].select("bed_id", "ward_id").join(src["nyr_ward"], "ward_id") \
+        .join(src["nyr_care_centre"], "care_centre_id", "left") \
+        .select(F.lit("NYR").alias("datasource"), "bed_id", F.col("ward_id").alias("ward_no"), "ward_name", "care_centre_name")
+    west = src["wyr_bed"].select("bed_no", "ward_no").join(src["wyr_ward"], "ward_no") \
+        .join(src["wyr_care_centre"], "care_id", "left") \
+        .select(F.lit("WYR").alias("datasource"), F.col("bed_no").alias("bed_id"), "ward_no", "ward_name", "care_centre_name")
+    return north.unionByName(west).withColumns(
+        {c: fold_case(blank_to_null(c)) for c in ("ward_name", "care_centre_name")})
+
+
+def care_records(src: Sources) -> DataFrame:
+    """One row per resident with every stay and ward in order.
+
+    A stay has one entry per ward of its beds, or one without a ward if none is known.
+    """
+    wards = stay_beds(src).join(ward_beds(src), ["datasource", "bed_id"]).drop("bed_id").distinct()
+    entry = F.struct(F.col("admission_day").alias("start_day"), "stay_id", "ward_no",
+                     F.col("discharge_day").alias("end_day"), "ward_name", "care_centre_name")
+    in_order = F.transform(F.array_sort(F.collect_list(entry)), lambda e: F.struct(*[
+        e[c].alias(c) for c in ("stay_id", "start_day", "end_day", "ward_no", "ward_name", "care_centre_name")]))
+    return dated_stays(src).join(wards, ["datasource", "stay_id"], "left") \
+        .groupBy("datasource", F.col("resident_id").alias("resident_no")) \
+        .agg(F.count_distinct("stay_id").alias("stays"), F.bool_or(F.col("discharge_day").isNull()).alias("in_care"),
+             in_order.alias("record"))
+
+
+def readmissions(src: Sources, days: int = 30) -> DataFrame:
+    """Discharges per home and year, and how many residents were back in care within ``days``.
+
+    A new stay on the day of the discharge is a transfer.  A stay counts once
+    for each home of its beds; residents' stays in any home count as readmissions.
+    """
+    stays = dated_stays(src).select("datasource", "stay_id", "resident_id", "admission_day", "discharge_day")
+    person = ["datasource", "resident_id"]
+    events = stays.select(*person, "stay_id", F.unix_date("discharge_day").alias("day"), F.lit(0).alias("starts"), "discharge_day") \
+        .where("day is not null") \
+        .unionByName(stays.select(*person, "stay_id", F.unix_date("admission_day").alias("day"), F.lit(1).alias("starts"),
+                                  F.lit(None).cast("date").alias("discharge_day")))
+    later = Window.partitionBy(*person).orderBy("day").rangeBetween(1, days)
+    discharges = events.withColumn("back", F.coalesce(F.max("starts").over(later), F.lit(0))).where("starts = 0")
+    homes = centre_beds(src).where("care_centre_name is not null").drop("centre_id")
+    held = stay_beds(src).join(homes, ["datasource", "bed_id"]).select("datasource", "stay_id", *HOME).distinct()
+    counted = discharges.join(held, ["datasource", "stay_id"]) \
+        .groupBy(*HOME, year_number("discharge_day").alias("the_year")) \
+        .agg(F.count("stay_id").alias("discharges"), F.sum("back").cast("long").alias("readmitted"))
+    return counted.withColumn("readmission_rate", percent("readmitted", "discharges"))
+
+
+def protected_statistics(stays: DataFrame, least_residents: int = 10) -> DataFrame:
+    """Figures on completed stays in as much detail as leaves ``least_residents`` in each.
+
+    ``stays`` has ``datasource``, ``centre_id``, ``resident_id``, ``start_day`` and
+    ``days``.  Groups by centre and quarter that are too small are grouped again
+    by centre and year, and then by region and year; the rest is withheld.  No
+    stay counts in two rows.
+    """
+    rest = stays.withColumns({"the_year": year_number("start_day"), "quarter": quarter_number("start_day")})
+    released = []
+    for level, keys in enumerate([["datasource", "centre_id", "the_year", "quarter"],
+                                  ["datasource", "centre_id", "the_year"], ["datasource", "the_year"]], 1):
+        groups = rest.groupBy(*keys).agg(F.count_distinct("resident_id").alias("residents"),
+                                         F.count(F.lit(1)).alias("stays"), F.median("days").alias("median_days"))
+        released.append(groups.where(F.col("residents") >= least_residents).withColumn("release_level", F.lit(level)))
+        rest = rest.join(groups.where(F.col("residents") < least_residents).select(*keys), keys, "left_semi")
+    table = released[0]
+    for more in released[1:]:
+        table = table.unionByName(more, allowMissingColumns=True)
+    return table.select("release_level", "datasource", "centre_id", "the_year", "quarter", "residents", "stays", "median_days")
+
+
+def completed_stays(src: Sources) -> DataFrame:
+    """Completed stays with the lowest id of the centres that their beds belong to."""
+    north = src["nyr_bed"].join(src["nyr_ward"], "ward_id").join(src["nyr_care_centre"], "care_centre_id") \
+        .select(F.lit("NYR").alias("datasource"), "bed_id", F.col("care_centre_id").alias("centre_id"))
+    west = src["wyr_bed"].join(src["wyr_ward"], "ward_no").join(src["wyr_care_centre"], "care_id") \
+        .select(F.lit("WYR").alias("datasource"), F.col("bed_no").alias("bed_id"), F.col("care_id").alias("centre_id"))
+    centres = stay_beds(src).join(north.unionByName(west), ["datasource", "bed_id"]) \
+        .groupBy("datasource", "stay_id").agg(F.min("centre_id").alias("centre_id"))
+    return recovery_periods(src).join(centres, ["datasource", "stay_id"]).select(
+        "datasource", "centre_id", "resident_id", F.col("admission_day").alias("start_day"),
+        F.col("recovery_days").alias("days"))
+
+
 # Jobs: each takes a session and the folder holding the source tables.
 
 def recovery_period_measure(spark: SparkSession, location: str) -> DataFrame:
@@ -132,3 +219,16 @@ def daily_bed_census(spark: SparkSession, location: str, first_day: dt.date = dt
 
 def care_home_effectiveness(spark: SparkSession, location: str) -> DataFrame:
     return effectiveness(mart(spark, location).report_rows, Sources(spark, location))
+
+
+def resident_care_record(spark: SparkSession, location: str) -> DataFrame:
+    return care_records(Sources(spark, location))
+
+
+def readmissions_per_centre(spark: SparkSession, location: str, days: int = 30) -> DataFrame:
+    return readmissions(Sources(spark, location), days)
+
+
+def stay_statistics_release(spark: SparkSession, location: str) -> DataFrame:
+    stays = stage_table(completed_stays(Sources(spark, location)), fresh_folder(spark, "stay-statistics"), "stays")
+    return protected_statistics(stays)

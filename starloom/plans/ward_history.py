@@ -26,7 +26,7 @@ from starloom.functions import (
     percent,
     year_number,
 )
-from starloom.operators.history import open_totals_at, replay_history, scd2_apply, version_as_of
+from starloom.operators.history import continue_history, open_totals_at, replay_history, version_as_of
 from starloom.plans.occupancy import mart
 from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
@@ -63,23 +63,16 @@ def ward_history(extracts: DataFrame) -> DataFrame:
 
 
 def apply_later_runs(dim: DataFrame, extracts: DataFrame) -> DataFrame:
-    """``dim`` after every extract run later than its newest version, in time order.
+    """``dim`` after every extract run later than its newest version.
 
     Earlier runs are in ``dim`` already.  Runs that changed nothing leave no
-    version behind and may be applied again, which changes nothing either.  A
-    refresh meets the few runs since the last one; each run's result is stored.
+    version behind and may be applied again, which changes nothing either.
     """
     newest = dim.agg(F.max("valid_from").alias("at")).first()["at"]
     later = ward_appearances(extracts)[0]
     if newest is not None:
         later = later.where(F.col("run_ts") > load_timestamp(newest))
-    folder = fresh_folder(dim.sparkSession, "ward-runs")
-    later = stage_table(later, folder, "appearances")
-    for row in later.select("run_ts").distinct().orderBy("run_ts").collect():
-        run = later.where(F.col("run_ts") == load_timestamp(row["run_ts"])).drop("run_ts")
-        dim = stage_table(scd2_apply(dim, run, WARD, "ward_capacity", row["run_ts"], key="ward_id",
-                                     name="ward_name"), folder, f"{row['run_ts']:%Y%m%d}")
-    return dim
+    return continue_history(dim, later, WARD, "run_ts", "ward_capacity", "ward_name", "ward_id")
 
 
 def capacity_changes(history: DataFrame) -> DataFrame:

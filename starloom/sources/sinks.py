@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,36 @@ def materialize_partitioned(df: DataFrame, folder: str, partition: str) -> DataF
     return back.select(*df.columns)
 
 
+YEAR_LIST = "year bigint, path string"
+
+
+def publish_years(df: DataFrame, folder: str, year: str, years: Sequence[int],
+                  earlier: str | None = None) -> str:
+    """Store a new version of a table that differs from ``earlier`` in ``years`` only.
+
+    ``df`` holds the rows of these years.  A version is a list of one folder
+    per year; it names the earlier version's folders for all other years, and
+    is written last, so readers see the earlier or the new version whole.
+    Returns the version's place, for :func:`read_years`.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn("stored_year", F.col(year)).hint("rebalance", "stored_year")
+    rows.write.partitionBy("stored_year").parquet(f"{folder}/years")
+    kept = [] if earlier is None else [
+        (r["year"], r["path"]) for r in spark.read.schema(YEAR_LIST).parquet(earlier).collect() if r["year"] not in years]
+    held = {r[0] for r in df.select(year).distinct().collect()}
+    listed = kept + [(y, f"{folder}/years/stored_year={y}") for y in sorted(held)]
+    version = f"{folder}/version"
+    spark.createDataFrame(listed, YEAR_LIST).coalesce(1).write.parquet(version)
+    return version
+
+
+def read_years(spark: SparkSession, version: str, schema: T.StructType) -> DataFrame:
+    """The whole table of a version stored by :func:`publish_years`."""
+    paths = [r["path"] for r in spark.read.schema(YEAR_LIST).parquet(version).orderBy("year").collect()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def cluster_sorted(df: DataFrame, folder: str, range_column: str, order: Sequence[str],
                    num_files: int | None = None) -> DataFrame:
     """Store ``df`` as files with disjoint ``range_column`` ranges, each sorted by ``order``.

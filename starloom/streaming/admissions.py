@@ -87,6 +87,7 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 DAY_COUNTS = "admission_day date, admissions bigint"
+DAY_PARTS = f"{DAY_COUNTS}, newest timestamp_ntz"
 
 
 def start_daily_admissions(spark: SparkSession, location: str, sink: str, checkpoint: str,
@@ -94,10 +95,11 @@ def start_daily_admissions(spark: SparkSession, location: str, sink: str, checkp
                            files_per_batch: int | None = None) -> StreamingQuery:
     """On-time North admissions of each batch, counted per day."""
     days = on_time(read_stream(spark, location, "nyr_admission", files_per_batch)) \
-        .select(F.to_date("admission_date").alias("admission_day"))
+        .select(F.to_date("admission_date").alias("admission_day"), "recorded_at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("admission_day").agg(F.count(F.lit(1)).alias("admissions")) \
+        batch.groupBy("admission_day").agg(F.count(F.lit(1)).alias("admissions"),
+                                           F.max("recorded_at").alias("newest")) \
             .write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
 
     writer = days.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -105,16 +107,26 @@ def start_daily_admissions(spark: SparkSession, location: str, sink: str, checkp
     return writer.start()
 
 
+def day_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """All on-time rows so far, counted per day."""
+    return read_batches(spark, sink, DAY_PARTS).groupBy("admission_day") \
+        .agg(F.sum("admissions").cast("long").alias("admissions"))
+
+
+def first_open_day(spark: SparkSession, sink: str) -> dt.date | None:
+    """The first day that rows recorded from now on may still belong to."""
+    newest = read_batches(spark, sink, DAY_PARTS).agg(F.max("newest")).first()[0]
+    return None if newest is None else newest.date() - dt.timedelta(days=ON_TIME_DAYS)
+
+
 def append_finished_days(spark: SparkSession, sink: str, finished: str,
                          before: dt.date | None = None) -> DataFrame:
     """Append the days before ``before`` (default: all) that ``finished`` lacks; return all of it.
 
     Call it once no more rows of those days can arrive: after a bounded replay,
-    or with a ``before`` that lies the on-time limit behind the newest recording
-    date.  A day that was appended is never revised.
+    or with :func:`first_open_day`.  A day that was appended is never revised.
     """
-    counts = read_batches(spark, sink, DAY_COUNTS).groupBy("admission_day") \
-        .agg(F.sum("admissions").cast("long").alias("admissions"))
+    counts = day_totals(spark, sink)
     if before:
         counts = counts.where(F.col("admission_day") < F.lit(before))
     spark.createDataFrame([], DAY_COUNTS).write.mode("append").parquet(finished)
@@ -124,6 +136,13 @@ def append_finished_days(spark: SparkSession, sink: str, finished: str,
     return spark.read.schema(DAY_COUNTS).parquet(finished)
 
 
+def rows_after_finish(spark: SparkSession, sink: str, finished: str) -> DataFrame:
+    """Final days with the number of on-time rows whose files came too late to be counted."""
+    final = spark.read.schema(DAY_COUNTS).parquet(finished).withColumnRenamed("admissions", "counted")
+    return day_totals(spark, sink).join(final, "admission_day").where("admissions > counted") \
+        .select("admission_day", (F.col("admissions") - F.col("counted")).alias("missed"))
+
+
 def start_ward_occupancy(spark: SparkSession, location: str, sink: str, errors: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Arriving North admissions joined, cleansed and counted per day and ward."""
@@ -193,9 +212,16 @@ def _run(query: StreamingQuery) -> None:
 # caller that names the folder resumes there from the last committed batch.
 
 def stream_daily_admissions(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Final days, and the counts so far of days that later rows may still belong to.
+
+    Files should arrive in the order of recording.  On-time rows of a day that is
+    final already are left out; :func:`rows_after_finish` counts them.
+    """
     folder = folder or fresh_folder(spark, "stream-daily-admissions")
-    _run(start_daily_admissions(spark, location, f"{folder}/sink", f"{folder}/checkpoint"))
-    return append_finished_days(spark, f"{folder}/sink", f"{folder}/finished")
+    sink, finished = f"{folder}/sink", f"{folder}/finished"
+    _run(start_daily_admissions(spark, location, sink, f"{folder}/checkpoint"))
+    final = append_finished_days(spark, sink, finished, first_open_day(spark, sink))
+    return final.unionByName(day_totals(spark, sink).join(final, "admission_day", "left_anti"))
 
 
 def stream_ward_occupancy(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from starloom.plans import approximate, source_checks
+from starloom.plans.approximate import rate_intervals
 from starloom.plans.sql import reference_sql
 from tests.compare import duck_rows
 
@@ -100,3 +103,22 @@ def test_frequent_beds_are_the_heavy_hitters(spark, small):
             assert abs(got[(ds, bed)] - n) <= 0.001 * totals[ds]
         if share < 0.009:
             assert (ds, bed) not in got
+
+
+def test_rate_intervals_agree_with_plain_redraws(spark):
+    draw = np.random.default_rng(1)
+    groups = {"A": draw.integers(0, 9, 400), "B": np.full(50, 4), "C": draw.integers(0, 9, 29), "D": draw.integers(0, 3, 5000)}
+    rows = [(name, None, 2024, int(n), 10 - int(n)) for name, some in groups.items() for n in some]
+    rows += [("A", None, 2024, 3, None), ("A", None, 2024, 0, 0)]
+    report = spark.createDataFrame(rows, "care_centre_name string, town string, the_year long, "
+                                         "total_occupied_bed long, total_available_bed long")
+    found = {r.care_centre_name: r for r in rate_intervals(report).collect()}
+    assert {name: r.ward_days for name, r in found.items()} == {name: len(some) for name, some in groups.items()}
+    for name in "AD":
+        some = groups[name]
+        means = 10 * draw.choice(some, (10000, len(some))).mean(axis=1)
+        limits = np.quantile(means, [0.025, 0.975])
+        assert np.allclose([found[name].rate_low, found[name].rate_high], limits, atol=0.05 * (limits[1] - limits[0]))
+    assert found["B"].rate_low == found["B"].rate_high == found["B"].occupancy_rate == 40
+    assert found["C"].rate_low is None and found["C"].rate_high is None
+    assert sorted(rate_intervals(report.repartition(5)).collect(), key=str) == sorted(found.values(), key=str)

@@ -83,3 +83,65 @@ def test_repeated_refresh_changes_nothing(refreshed):
     assert _rows(again.ward_dim) == _rows(nxt.ward_dim)
     assert _rows(again.centre_dim) == _rows(nxt.centre_dim)
     assert _rows(again.time_dim) == _rows(nxt.time_dim)
+
+
+CUTOFF = dt.date(2024, 6, 1)
+
+
+@pytest.fixture(scope="module")
+def caught_up(spark, small):
+    sources, folder = Sources(spark, small), fresh_folder(spark, "catch-up-test")
+    kept = load.load_with_history(load.recorded_before(sources, CUTOFF), f"{folder}/kept")
+    first = load.publish_changed_years(kept, load.fact_grain(kept.fact, kept.time_dim, kept.ward_dim), f"{folder}/r1")
+    mart, facts = load.catch_up(kept, sources, CUTOFF, f"{folder}/next")
+    return sources, folder, kept, first, mart, facts
+
+
+def test_catching_up_equals_a_full_rebuild(caught_up):
+    sources, _, kept, _, mart, facts = caught_up
+    assert load.stale_facts(mart, sources).count() == 0
+    assert facts.count() == facts.select(*load.FACT_GRAIN).distinct().count() == facts.select("report_id").distinct().count()
+    changes = {r["change"]: r["count"] for r in facts.groupBy("change").count().collect()}
+    assert set(changes) == {"added", "changed", "kept"} and changes["kept"] > changes["changed"]
+    assert facts.where("change <> 'kept'").where(F.col("admission_date") < F.lit(CUTOFF)).count() > 0
+    assert _rows(mart.ward_dim) == _rows(ward_history(sources["ward_extracts"]))
+    ids = kept.fact.select("report_id").join(facts.where("change = 'added'"), "report_id")
+    assert ids.count() == 0
+    assert mart.report.count() == facts.count()
+
+
+def test_catching_up_again_keeps_every_fact_and_year(spark, caught_up):
+    sources, folder, _, first, mart, facts = caught_up
+    again, same = load.catch_up(mart, sources, CUTOFF, f"{folder}/again")
+    assert same.where("change <> 'kept'").count() == 0
+    assert _rows(again.fact) == _rows(mart.fact)
+    versions = [first, load.publish_changed_years(mart, facts, f"{folder}/r2", first)]
+    versions.append(load.publish_changed_years(again, same, f"{folder}/r3", versions[1]))
+    years = [{r.year: r.path for r in spark.read.parquet(v).collect()} for v in versions]
+    assert years[2] == years[1]
+    touched = {r[0] for r in facts.where("change <> 'kept'").select(F.year("admission_date")).distinct().collect()}
+    assert {year for year in years[1] if years[1][year] != years[0].get(year)} == touched
+    assert _rows(spark.table("bed_occupancy_report_v")) == _rows(mart.report)
+
+
+def test_only_years_with_changes_are_rewritten(spark):
+    folder = fresh_folder(spark, "years-test")
+    rows = spark.createDataFrame([(1, 2020), (2, 2021), (3, 2022)], "id long, y long")
+    first = load.publish_years(rows, f"{folder}/a", "y", [2020, 2021, 2022])
+    second = load.publish_years(rows.where("y = 2021").withColumn("id", F.lit(9).cast("long")), f"{folder}/b", "y", [2021, 2022], first)
+    assert _rows(load.read_years(spark, first, rows.schema)) == [(1, 2020), (2, 2021), (3, 2022)]
+    assert _rows(load.read_years(spark, second, rows.schema)) == [(1, 2020), (9, 2021)]
+
+
+def test_change_log_names_old_and_new_values(spark, caught_up):
+    schema = "id long, name string, at timestamp_ntz, n long"
+    old = spark.createDataFrame([(1, "a", dt.datetime(2024, 1, 2), 5), (2, None, None, None), (3, "c", None, 1)], schema)
+    new = spark.createDataFrame([(1, "A", dt.datetime(2024, 1, 2, 3), 5), (2, None, None, 0), (4, None, None, None)], schema)
+    assert _rows(load.change_log("t", old, new, "id")) == sorted([
+        ("t", 1, "changed", "name", "a", "A"), ("t", 1, "changed", "at", "2024-01-02 00:00:00", "2024-01-02 03:00:00"),
+        ("t", 2, "changed", "n", None, "0"), ("t", 3, "removed", None, None, None), ("t", 4, "added", None, None, None)], key=repr)
+    kept, mart = caught_up[2], caught_up[4]
+    assert load.mart_changes(mart, mart).count() == 0
+    found = load.mart_changes(kept, mart)
+    assert found.where("change = 'removed'").count() == 0
+    assert {r.table_name for r in found.select("table_name").distinct().collect()} >= {"ward_dimension", "bed_occupancy_fact"}

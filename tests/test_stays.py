@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from starloom.plans import stays
-from starloom.sources.regional import Sources
+from starloom.sources.regional import SOURCE_SCHEMAS, Sources
 
 HELD = """
 with stays as (
@@ -59,3 +59,28 @@ def test_effectiveness_counts_a_stay_once_per_home(spark, data_root, db):
     assert set(expected) == {(r.care_centre_name, r.town, r.the_year, r.completed_stays,
                               r.median_recovery_days) for r in found if r.completed_stays}
     assert len(found) == len({(r.care_centre_name, r.town, r.the_year) for r in found})
+
+
+def test_care_record_lists_stays_and_wards_in_order(spark):
+    """Made-up residents: one with two wards in a stay, one without a known ward."""
+    day = dt.datetime
+    tables = {
+        "nyr_care_centre": [(1, "Elm House", "York")], "nyr_ward": [(5, 1, "icu", 9), (6, 99, "", 9)],
+        "nyr_bed": [(50, 5, None), (60, 6, None), (70, 7, None)],
+        "nyr_admission": [(1, 60, day(2024, 1, 5, 9), day(2024, 1, 5)), (2, 50, day(2023, 1, 5), day(2024, 1, 5)),
+                          (2, 50, day(2023, 1, 5), day(2024, 1, 5)), (3, 70, day(2024, 1, 5), day(2024, 1, 5)),
+                          (4, 50, day(2024, 5, 5), day(2024, 1, 5)), (5, 50, None, day(2024, 1, 5))],
+        "nyr_stay": [(1, 8, None), (2, 8, day(2023, 2, 1)), (2, 8, day(2023, 2, 1)), (3, 9, day(2024, 1, 5)),
+                     (4, 9, day(2024, 5, 4)), (5, 9, None), (77, 9, None)],
+        "wyr_care_centre": [(1, "Oak", None)], "wyr_ward": [(5, 1, "Rehab", 9), (4, 1, "b", 9)],
+        "wyr_bed": [(1, 5, None), (2, 5, None), (3, 4, None)], "wyr_reservation": [(1, " 13-02-2024", day(2024, 1, 1))],
+        "wyr_bedassigned": [(1, 1), (1, 2), (1, 3), (1, None)], "wyr_stay": [(1, 8, None)],
+    }
+    src = Sources(spark, None, {n: spark.createDataFrame(rows, SOURCE_SCHEMAS[n]) for n, rows in tables.items()})
+    found = {(r.datasource, r.resident_no): (r.stays, r.in_care, [tuple(e) for e in r.record])
+             for r in stays.care_records(src).collect()}
+    assert found == {
+        ("NYR", 8): (2, True, [(2, dt.date(2023, 1, 5), dt.date(2023, 2, 1), 5, "ICU", "ELM HOUSE"),
+                               (1, dt.date(2024, 1, 5), None, 6, None, None)]),
+        ("NYR", 9): (1, False, [(3, dt.date(2024, 1, 5), dt.date(2024, 1, 5), None, None, None)]),
+        ("WYR", 8): (1, True, [(1, dt.date(2024, 2, 13), None, 4, "B", "OAK"), (1, dt.date(2024, 2, 13), None, 5, "REHAB", "OAK")])}

@@ -15,7 +15,7 @@ from starloom.plans.stays import recovery_periods
 from starloom.session import fresh_folder
 from starloom.sources.regional import SOURCE_SCHEMAS, Sources
 from starloom.sources.sinks import export_csv, materialize_partitioned
-from starloom.streaming.admissions import (append_finished_days, start_daily_admissions,
+from starloom.streaming.admissions import (append_finished_days, rows_after_finish, start_daily_admissions,
                                            stream_daily_admissions)
 
 
@@ -51,6 +51,19 @@ def test_daily_stream_does_not_depend_on_files_or_restarts(spark, data_root, spl
     assert again.count() == len(wanted)
 
 
+def test_files_that_arrive_between_runs_are_counted(spark, data_root):
+    admissions = spark.read.parquet(os.path.join(data_root, "sf0.001", "nyr_admission.parquet"))
+    location, folder = fresh_folder(spark, "arriving-tables"), fresh_folder(spark, "arriving-stream")
+    for part, side in enumerate(["< '2022-03-05'", "between '2022-03-05' and '2023-01-01'", "> '2023-01-01'"]):
+        admissions.where(f"recorded_at {side}").coalesce(1).write.mode("append").parquet(f"{location}/nyr_admission.parquet")
+        found = daily(stream_daily_admissions(spark, location, folder))
+    assert found == daily(stream_daily_admissions(spark, os.path.join(data_root, "sf0.001")))
+    assert rows_after_finish(spark, f"{folder}/sink", f"{folder}/finished").count() == 0
+    admissions.where("recorded_at < '2020-01-01'").write.mode("append").parquet(f"{location}/nyr_admission.parquet")
+    assert daily(stream_daily_admissions(spark, location, folder)) == found
+    assert rows_after_finish(spark, f"{folder}/sink", f"{folder}/finished").count() > 0
+
+
 def test_empty_stream(spark, split_tables):
     folder = fresh_folder(spark, "empty-table")
     spark.read.parquet(f"{split_tables}/nyr_admission.parquet").where("false") \
