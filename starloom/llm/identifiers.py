@@ -187,9 +187,10 @@ def without_identifiers(docs: DataFrame) -> DataFrame:
     text = F.aggregate("spans", nothing, cut, lambda state: F.concat(
         F.array_join(state["pieces"], ""),
         F.col("text").substr(state["at"] + 1, F.length("text"))))
-    changed = with_spans(docs, docs.columns).withColumn("hit", F.size("spans") > 0) \
-        .withColumn("text", F.when(F.col("hit"), text).otherwise(F.col("text")))
+    found = with_spans(docs.select(F.struct("*").alias("document"), "text"), ["document", "text"]) \
+        .withColumn("changed", F.when(F.size("spans") > 0, text))
+    new = {"text": F.col("changed")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("hit"), F.length("text").cast(
-            docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return changed.select(*docs.columns)
+        new["n_chars"] = F.length("changed").cast(docs.schema["n_chars"].dataType)
+    return found.select(*(F.when(F.col("changed").isNotNull(), new[c]).otherwise(F.col("document")[c]).alias(c)
+                          if c in new else F.col("document")[c].alias(c) for c in docs.columns))

@@ -1,7 +1,7 @@
 """Document quality by ordinal cumulative-link regression on graded ratings.
 
-A text is described by the hashed five-byte sequences that it contains and by
-how much it repeats itself.  One weight per feature gives a text its score, and
+A text is described by the hashed five-byte sequences and word beginnings that
+it contains and by how much it repeats itself.  One weight per feature gives a text its score, and
 ordered thresholds on that score separate the grades:
 P(grade > g) = logistic(score - threshold[g]).  Only features whose mean grade
 departs clearly from the overall mean carry a weight.
@@ -20,15 +20,19 @@ from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
 
-HASHED = 1 << 18
+HASH_BITS = 18
+#: Sequences come first, then the beginnings of words, which are hashed apart.
+HASHED = 2 << HASH_BITS
 #: Features after the hashed ones: sixteenths of the distinct sequences that a text should have.
 REPETITION_STEPS = 17
 FEATURES = HASHED + REPETITION_STEPS
 #: The model is fitted on at most this many rated documents, those with the smallest id hashes.
 FIT_DOCUMENTS = 20_000
-#: Standard errors by which the mean grade with a feature must differ from the overall one.
-LEAST_DEPARTURE = 7.0
+#: Standard errors by which the mean grade with a feature must differ from the overall one.  There
+#: are many more sequences than beginnings of words, so more of them differ by chance.
+LEAST_DEPARTURE, LEAST_WORD_DEPARTURE = 7.0, 5.0
 PASSES, LEARNING_RATE = 12, 0.2
+GRADE_COLUMNS = ("expected_grade", "tail_probability", "selected")
 
 
 @dataclass(frozen=True)
@@ -45,15 +49,18 @@ class GradeModel:
 
 
 def _sequences(text: str | None) -> tuple[np.ndarray, int]:
-    """Hashes of all five-byte sequences, and the text's repetition feature."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass") + bytes(5), np.uint8) \
+    """Hashes of all five-byte sequences and of the first six bytes of words, and the repetition feature."""
+    data = np.frombuffer(b" " + (text or "").encode("utf-8", "surrogatepass") + bytes(6), np.uint8) \
         .astype(np.uint64)
-    codes = data[:-4] | data[1:-3] << 8 | data[2:-2] << 16 | data[3:-1] << 24 | data[4:] << 32
-    hashes = (codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+    codes = data[1:-5] | data[2:-4] << 8 | data[3:-3] << 16 | data[4:-2] << 24 | data[5:-1] << 32
+    at = np.flatnonzero((data[:-6] <= 32) & (data[1:-5] > 32))
+    words = codes[at] | data[at + 6] << 40
+    hashes, begins = ((x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+                      for x in (codes, words))
     cells = 4096
     filled = np.count_nonzero(np.bincount(hashes % cells, minlength=cells))
     expected = cells * -np.expm1(-len(hashes) / cells)
-    return hashes, HASHED + min(REPETITION_STEPS - 1, int(16 * filled / expected))
+    return np.append(hashes, begins + (1 << HASH_BITS)), HASHED + min(REPETITION_STEPS - 1, int(16 * filled / expected))
 
 
 def _logistic(x: np.ndarray | float) -> np.ndarray | float:
@@ -129,7 +136,8 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, top_grade: int,
     departure = F.abs(F.col("grades") - F.col("documents") * mean) / (
         deviation * F.sqrt("documents"))
     telling = np.sort([row["feature"] for row in
-                       totals.where(departure >= LEAST_DEPARTURE).select("feature").collect()]) \
+                       totals.where(departure >= F.when(F.col("feature").between(1 << HASH_BITS, HASHED - 1), LEAST_WORD_DEPARTURE)
+                                    .otherwise(LEAST_DEPARTURE)).select("feature").collect()]) \
         .astype(np.int64)
 
     def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,13 +182,21 @@ def graded_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
 
     ``tail_probability`` is that of the highest grade, and documents with at
     least even odds are selected.  Whole texts are read; a null text counts as
-    empty.
+    empty, and each of repeated rows is graded.  Columns that already have one
+    of the new names are replaced.
     """
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series([model.score(text) for text in texts], dtype=float)
 
-    above = [1 / (1 + F.exp(F.lit(float(t)) - F.col("quality_score"))) for t in model.thresholds]
-    return docs.withColumn("quality_score", score("text")).select(
-        *docs.columns, sum(above[1:], above[0]).alias("expected_grade"),
-        above[-1].alias("tail_probability"), (above[-1] >= 0.5).alias("selected"))
+    above = [1 / (1 + F.exp(F.lit(float(t)) - F.col("score"))) for t in model.thresholds]
+    return docs.select(F.struct("*").alias("document"), score("text").alias("score")).select(
+        *(F.col("document")[c].alias(c) for c in docs.columns if c not in GRADE_COLUMNS),
+        sum(above[1:], above[0]).alias("expected_grade"), above[-1].alias("tail_probability"),
+        (above[-1] >= 0.5).alias("selected"))
+
+
+def selected_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
+    """The rows of ``docs`` that the model selects, with all their columns."""
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    return graded_documents(rows, model).where("selected").select("document.*")

@@ -48,16 +48,16 @@ def personal_data(spark: SparkSession, location: str) -> DataFrame:
     return identifiers.identifier_report(table(spark, location, "documents"))
 
 
-def quality_grades(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Grade ``docs`` by a model of ``labels``: one point for good quality, one for no toxicity."""
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.GradeModel:
+    """A model of the ``labels`` of ``docs``: one point for good quality, one for no toxicity."""
     grade = F.col("quality") + 1 - F.col("toxic")
-    model = quality.fit_grades(docs, labels.select("doc_id", grade.alias("grade")), top_grade=2)
-    return quality.graded_documents(docs, model)
+    return quality.fit_grades(docs, labels.select("doc_id", grade.alias("grade")), top_grade=2)
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """Expected grade, probability of the highest grade, and selection of every document."""
-    return quality_grades(table(spark, location, "documents"), table(spark, location, "labels")) \
+    docs = table(spark, location, "documents")
+    return quality.graded_documents(docs, quality_model(docs, table(spark, location, "labels"))) \
         .select("doc_id", "expected_grade", "tail_probability", "selected")
 
 
