@@ -9,15 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm import decontamination, identifiers, packing, simhash
-from starloom.llm.queries import quality_grades, rank_file, table
+from starloom.llm import decontamination, identifiers, packing, quality, simhash
+from starloom.llm.queries import quality_model, rank_file, table
 from starloom.llm.storage import stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that the quality classifier selects."""
-    return quality_grades(docs, table(spark, location, "labels")).where("selected") \
-        .select(*docs.columns)
+    return quality.selected_documents(docs, quality_model(docs, table(spark, location, "labels")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
