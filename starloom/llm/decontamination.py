@@ -331,14 +331,15 @@ def _passages(texts: DataFrame, benchmark: list[Item], vocabulary: Vocabulary, v
             for shift in range(summed, min(blocks, len(sums))):
                 passages[:-shift] += sums[shift:] * (owner[shift:] == owner[:-shift])[:, None]
             summed = max(summed, blocks)
-            cosines = _unit(passages) @ wanted
-            near = zip(*(x.tolist() for x in np.nonzero(cosines >= LEAST_COSINE)), strict=True)
+            products = passages @ wanted
+            lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", passages, passages)), 1e-6)
+            near = zip(*(x.tolist() for x in np.nonzero(products >= LEAST_COSINE * lengths[:, None])), strict=True)
             for at, which in sorted(opened.get(group, set()).union(near)):
                 row, item = int(owner[at]), items[which]
                 begin = (at - int(first[row])) * BLOCK_WORDS
                 share = item.recurs_in(texts[row][begin:begin + blocks * BLOCK_WORDS].tolist())
                 if share > found.get((row, item.item_id), (0.0, 0.0))[1]:
-                    found[row, item.item_id] = float(cosines[at, which]), share
+                    found[row, item.item_id] = float(products[at, which] / lengths[at]), share
         return ((row, item_id, *match) for (row, item_id), match in found.items())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
