@@ -54,6 +54,7 @@ from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
 from starloom.sources.sinks import (
     append_typed,
+    cluster_interleaved,
     cluster_sorted,
     export_csv,
     materialize_partitioned,
@@ -85,7 +86,8 @@ class MartTables:
 
 
 def store_mart(m: OccupancyMart, folder: str) -> MartTables:
-    """Write the first load's logs, dimensions, fact and rejects; return the stored tables."""
+    """Write the first load's stage, logs, dimensions, fact and rejects; return the stored tables."""
+    m.store_stage(folder)
     for name, df in [("date_error_log", m.date_errors), ("other_error_log", m.other_errors),
                      ("update_audit_log", m.audit_log), ("fact_rejects", m.rejects)]:
         stage_table(df, folder, name)
@@ -368,6 +370,12 @@ def report_clustered_by_date(spark: SparkSession, location: str) -> DataFrame:
                            "report_id"])
 
 
+def report_clustered_by_town_and_date(spark: SparkSession, location: str) -> DataFrame:
+    """The report stored for reads of one town, a range of days, or both."""
+    report = OccupancyMart(Sources(spark, location)).report
+    return cluster_interleaved(report, fresh_folder(spark, "report-by-town-and-date"), ["town", "admission_date"])
+
+
 def report_csv_export(spark: SparkSession, location: str) -> DataFrame:
     report = OccupancyMart(Sources(spark, location)).report
     return export_csv(report, fresh_folder(spark, "report-csv"))

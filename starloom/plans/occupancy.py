@@ -264,6 +264,15 @@ class OccupancyMart:
     def stacked(self) -> DataFrame:
         return union_sources([self.extract_nyr, self.extract_wyr])
 
+    def store_stage(self, folder: str) -> None:
+        """Store the stacked extracts; logs, audit counts and daily rows then read this copy.
+
+        Call this first in a load that needs all of them: each source is then
+        read and joined once.
+        """
+        self.stacked = stage_table(self.stacked, folder, "stacked_staging")
+        self.daily = daily_occupancy(self.cleansed)
+
     @cached_property
     def date_errors(self) -> DataFrame:
         """Numbered log of rows with a missing day, in raw case and without town."""

@@ -205,6 +205,44 @@ def forecast_next_quarter(report: DataFrame, base_year: int = TREND_BASE_YEAR) -
         F.greatest(predicted, F.lit(0.0)).alias("forecast_rate"))
 
 
+def forecast_seasons(report: DataFrame, base_year: int = TREND_BASE_YEAR) -> DataFrame:
+    """The next four quarters' occupancy rate per centre, from a trend and the season.
+
+    Each centre's monthly rates are fitted by least squares to a straight line
+    plus a level of each quarter of the year.  The forecast is the fit at the
+    quarter's middle month, never below 0.  A quarter that a centre never
+    reported takes the centre's mean level, and ``seasonal`` is false.  All
+    centres get the quarters after the last month that any of them reports.
+    """
+    points = monthly_rate(report).select(
+        *CENTRE, F.floor((F.col("month_number") - 1) / 3).alias("season"),
+        ((F.col("the_year") - base_year) * 12 + F.col("month_number") - 1).cast("double").alias("x"),
+        (F.col("occupied") * 100.0 / F.col("capacity")).alias("y"))
+    # With a level per season, the common slope comes from the deviations within seasons.
+    seasons = points.groupBy(*CENTRE, "season").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
+        F.var_pop("x").alias("vx"), F.covar_pop("x", "y").alias("cxy"))
+
+    def mean(column: str) -> Column:
+        return F.sum(F.col("n") * F.col(column)) / F.sum("n")
+
+    centres = seasons.groupBy(*CENTRE).agg(
+        F.coalesce(F.try_divide(F.sum(F.col("n") * F.col("cxy")), F.sum(F.col("n") * F.col("vx"))), F.lit(0.0)).alias("slope"),
+        mean("mx").alias("centre_x"), mean("my").alias("centre_y"),
+        F.map_from_entries(F.collect_list(F.struct("season", F.struct("mx", "my")))).alias("levels"))
+    last = points.agg((F.floor(F.max("x") / 3) + 1).alias("first_quarter"))
+    ahead = last.select(F.explode(F.sequence("first_quarter", F.col("first_quarter") + 3)).alias("q"))
+    level = F.try_element_at("levels", F.col("q") % 4)
+    middle = F.col("q") * 3 + 1
+    rate = F.coalesce(level["my"], F.col("centre_y")) \
+        + F.col("slope") * (middle - F.coalesce(level["mx"], F.col("centre_x")))
+    # Four rows, whatever the size of the report.
+    return centres.crossJoin(F.broadcast(ahead)).select(
+        *CENTRE, (F.lit(base_year) + F.floor(F.col("q") / 4)).cast("long").alias("the_year"),
+        (F.col("q") % 4 + 1).cast("int").alias("quarter"), level.isNotNull().alias("seasonal"),
+        F.greatest(rate, F.lit(0.0)).alias("forecast_rate"))
+
+
 def admissions_by_centre_month(cleansed: DataFrame) -> DataFrame:
     """Cleansed admission rows per centre, source and month, whatever their status."""
     rows = cleansed.withColumns({"the_year": F.year("admission_date").cast("long"),
@@ -339,6 +377,10 @@ def occupancy_forecast(spark: SparkSession, location: str) -> DataFrame:
     return forecast_next_quarter(mart(spark, location).report_rows)
 
 
+def seasonal_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return forecast_seasons(mart(spark, location).report_rows)
+
+
 def admissions_per_centre_month(spark: SparkSession, location: str) -> DataFrame:
     return admissions_by_centre_month(mart(spark, location).cleansed)
 

@@ -21,6 +21,7 @@ from starloom.functions import (
     year_number,
 )
 from starloom.operators.conform import union_sources
+from starloom.operators.matching import near_matches
 from starloom.operators.quality import id_violations, missing_parents, profile_columns, repeated_rows
 from starloom.plans.occupancy import STATUS_RECODE, WYR_DATE_FORMATS
 from starloom.session import fresh_folder
@@ -211,6 +212,38 @@ def name_variants(src: Sources) -> DataFrame:
     return grouped.filter(F.col("variants") >= 2)
 
 
+def _spelt_centres(centres: DataFrame, wards: DataFrame, key: str) -> DataFrame:
+    """Folded name and town of every centre, with the number of its wards."""
+    per_centre = wards.groupBy(key).agg(F.count(F.lit(1)).alias("wards"))
+    return centres.join(per_centre, key, "left").select(
+        fold_case(strip_whitespace("care_centre_name")).alias("name"),
+        F.nullif(fold_case(strip_whitespace("town")), F.lit("")).alias("town"),
+        F.coalesce("wards", F.lit(0)).alias("wards"))
+
+
+def misspelt_names(src: Sources) -> DataFrame:
+    """Centre names in one town that are probably one name misspelt, in either region.
+
+    The spelling with more wards is the likelier one, at a tie the first by
+    name.  Centres without a town are compared with each other only.
+    """
+    spelt = union_sources([
+        _spelt_centres(src["nyr_care_centre"], src["nyr_ward"], "care_centre_id"),
+        _spelt_centres(src["wyr_care_centre"], src["wyr_ward"], "care_id"),
+    ]).groupBy("name", "town").agg(F.sum("wards").alias("wards"))
+    others = spelt.select(F.col("name").alias("other"), F.col("town").alias("other_town"),
+                          F.col("wards").alias("other_wards"))
+    pairs = spelt.join(near_matches(spelt, "name"), "name").join(others, "other") \
+        .where(F.col("town").eqNullSafe(F.col("other_town")))
+    first = F.struct(F.col("name").alias("name"), F.col("wards").alias("wards"))
+    second = F.struct(F.col("other").alias("name"), F.col("other_wards").alias("wards"))
+    keeps = F.col("wards") >= F.col("other_wards")
+    return pairs.select("town", F.when(keeps, first).otherwise(second).alias("likely"),
+                        F.when(keeps, second).otherwise(first).alias("doubtful")) \
+        .select("town", F.col("likely.name").alias("likely_name"), F.col("likely.wards").alias("likely_wards"),
+                F.col("doubtful.name").alias("doubtful_name"), F.col("doubtful.wards").alias("doubtful_wards"))
+
+
 def key_violations(src: Sources) -> DataFrame:
     """NULL or repeated ids and references to missing parents, per table and rule."""
     parts = [id_violations(t, src[t], c) for t, c in ID_COLUMNS.items() if c]
@@ -305,6 +338,10 @@ def centre_name_variants(spark: SparkSession, location: str) -> DataFrame:
     return name_variants(Sources(spark, location))
 
 
+def misspelt_centre_names(spark: SparkSession, location: str) -> DataFrame:
+    return misspelt_names(Sources(spark, location))
+
+
 def source_key_violations(spark: SparkSession, location: str) -> DataFrame:
     return key_violations(Sources(spark, location))
 

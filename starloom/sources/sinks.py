@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.keys import sort_columns
+from starloom.operators.keys import assign_keys, sort_columns
 
 
 def stage_table(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -105,6 +105,31 @@ def cluster_sorted(df: DataFrame, folder: str, range_column: str, order: Sequenc
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def cluster_interleaved(df: DataFrame, folder: str, columns: Sequence[str],
+                        num_files: int | None = None, bits: int = 10) -> DataFrame:
+    """Store ``df`` so that reads by any of ``columns``, alone or together, skip most files.
+
+    The distinct values of each column are numbered in order and spread over
+    ``2**bits`` cells.  Interleaving the bits of a row's cells gives its place
+    on a curve (Z-order) along which the files are cut, so each file covers a
+    narrow range of every column.
+    """
+    placed = df
+    for i, column in enumerate(columns):
+        values = assign_keys(df.select(F.col(column).alias(f"__value{i}")).distinct(), f"__cell{i}", [f"__value{i}"], start=0)
+        cell = F.floor(F.col(f"__cell{i}") * 2 ** bits / max(values.count(), 1)).cast("long")
+        placed = placed.join(values.withColumn(f"__cell{i}", cell), F.col(column).eqNullSafe(F.col(f"__value{i}")))
+    place = F.lit(0).cast("long")
+    for i in range(len(columns)):
+        for bit in range(bits):
+            one = F.shiftright(f"__cell{i}", bit).bitwiseAND(F.lit(1))
+            place = place + F.shiftleft(one, bit * len(columns) + i)
+    curve = [place, *[F.col(c).asc_nulls_last() for c in columns]]
+    ranged = placed.repartitionByRange(num_files, *curve) if num_files else placed.repartitionByRange(*curve)
+    ranged.sortWithinPartitions(*curve).select(*df.columns).write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 CSV_OPTIONS = {
     "header": "true",
     "dateFormat": "yyyy-MM-dd",
