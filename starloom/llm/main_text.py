@@ -183,9 +183,6 @@ def main_text(page: str | None) -> str:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    for element in reversed(path):
-        if element.name in ARTICLES:
-            return _text(element)
     threshold = min(element.density() for element in path)
     for inner, outer in zip(path, path[1:], strict=False):
         outer.parts = [p for p in outer.parts if isinstance(p, str) or p is inner
