@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import re
 import uuid
 import zlib
@@ -17,7 +18,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
@@ -28,6 +29,8 @@ ARCHIVE_BYTES = 1 << 30
 GAP_BYTES = 1 << 16
 #: ... and the read stays below this size (one larger record is read alone).
 READ_BYTES = 4 << 20
+#: One task reads about this many bytes of the archives.
+TASK_BYTES = 64 << 20
 #: Rows are sent on once their payloads reach this many bytes.
 SENT_BYTES = 16 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -37,10 +40,20 @@ RECORDS = ("record_id string, url string, record_type string, refers_to string,
            "payload_bytes bigint, payload_digest string, payload binary")
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+#: Spark's names of stores that pyarrow knows by another one.
+STORES = {"s3a": "s3", "s3n": "s3", "abfss": "abfs", "wasb": "abfs", "wasbs": "abfs"}
+
+
+def archive_address(folder: str, default_store: str = "file:///") -> str:
+    """``folder`` as an address for pyarrow; one without a scheme lies in ``default_store``."""
     if not re.match(r"\w+:", folder):
-        return fs.LocalFileSystem(), folder
-    return fs.FileSystem.from_uri(re.sub(r"^(\w+):/(?!/)", r"\1:///", folder))
+        folder = default_store.rstrip("/") + os.path.abspath(folder)
+    scheme, _, path = folder.partition(":")
+    return f"{STORES.get(scheme, scheme)}:{path if path.startswith('//') else '//' + path}"
+
+
+def _located(spark: SparkSession, folder: str) -> str:
+    return archive_address(folder, spark.conf.get("spark.hadoop.fs.defaultFS", "file:///"))
 
 
 def payload_digest(payload: bytes) -> str:
@@ -105,8 +118,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     revisits = stored(keyed.join(firsts, "digest").where("page_id > refers_to")
                       .select("page_id", "refers_to").distinct(), "revisits")
 
+    address = _located(pages.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_folder(folder)
+        store, path = fs.FileSystem.from_uri(address)
         store.create_dir(path, recursive=True)
         out, name, at = None, "", 0
         for batch in batches:
@@ -136,15 +151,18 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     return stored(written, "archive-index")
 
 
-def read_archives(index: DataFrame, folder: str) -> DataFrame:
+def read_archives(index: DataFrame, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Read the records that ``index`` names; see ``RECORDS`` for the columns.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also
     for revisits, whose ``payload`` is null.  A response that does not match
-    its digest raises an error.
+    its digest raises an error.  The number of tasks follows the size of the
+    wanted records: about ``task_bytes`` each.
     """
+    address = _located(index.sparkSession, folder)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open_folder(folder)
+        store, path = fs.FileSystem.from_uri(address)
         for batch in batches:
             names, offsets, lengths = (batch.column(i).to_pylist() for i in range(3))
             rows, size, start = [], 0, 0
@@ -166,7 +184,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
                         rows, size = [], 0
                 start = stop
 
-    return index.select("file", "offset", "length").repartitionByRange("file", "offset") \
+    wanted = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, -(-wanted // task_bytes))
+    return index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset") \
         .sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
 
 

@@ -3,7 +3,7 @@ import hashlib
 
 import pytest
 from starloom.llm.main_text import extracted_text, main_text
-from starloom.llm.web_archive import archived_pages, read_archives, write_archives
+from starloom.llm.web_archive import archive_address, archived_pages, read_archives, write_archives
 from starloom.session import fresh_folder
 
 ARTICLE = "<article><h1>Head &amp; tail</h1><p>One <b>two</b>three<br>four.<p>Be.</article>"
@@ -52,3 +52,21 @@ def test_archives_return_what_was_written(spark):
     some = read_archives(index.where("record_id in ('7', '9')"), folder).collect()
     assert {r.record_id: bytes(r.payload) for r in some} == {"7": html[7].encode(), "9": b""}
     assert archived_pages(pages.where("false"), fresh_folder(spark, "archives")).count() == 0
+
+
+def test_reading_tasks_follow_the_size_of_the_records(spark):
+    pages = spark.range(200).selectExpr("id page_id", "'u' url", "repeat(sha2(string(id), 512), 20) html")
+    folder = fresh_folder(spark, "archives")
+    index = write_archives(pages, folder)
+    size = index.selectExpr("sum(length)").first()[0]
+    records = read_archives(index, folder, task_bytes=size // 5)
+    assert 5 <= records.rdd.getNumPartitions() <= 6
+    assert records.count() == 200
+    assert read_archives(index, folder).rdd.getNumPartitions() == 1
+
+
+def test_archive_addresses():
+    assert archive_address("s3a://store/a b") == "s3://store/a b"
+    assert archive_address("file:/a/b") == "file:///a/b" == archive_address("/a/b")
+    assert archive_address("/a/b", "hdfs://name:8020") == "hdfs://name:8020/a/b"
+    assert archive_address("file:///a/b") == "file:///a/b"
