@@ -39,7 +39,9 @@ def training_windows(conversations: DataFrame, window_tokens: int = WINDOW_TOKEN
     Returns ``conv_id``, ``window`` (from 1), ``text``, ``repeated_turns`` (how
     many turns at its start come from earlier windows) and ``loss_ranges``
     (``start`` from 0 and ``length`` in code points).  A turn is never cut: one
-    that exceeds the budget by itself has a window of its own.  Turns are
+    that exceeds the budget by itself has a window of its own.  A system turn as
+    long as the budget leaves no room beside it, so every later turn has a
+    window of its own with a full copy of it.  Turns are
     ordered by ``turn``, ties by role and text, null turns first; repeated rows
     are repeated turns.  Null roles and texts count as empty, and rows with a
     null ``conv_id`` form one conversation.
