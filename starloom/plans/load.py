@@ -280,7 +280,11 @@ def stale_facts(kept: MartTables, sources: Sources) -> DataFrame:
 
 
 def mart_violations(m: OccupancyMart) -> DataFrame:
-    """Key, NOT NULL and length violations of the first load's tables."""
+    """Key, NOT NULL and length violations of the first load's tables.
+
+    The fact comes first: it pins the keyed stage, from which the dimensions are then read.
+    """
+    fact = m.fact
     return union_sources([
         check_constraints("time_dimension", m.time_dim, "time_id", ["time_id"],
                           {"the_month": MAX_LENGTHS["the_month"]}),
@@ -289,7 +293,7 @@ def mart_violations(m: OccupancyMart) -> DataFrame:
                           {c: MAX_LENGTHS[c] for c in ["care_centre_name", "town"]}),
         check_constraints("ward_dimension_first_load", m.ward_dim, "ward_id", ["ward_id"],
                           {"ward_name": MAX_LENGTHS["ward_name"]}),
-        check_constraints("bed_occupancy_fact", m.fact, "report_id",
+        check_constraints("bed_occupancy_fact", fact, "report_id",
                           ["report_id", "fk1_time_id", "fk2_care_centre_id", "fk3_ward_id"]),
     ])
 

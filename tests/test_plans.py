@@ -73,3 +73,11 @@ def test_initial_load_publishes_a_view_over_stored_tables(spark, tiny):
     report = load.initial_load(spark, tiny)
     assert spark.catalog.tableExists("bed_occupancy_report_v")
     assert "InMemoryFileIndex" in _plan(report)
+
+
+def test_constraint_checks_read_the_dimensions_from_the_pinned_stage(spark, tiny, monkeypatch):
+    read = []
+    build = occupancy.centre_dimension
+    monkeypatch.setattr(occupancy, "centre_dimension", lambda rows: read.append(rows.columns) or build(rows))
+    load.mart_constraint_violations(spark, tiny)
+    assert ["stage_id" in columns for columns in read] == [True]
