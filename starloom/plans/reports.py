@@ -398,10 +398,11 @@ def report_date_range(spark: SparkSession, location: str, town_name: str | None
                       end_date: dt.date = dt.date(2023, 6, 30)) -> DataFrame:
     """One town's report rows in a date range; without a town, the first town by name."""
     m = mart(spark, location)
+    report = m.report  # pins the keyed stage, which the first town is then read from
     if town_name is None:
         first = m.report_rows.agg(F.min("town").alias("t")).first()
         town_name = first["t"] if first else ""
-    return report_slice(m.report, town_name, start_date, end_date)
+    return report_slice(report, town_name, start_date, end_date)
 
 
 def underuse_breakdown(spark: SparkSession, location: str) -> DataFrame:
