@@ -41,3 +41,10 @@ def test_keys_start_after_existing(spark):
 def test_keys_on_empty_input(spark):
     df = spark.createDataFrame([], "v int")
     assert assign_keys(df, "k", ["v"]).count() == 0
+
+
+def test_numbered_rows_are_read_by_column(spark):
+    df = spark.createDataFrame([(i % 7, "a long text " * 20) for i in range(100)], "v int, text string")
+    keyed = assign_keys(df, "k", ["v"]).select("k")
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "__key_pos" in plan and "text" not in plan
