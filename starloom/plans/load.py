@@ -190,7 +190,7 @@ def catch_up(kept: MartTables, sources: Sources, recorded_since: dt.date, folder
     wards = ["datasource", "ward_no"]
     ward_dim = stage_table(apply_later_runs(kept.ward_dim, sources["ward_extracts"]), folder, "ward_dimension")
     new_wards = ward_dim.select(*wards).distinct().join(kept.ward_dim.select(*wards), wards, "left_anti")
-    daily = OccupancyMart(sources).members
+    daily = stage_table(OccupancyMart(sources).members, folder, "daily")
     touched = daily.join(touched_ward_days(sources, recorded_since), FACT_GRAIN, "left_semi")
     first_time = daily.join(new_wards, wards, "left_semi")
     staged = stage_table(touched.unionByName(first_time).dropDuplicates(FACT_GRAIN), folder, "touched_days")
