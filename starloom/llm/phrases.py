@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ from starloom.llm.storage import stored
 
 #: Bits of the map of frequent groups, and of each part of it that a task builds.
 MAP_BITS, PART_BITS = 26, 16
-#: Tasks keep counts and hashes of about this many different words.
-KEPT_WORDS = 1 << 20
+#: Tasks keep counts of about this many different words, and pass them on in parts.
+KEPT_WORDS, PASSED_WORDS = 1 << 20, 1 << 15
+#: Tasks keep hashes of about this many different words.
+KEPT_HASHES = 1 << 17
 #: Documents are handled together up to about this many occurrences.
 JOINED_WORDS = 1 << 19
 
@@ -59,15 +62,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
 
-        def rows() -> pa.RecordBatch:
-            found = [(lang, word, code, n) for lang, held in counts.items() for hashes in [Hashes(lang)]
-                     for word, n in held.items() for code in [hashes[word]]]
-            langs, words, codes, numbers = zip(*found, strict=True) if found else ((),) * 4
+        def rows() -> Iterator[pa.RecordBatch]:
+            for lang, held in counts.items():
+                entries, seed = iter(held.items()), Hashes(lang).seed
+                while some := list(islice(entries, PASSED_WORDS)):
+                    words, numbers = zip(*some, strict=True)
+                    codes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(words), pa.string()), pa.array(words, pa.binary()),
+                         pa.array(codes.view(np.int64)), pa.array(numbers, pa.int64())],
+                        names=["lang", "word", "code", "f"])
             counts.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(words, pa.binary()),
-                 pa.array(np.array(codes, np.uint64).view(np.int64)), pa.array(numbers, pa.int64())],
-                names=["lang", "word", "code", "f"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -75,8 +80,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 for piece in pieces_of(text.as_py()):
                     held.update(piece)
             if sum(map(len, counts.values())) > KEPT_WORDS:
-                yield rows()
-        yield rows()
+                yield from rows()
+        yield from rows()
 
     return _texts(docs).mapInArrow(count, "lang string, word binary, code bigint, f bigint") \
         .groupBy("lang", "word", "code").agg(F.sum("f").alias("f"))
@@ -123,7 +128,7 @@ def frequent_words(docs: DataFrame, marks: np.ndarray) -> DataFrame:
         for batch in batches:
             owners, places, words, read = [], [], [], 0
             for row, (lang, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1), strict=True)):
-                if sum(map(len, hashes.values())) > KEPT_WORDS:
+                if sum(map(len, hashes.values())) > KEPT_HASHES:
                     hashes.clear()
                 of_lang = hashes.setdefault(lang, Hashes(lang))
                 pieces = pieces_of(text.as_py())
