@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property, reduce
 from itertools import repeat
+from operator import or_
 from zlib import crc32
 
 import numpy as np
@@ -63,15 +65,26 @@ class Item:
     answer: frozenset[int]
     blocks: int
 
-    def shared(self, passage: list[int]) -> int:
-        """Length of the longest common subsequence of words, by bit-parallel rows."""
+    @cached_property
+    def places(self) -> dict[int, int]:
+        """The places of each word as bits."""
         places: dict[int, int] = {}
         for at, word in enumerate(self.words):
             places[word] = places.get(word, 0) | 1 << at
+        return places
+
+    def shared(self, passage: list[int], least: float = 0.0) -> int:
+        """Length of the longest common subsequence of words, by bit-parallel rows.
+
+        It is 0 if the words in common, in any order, are fewer than ``least`` of the item's.
+        """
+        common = list(filter(None, map(self.places.get, passage)))
+        if min(len(common), reduce(or_, common, 0).bit_count()) / len(self.words) < least:
+            return 0
         full = (1 << len(self.words)) - 1
         row = full
-        for word in passage:
-            match = row & places.get(word, 0)
+        for match in common:
+            match &= row
             row = (row + match | row - match) & full
         return len(self.words) - row.bit_count()
 
@@ -81,9 +94,9 @@ class Item:
         if size < LEAST_LOOSE_WORDS:
             return float(any(tuple(passage[at:at + size]) == self.words
                              for at in range(len(passage) - size + 1)))
-        share = self.shared(passage) / size
-        held = share >= COPIED or share >= PARAPHRASED and self.answer.issubset(passage)
-        return share if held else 0.0
+        least = PARAPHRASED if self.answer.issubset(passage) else COPIED
+        share = self.shared(passage, least) / size
+        return share if share >= least else 0.0
 
 
 @dataclass(frozen=True)
