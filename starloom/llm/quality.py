@@ -31,6 +31,8 @@ FIT_DOCUMENTS = 20_000
 #: Standard errors by which the mean grade with a feature must differ from the overall one.  There
 #: are many more sequences than beginnings of words, so more of them differ by chance.
 LEAST_DEPARTURE, LEAST_WORD_DEPARTURE = 7.0, 5.0
+#: Features of this many texts are held and passed on together.
+DESCRIBED_TEXTS = 256
 PASSES, LEARNING_RATE = 12, 0.2
 GRADE_COLUMNS = ("expected_grade", "tail_probability", "selected")
 
@@ -63,6 +65,22 @@ def _sequences(text: str | None) -> tuple[np.ndarray, int]:
     return np.append(hashes, begins + (1 << HASH_BITS)), HASHED + min(REPETITION_STEPS - 1, int(16 * filled / expected))
 
 
+def _features(text: str | None) -> np.ndarray:
+    """All features of a text, each once."""
+    sequences, repetition = _sequences(text)
+    return np.append(np.unique(sequences), repetition).astype(np.int32)
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grades and features of rated texts, a few texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), DESCRIBED_TEXTS):
+            some = batch.slice(at, DESCRIBED_TEXTS)
+            yield pa.RecordBatch.from_arrays(
+                [some.column(0), pa.array([_features(text.as_py()) for text in some.column(1)], pa.list_(pa.int32()))],
+                names=["grade", "features"])
+
+
 def _logistic(x: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
@@ -102,17 +120,9 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, top_grade: int,
         .select("doc_id", F.col("grade").cast("int").alias("grade")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents)
 
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_sequences(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([np.append(np.unique(h), r).astype(np.int32)
-                                            for h, r in found], pa.list_(pa.int32()))],
-                names=["grade", "features"])
-
     sample = stored(
         docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id").select("grade", "text")
-        .mapInArrow(described, "grade int, features array<int>"), "rated-features")
+        .mapInArrow(_described, "grade int, features array<int>"), "rated-features")
     size, mean, deviation = sample.agg(F.count("*"), F.avg("grade"), F.stddev_pop("grade")).first()
     weights, thresholds = np.zeros(FEATURES), np.zeros(top_grade)
     if not size or not deviation:
