@@ -9,6 +9,7 @@ merge join needs no shuffle, and words and phrases stand there as 64-bit hashes.
 
 Tasks learn which groups are frequent from a bit map of fixed size.  Groups
 that share a bit with a frequent one are carried along and dropped by their count.
+The words of a frequent group are read from one part of the relation that holds it.
 """
 
 from __future__ import annotations
@@ -28,11 +29,11 @@ from starloom.llm.storage import stored
 #: Bits of the map of frequent groups, and of each part of it that a task builds.
 MAP_BITS, PART_BITS = 26, 16
 #: Tasks keep counts of about this many different words, and pass them on in parts.
-KEPT_WORDS, PASSED_WORDS = 1 << 20, 1 << 15
+KEPT_WORDS, PASSED_WORDS = 1 << 17, 1 << 15
 #: Tasks keep hashes of about this many different words.
-KEPT_HASHES = 1 << 17
+KEPT_HASHES = 1 << 15
 #: Documents are handled together up to about this many occurrences.
-JOINED_WORDS = 1 << 19
+JOINED_WORDS = 1 << 18
 
 _LOWER = bytes(10 if chr(c) in ".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -79,8 +80,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 held = counts.setdefault(lang, Counter())
                 for piece in pieces_of(text.as_py()):
                     held.update(piece)
-            if sum(map(len, counts.values())) > KEPT_WORDS:
-                yield from rows()
+                if sum(map(len, counts.values())) > KEPT_WORDS:
+                    yield from rows()
         yield from rows()
 
     return _texts(docs).mapInArrow(count, "lang string, word binary, code bigint, f bigint") \
@@ -110,19 +111,23 @@ def _marked(codes: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (marks[bits >> np.uint64(3)] << (bits & np.uint64(7)).astype(np.uint8) & 128) > 0
 
 
-RELATION = "places array<int>, words array<bigint>"
+RELATION = "part bigint, places array<int>, words array<bigint>"
 
 
-def _relation(owner: np.ndarray, places: np.ndarray, words: np.ndarray, rows: int) -> pa.RecordBatch:
-    """One row per document: the places of its occurrences and the words of each, one after the other."""
+def _relation(part: pa.Array, owner: np.ndarray, places: np.ndarray, words: np.ndarray) -> pa.RecordBatch:
+    """One row per document: its ``part``, the places of its occurrences and the words of each, one after the other."""
+    rows = len(part)
     ends = np.append(0, np.cumsum(np.bincount(owner, minlength=rows)))
     lists = [pa.ListArray.from_arrays(pa.array(ends * width, pa.int32()), pa.array(values))
              for width, values in ((1, places.astype(np.int32)), (words.shape[1], words.reshape(-1).view(np.int64)))]
-    return pa.RecordBatch.from_arrays(lists, names=["places", "words"])
+    return pa.RecordBatch.from_arrays([part, *lists], names=["part", "places", "words"])
 
 
 def frequent_words(docs: DataFrame, marks: np.ndarray) -> DataFrame:
-    """The relation of single words.  Places skip one between pieces, so neighbours share a piece."""
+    """The relation of single words.  Places skip one between pieces, so neighbours share a piece.
+
+    Documents read by one task get the same random number as their ``part``.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes: dict[str, Hashes] = {}
         for batch in batches:
@@ -140,17 +145,19 @@ def frequent_words(docs: DataFrame, marks: np.ndarray) -> DataFrame:
                 words.append(codes[kept])
                 read += len(codes)
                 if read > JOINED_WORDS or row == len(batch) - 1:
-                    yield _relation(*map(np.concatenate, (owners, places)), np.concatenate(words)[:, None], len(owners))
+                    yield _relation(batch.column(2).slice(row + 1 - len(owners), len(owners)),
+                                    *map(np.concatenate, (owners, places)), np.concatenate(words)[:, None])
                     owners, places, words, read = [], [], [], 0
 
-    return _texts(docs).mapInArrow(encode, RELATION)
+    return _texts(docs).withColumn("part", F.xxhash64(F.spark_partition_id())).mapInArrow(encode, RELATION)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of a relation in parts of bounded size, but for single long documents."""
+    """The rows of each part of a relation, in slices of bounded size but for single long documents."""
     for batch in batches:
         before = np.cumsum(batch.column("places").value_lengths().to_numpy()) // JOINED_WORDS
-        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(before)) + 1):
+        part = batch.column("part").to_numpy()
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero((before[1:] != before[:-1]) | (part[1:] != part[:-1])) + 1):
             if len(rows):
                 yield batch.slice(rows[0], len(rows))
 
@@ -171,31 +178,31 @@ def _joined(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, n
     return owner[first], at[first], longer, codes
 
 
-def longer_phrases(relation: DataFrame, size: int, least: int) -> tuple[DataFrame, DataFrame]:
-    """(relation, groups) of the frequent phrases one word longer than those of ``relation``.
-
-    The groups hold ``words`` (hashes) and the number of occurrences ``f``.
-    """
+def frequent_phrases(relation: DataFrame, size: int, least: int) -> DataFrame:
+    """``code``, occurrences ``f`` and one ``part`` of each frequent phrase one word longer than those of ``relation``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             codes, counts = np.unique(_joined(batch, size)[3], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts, pa.int64())],
-                                             names=["code", "f"])
+            part = np.full(len(codes), batch.column("part")[0].as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(counts, pa.int64()), pa.array(part)],
+                                             names=["code", "f", "part"])
 
-    frequent = stored(relation.mapInArrow(count, "code bigint, f bigint").groupBy("code")
-                      .agg(F.sum("f").alias("f")).where(F.col("f") >= least), "frequent-phrases")
-    marks = bit_map(frequent)
+    return stored(relation.mapInArrow(count, "code bigint, f bigint, part bigint").groupBy("code")
+                  .agg(F.sum("f").alias("f"), F.min("part").alias("part")).where(F.col("f") >= least), "frequent-phrases")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches):
-            owner, places, words, codes = _joined(batch, size)
-            kept = _marked(codes, marks)
-            yield _relation(owner[kept], places[kept], words[kept], len(batch))
+
+def phrase_words(relation: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """``code`` and ``words`` of the ``frequent`` phrases one word longer than those of ``relation``.
+
+    Each is read from its ``part`` of the relation only, so there are few more rows than phrases.
+    """
+    marks = bit_map(frequent.select(F.col("code").bitwiseXOR(F.col("part")).alias("code")))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             _, _, words, codes = _joined(batch, size)
-            kept = np.flatnonzero(_marked(codes, marks))
+            part = batch.column("part").to_numpy().view(np.uint64)[0]
+            kept = np.flatnonzero(_marked(codes ^ part, marks))
             codes, first = np.unique(codes[kept], return_index=True)
             named = words[kept[first]].reshape(-1).view(np.int64)
             ends = np.arange(len(codes) + 1, dtype=np.int32) * (size + 1)
@@ -203,7 +210,24 @@ def longer_phrases(relation: DataFrame, size: int, least: int) -> tuple[DataFram
                 [pa.array(codes.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(named))],
                 names=["code", "words"])
 
-    named = relation.mapInArrow(name, "code bigint, words array<bigint>").dropDuplicates(["code"])
+    return relation.mapInArrow(name, "code bigint, words array<bigint>")
+
+
+def longer_phrases(relation: DataFrame, size: int, least: int) -> tuple[DataFrame, DataFrame]:
+    """(relation, groups) of the frequent phrases one word longer than those of ``relation``.
+
+    The groups hold ``words`` (hashes) and the number of occurrences ``f``.
+    """
+    frequent = frequent_phrases(relation, size, least)
+    marks = bit_map(frequent)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            owner, places, words, codes = _joined(batch, size)
+            kept = _marked(codes, marks)
+            yield _relation(batch.column("part"), owner[kept], places[kept], words[kept])
+
+    named = phrase_words(relation, frequent, size).dropDuplicates(["code"])
     groups = stored(frequent.join(named, "code").select("words", "f"), "phrase-groups")
     return stored(relation.mapInArrow(keep, RELATION).where(F.size("places") > 1), "phrase-relation"), groups
 

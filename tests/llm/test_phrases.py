@@ -45,3 +45,14 @@ def test_phrases_equal_plain_counting(spark, monkeypatch):
         assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 30, top)
     assert dict(found.dtypes) == {"lang": "string", "phrase": "string", **dict.fromkeys(("rank", "a", "l", "r", "n", "score"), "bigint")}
     assert collocations(docs.where("false")).count() == 0
+
+
+def test_words_of_a_frequent_phrase_are_read_once(spark):
+    words = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(words), "en", None, None) for i in range(64)], DOCUMENTS).repartition(8)
+    counted = phrases.word_counts(docs)
+    relation = phrases.stored(phrases.frequent_words(docs, phrases.bit_map(counted)), "word-relation")
+    parts = relation.select("part").distinct().count()
+    frequent = phrases.frequent_phrases(relation, 1, 30)
+    assert parts == 8 and frequent.count() == 299
+    assert 299 <= phrases.phrase_words(relation, frequent, 1).count() < 320
