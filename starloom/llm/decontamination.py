@@ -306,7 +306,8 @@ def benchmark_passages(docs: DataFrame, table: DataFrame) -> DataFrame:
     if not vocabulary.ids:
         return found
     texts = encoded(docs, "doc_id", vocabulary).persist(StorageLevel.DISK_ONLY)
-    vectors = latent_words(texts, encoded(items, "item_id", vocabulary), vocabulary)
+    texts.count()  # encoding on its own first, so no task keeps two Python processes
+    vectors = latent_words(texts, stored(encoded(items, "item_id", vocabulary), "encoded-items"), vocabulary)
     for part in range(parts):
         some = vocabulary.items(items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part))
         found = found.unionAll(stored(

@@ -176,18 +176,18 @@ def without_identifiers(docs: DataFrame) -> DataFrame:
     """
     marks = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
+    whole = F.col("document")["text"]
 
     def cut(state: Column, span: Column) -> Column:
         pieces = F.concat(state["pieces"], F.array(
-            F.col("text").substr(state["at"] + 1, span["start"] - state["at"]),
+            whole.substr(state["at"] + 1, span["start"] - state["at"]),
             F.get(marks, span["kind"])))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
             span["start"] >= state["at"], pieces).otherwise(state["pieces"]).alias("pieces"))
 
     text = F.aggregate("spans", nothing, cut, lambda state: F.concat(
-        F.array_join(state["pieces"], ""),
-        F.col("text").substr(state["at"] + 1, F.length("text"))))
-    found = with_spans(docs.select(F.struct("*").alias("document"), "text"), ["document", "text"]) \
+        F.array_join(state["pieces"], ""), whole.substr(state["at"] + 1, F.length(whole))))
+    found = with_spans(docs.select(F.struct("*").alias("document"), "text"), ["document"]) \
         .withColumn("changed", F.when(F.size("spans") > 0, text))
     new = {"text": F.col("changed")}
     if "n_chars" in docs.columns:

@@ -20,7 +20,6 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
@@ -226,14 +225,16 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
     ranked = sized.withColumn("row", F.row_number().over(within) - 1) \
         .join(before, ["size", "bucket"]).withColumn("rank", F.col("before") + F.col("row"))
 
-    @F.pandas_udf("long")
-    def sequence_of(sizes: pd.Series, ranks: pd.Series) -> pd.Series:
+    @F.arrow_udf("long")
+    def sequence_of(sizes: pa.Array, ranks: pa.Array) -> pa.Array:
+        sizes, ranks = sizes.to_numpy(), ranks.to_numpy()
         out = np.empty(len(sizes), dtype=np.int64)
-        for each, rows in sizes.groupby(sizes).indices.items():
-            place, rank = places[each - 1], ranks.to_numpy()[rows]
+        for each in np.unique(sizes):
+            rows = np.flatnonzero(sizes == each)
+            place, rank = places[each - 1], ranks[rows]
             at = place.first.searchsorted(rank, side="right") - 1
             out[rows] = place.sequence[at] + (rank - place.first[at]) // place.each[at]
-        return pd.Series(out)
+        return pa.array(out)
 
     order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "rank")
     return ranked.withColumn("sequence_id", sequence_of("size", "rank")) \

@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -195,9 +194,9 @@ def graded_documents(docs: DataFrame, model: GradeModel) -> DataFrame:
     empty, and each of repeated rows is graded.  Columns that already have one
     of the new names are replaced.
     """
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(text) for text in texts], dtype=float)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(text.as_py()) for text in texts], pa.float64())
 
     above = [1 / (1 + F.exp(F.lit(float(t)) - F.col("score"))) for t in model.thresholds]
     return docs.select(F.struct("*").alias("document"), score("text").alias("score")).select(
