catch_up_refresh: find late ward-days while counting beds

Symptom: A catch-up run read all admissions and reservations twice, once to count beds per day and once to find the days with newly recorded rows. It also joined the kept facts three times.
Evidence: Over 3.3 million admissions, finding those days took 54 of 473 CPU seconds and 213 of 1,217 MB of shuffle, most of it for daily rows with all their texts.
Fix: Source rows are marked as recent before they are counted, so the daily rows tell by themselves which days to recompute. The merge updates kept facts in one join and numbers only the new ones apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2714 -> 2635 s, shuffle 13.12 -> 10.34 GB, spill 0.00 -> 0.00 GB, read 8.91 -> 6.91 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 574 -> 641 MB; at 6 GB of input CPU 13471 -> 10667 s, shuffle 81.83 -> 68.68 GB, spill 3.05 -> 3.24 GB, read 55.59 -> 44.54 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 1145 -> 1246 MB; with hot keys, at 1 GB of input CPU 2237 -> 2075 s, shuffle 10.42 -> 8.27 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 6.05 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 487 -> 471 MB.

@@ -102,12 +102,14 @@ def merge_changed_facts(kept: DataFrame, recomputed: DataFrame, grain: Sequence[
     grains, ``changed`` where ``measure`` differs NULL-safely, and ``kept``
     for all others.  A second merge of the same facts changes nothing.
     """
+    keys = list(grain)
     columns = [*kept.columns, "change"]
-    held = kept.select(*grain, key, F.col(measure).alias("__before"))
-    fresh = recomputed.join(held, list(grain), "left").withColumn(
-        "change", F.when(F.col(key).isNull(), "added")
-        .when(F.col(measure).eqNullSafe(F.col("__before")), "kept").otherwise("changed"))
-    added = assign_keys(fresh.where("change = 'added'").drop(key), key, list(grain), start=next_key_after(kept, key))
-    untouched = kept.join(recomputed.select(*grain), list(grain), "left_anti").withColumn("change", F.lit("kept"))
-    return untouched.select(*columns).unionByName(fresh.where("change <> 'added'").select(*columns)) \
-        .unionByName(added.select(*columns))
+    unseen = recomputed.join(kept.select(*keys), keys, "left_anti")
+    added = assign_keys(unseen, key, keys, start=next_key_after(kept, key)).withColumn("change", F.lit("added"))
+    values = [c for c in kept.columns if c not in (*keys, key)]
+    fresh = recomputed.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in values], F.lit(True).alias("__found"))
+    found = F.col("__found").isNotNull()
+    same = F.col(measure).eqNullSafe(F.col(f"__new_{measure}"))
+    held = kept.join(fresh, keys, "left").withColumn("change", F.when(found & ~same, "changed").otherwise("kept"))
+    updated = held.withColumns({c: F.when(found, F.col(f"__new_{c}")).otherwise(F.col(c)) for c in values})
+    return updated.select(*columns).unionByName(added.select(*columns))

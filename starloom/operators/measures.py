@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 from starloom.functions import indicator, percent
 
 
+def highest(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that keep the highest value of each column under its own name."""
+    return [F.max(c).alias(c) for c in columns]
+
+
 def conditional_count(df: DataFrame, keys: Sequence[str], predicate: Column,
-                      name: str = "matches", weight: str | None = None) -> DataFrame:
+                      name: str = "matches", weight: str | None = None,
+                      latest: Sequence[str] = ()) -> DataFrame:
     """Rows per group where ``predicate`` holds; groups with none give 0, NULL keys group together.
 
     With ``weight``, each row stands for that many rows (pre-aggregated input).
+    Columns in ``latest`` keep the highest value of all rows of the group.
     """
     hits = indicator(predicate) if weight is None else F.when(predicate, F.col(weight)).otherwise(0)
-    return df.groupBy(*keys).agg(F.sum(hits).cast("long").alias(name))
+    return df.groupBy(*keys).agg(F.sum(hits).cast("long").alias(name), *highest(latest))
 
 
 def capacity_measures(df: DataFrame, keys: Sequence[str], predicate: Column, capacity: str,

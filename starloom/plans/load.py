@@ -45,9 +45,7 @@ from starloom.plans.occupancy import (
     DEFAULT_RUN_TS,
     REPORT_VIEW,
     OccupancyMart,
-    nyr_day_counts,
     occupancy_report,
-    wyr_day_counts,
 )
 from starloom.plans.ward_history import apply_later_runs, ward_history
 from starloom.session import fresh_folder
@@ -167,16 +165,17 @@ def refresh(kept: MartTables, sources: Sources, since: dt.date) -> MartTables:
     return replace(dims, fact=merged.select(*kept.fact.columns))
 
 
-def touched_ward_days(sources: Sources, recorded_since: dt.date) -> DataFrame:
-    """The ward-days that rows recorded on or after ``recorded_since`` belong to."""
+def touched_ward_days(sources: Sources, new_wards: DataFrame, recorded_since: dt.date) -> DataFrame:
+    """Daily rows that a row recorded on or after ``recorded_since`` belongs to, and all those of ``new_wards``.
+
+    Source rows are marked before they are counted, so one pass gives the figures and tells which days to keep.
+    """
     stamp = F.lit(recorded_since.isoformat()).cast("timestamp_ntz")
-    recent = sources.replace(**{name: sources[name].where(F.col("recorded_at") >= stamp)
+    marked = sources.replace(**{name: sources[name].withColumn("is_recent", F.col("recorded_at") >= stamp)
                                 for name in ("nyr_admission", "wyr_reservation")})
-    north = nyr_day_counts(recent).join(sources["nyr_bed"].select("bed_id", F.col("ward_id").alias("ward_no")), "bed_id") \
-        .select(F.col("day").alias("admission_date"), F.lit("NYR").alias("datasource"), "ward_no")
-    west = wyr_day_counts(recent).join(sources["wyr_bed"].select("bed_no", "ward_no"), "bed_no") \
-        .select(F.col("day").alias("admission_date"), F.lit("WYR").alias("datasource"), "ward_no")
-    return north.unionByName(west).distinct()
+    daily = OccupancyMart(marked, latest=["is_recent"]).members
+    return daily.join(new_wards.withColumn("is_new", F.lit(True)), new_wards.columns, "left") \
+        .where(F.col("is_recent") | F.col("is_new")).select(daily.columns).drop("is_recent")
 
 
 def catch_up(kept: MartTables, sources: Sources, recorded_since: dt.date, folder: str
@@ -190,10 +189,8 @@ def catch_up(kept: MartTables, sources: Sources, recorded_since: dt.date, folder
     wards = ["datasource", "ward_no"]
     ward_dim = stage_table(apply_later_runs(kept.ward_dim, sources["ward_extracts"]), folder, "ward_dimension")
     new_wards = ward_dim.select(*wards).distinct().join(kept.ward_dim.select(*wards), wards, "left_anti")
-    daily = stage_table(OccupancyMart(sources).members, folder, "daily")
-    touched = daily.join(touched_ward_days(sources, recorded_since), FACT_GRAIN, "left_semi")
-    first_time = daily.join(new_wards, wards, "left_semi")
-    staged = stage_table(touched.unionByName(first_time).dropDuplicates(FACT_GRAIN), folder, "touched_days")
+    touched = touched_ward_days(sources, new_wards, recorded_since)
+    staged = stage_table(touched.dropDuplicates(FACT_GRAIN), folder, "touched_days")
     dims = replace(next_dimensions(kept, staged, sources["ward_extracts"].limit(0)), ward_dim=ward_dim)
     dims = replace(dims, time_dim=stage_table(dims.time_dim, folder, "time_dimension"),
                    centre_dim=stage_table(dims.centre_dim, folder, "care_centre_dimension"))

@@ -27,6 +27,7 @@ Design notes for large inputs:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ from starloom.operators.dimensions import distinct_members, time_dimension
 from starloom.operators.facts import load_fact, star_join
 from starloom.operators.history import first_load_versions
 from starloom.operators.keys import assign_keys
-from starloom.operators.measures import capacity_measures, conditional_count, free_capacity
+from starloom.operators.measures import capacity_measures, conditional_count, free_capacity, highest
 from starloom.operators.quality import audit_log, audit_nulls, quarantine_rows
 from starloom.session import fresh_folder
 from starloom.sources.regional import Sources
@@ -153,26 +154,29 @@ def extract_wyr(src: Sources) -> DataFrame:
     return _finish_extract(rows, "WYR")
 
 
-def nyr_day_counts(src: Sources) -> DataFrame:
+def nyr_day_counts(src: Sources, latest: Sequence[str] = ()) -> DataFrame:
     """North admissions with a usable day, counted per (bed, day) before any join.
 
     Partial aggregation runs in every scan task, so the hot bed that holds a
     tenth of the admissions reaches the shuffle as at most one row per day
-    and task instead of as raw rows.
+    and task instead of as raw rows.  Columns in ``latest`` keep their highest value.
     """
-    admissions = src["nyr_admission"].select("bed_id", "admission_date").filter(~missing_day())
+    admissions = src["nyr_admission"].select("bed_id", "admission_date", *latest).filter(~missing_day())
     return admissions.groupBy("bed_id", to_day("admission_date").alias("day")).agg(
-        F.count(F.lit(1)).alias(WEIGHT))
+        F.count(F.lit(1)).alias(WEIGHT), *highest(latest))
 
 
-def wyr_day_counts(src: Sources) -> DataFrame:
-    """West bed assignments with a usable parsed day, counted per (bed, day)."""
+def wyr_day_counts(src: Sources, latest: Sequence[str] = ()) -> DataFrame:
+    """West bed assignments with a usable parsed day, counted per (bed, day).
+
+    Columns of the reservations in ``latest`` keep their highest value.
+    """
     reservations = src["wyr_reservation"].select(
-        "reservation_id", wyr_admission_day().alias("admission_date"))
+        "reservation_id", wyr_admission_day().alias("admission_date"), *latest)
     bridge = src["wyr_bedassigned"].select("reservation_id", "bed_no")
     rows = bridge.join(reservations, "reservation_id").filter(~missing_day())
     return rows.groupBy("bed_no", to_day("admission_date").alias("day")).agg(
-        F.count(F.lit(1)).alias(WEIGHT))
+        F.count(F.lit(1)).alias(WEIGHT), *highest(latest))
 
 
 def weighted_stack(src: Sources) -> DataFrame:
@@ -192,22 +196,23 @@ def weighted_stack(src: Sources) -> DataFrame:
     return union_sources(parts)
 
 
-def ward_days(src: Sources) -> DataFrame:
+def ward_days(src: Sources, latest: Sequence[str] = ()) -> DataFrame:
     """Stage 2 from counts per bed and day: the rows of :func:`daily_occupancy` over both extracts.
 
     Occupied beds are added up by ward number and day before names, towns and
     capacities join them, so no text is shuffled or held while counting.  Wards
     that read the same after folding are one row, which counts their beds once
-    for each of them.
+    for each of them.  ``latest`` names columns that admissions and reservations
+    share; each row then also has their highest value among its source rows.
     """
     parts = []
     for counts, beds, wards, label in [
-            (nyr_day_counts(src), src["nyr_bed"].select("bed_id", "ward_id", "bed_status"), nyr_wards(src), "NYR"),
-            (wyr_day_counts(src), src["wyr_bed"].select("bed_no", F.col("ward_no").alias("ward_id"), "bed_status"),
+            (nyr_day_counts(src, latest), src["nyr_bed"].select("bed_id", "ward_id", "bed_status"), nyr_wards(src), "NYR"),
+            (wyr_day_counts(src, latest), src["wyr_bed"].select("bed_no", F.col("ward_no").alias("ward_id"), "bed_status"),
              wyr_wards(src), "WYR")]:
         status = conform_status(fold_text(blank_text_to_null(beds, ["bed_status"]), ["bed_status"]))
         used = conditional_count(counts.join(status, beds.columns[0]), ["ward_id", "day"],
-                                 F.col("bed_status") == F.lit(OCCUPIED), "used", WEIGHT)
+                                 F.col("bed_status") == F.lit(OCCUPIED), "used", WEIGHT, latest)
         names = [c for c in TEXT_COLUMNS if c != "bed_status"]
         members = tag_source(fold_text(blank_text_to_null(wards, names), names), label) \
             .groupBy(*[c for c in DAILY_KEYS if c != "admission_date"]).agg(F.count(F.lit(1)).alias("alike"))
@@ -215,7 +220,7 @@ def ward_days(src: Sources) -> DataFrame:
             "admission_date": F.col("day"), "total_occupied_beds": F.col("used") * F.col("alike")}))
     return _daily_columns(free_capacity(
         union_sources(parts), "total_occupied_beds", "ward_capacity",
-        free="total_available_beds", ratio="bed_to_ward_ratio"))
+        free="total_available_beds", ratio="bed_to_ward_ratio"), latest)
 
 
 def missing_day(column: str = "admission_date"):
@@ -249,11 +254,11 @@ def daily_occupancy(cleansed: DataFrame) -> DataFrame:
         used="total_occupied_beds", free="total_available_beds", ratio="bed_to_ward_ratio"))
 
 
-def _daily_columns(measured: DataFrame) -> DataFrame:
+def _daily_columns(measured: DataFrame, latest: Sequence[str] = ()) -> DataFrame:
     return measured.withColumns({
         "the_month": month_abbrev("admission_date"),
         "the_year": year_number("admission_date"),
-    }).select(*DAILY_COLUMNS)
+    }).select(*DAILY_COLUMNS, *latest)
 
 
 def key_stage(daily: DataFrame) -> DataFrame:
@@ -281,16 +286,18 @@ class OccupancyMart:
 
     ``sources`` names the nine operational tables (see :class:`Sources`).
     ``wards`` is a ward dimension with history to use instead of a first load.
+    ``latest`` names columns whose highest value daily rows keep (see :func:`ward_days`).
     Properties are computed on first use; the keyed stage, dimensions and
     fact are pinned by their key assignment, so later consumers read them
     instead of recomputing the load.
     """
 
     def __init__(self, sources: Sources, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                 wards: DataFrame | None = None):
+                 wards: DataFrame | None = None, latest: Sequence[str] = ()):
         self.sources = sources
         self.run_ts = run_ts
         self.wards = wards
+        self.latest = latest
 
     @property
     def spark(self) -> SparkSession:
@@ -349,7 +356,7 @@ class OccupancyMart:
     @cached_property
     def daily(self) -> DataFrame:
         """Stage 2, from admissions counted per bed and day before the bed join."""
-        return ward_days(self.sources)
+        return ward_days(self.sources, self.latest)
 
     @cached_property
     def keyed(self) -> DataFrame:

@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.facts import merge_changed_facts
 from starloom.plans import load
 from starloom.plans.ward_history import history_problems, ward_history
 from starloom.session import fresh_folder
-from starloom.sources.regional import Sources
+from starloom.sources.regional import SOURCE_SCHEMAS, Sources
 
 SINCE = dt.date(2024, 7, 1)
 
@@ -124,6 +125,39 @@ def test_catching_up_again_keeps_every_fact_and_year(spark, caught_up):
     assert _rows(spark.table("bed_occupancy_report_v")) == _rows(mart.report)
 
 
+@pytest.fixture
+def odd_sources(spark):
+    # Made-up rows: bed 1 comes twice, and some days, times and names are missing.
+    old, new = dt.datetime(2024, 5, 1), dt.datetime(2024, 6, 2)
+    day = [dt.datetime(2024, 1, n, 9) for n in range(1, 6)]
+    tables = {
+        "nyr_admission": [(1, 1, day[0], old), (2, 1, day[0], new), (2, 1, day[0], new), (3, 1, day[1], old), (4, 1, None, new),
+                          (5, 1, day[2], None), (6, None, day[3], new), (7, 2, day[3], old), (8, 3, day[4], new)],
+        "nyr_bed": [(1, 10, "Occupied"), (2, 20, "occupied"), (3, 10, None)],
+        "nyr_ward": [(10, 1, "A", 4), (20, 1, None, 2)], "nyr_care_centre": [(1, "Home", None)],
+        "wyr_reservation": [(1, "01-02-2024", old), (2, "2024-01-03", new), (3, "unclear", new)],
+        "wyr_bedassigned": [(1, 5), (2, 5), (3, 5)], "wyr_bed": [(5, 10, "OCCUPIED")],
+        "wyr_ward": [(10, 7, "B", None)], "wyr_care_centre": [(7, "Home", "Town")]}
+    return Sources(spark, tables={name: spark.createDataFrame(rows, SOURCE_SCHEMAS[name]) for name, rows in tables.items()})
+
+
+def test_touched_days_are_found_while_counting(spark, odd_sources):
+    opened = spark.createDataFrame([("NYR", 20)], "datasource string, ward_no long")
+    touched = load.touched_ward_days(odd_sources, opened, CUTOFF)
+    assert _rows(touched.select("datasource", "ward_no", F.dayofmonth("admission_date"), "total_occupied_beds")) == [
+        ("NYR", 10, 1, 3), ("NYR", 10, 5, 0), ("NYR", 20, 4, 1), ("WYR", 10, 3, 1)]
+    physical = touched._jdf.queryExecution().executedPlan().toString()
+    assert physical.count("[admission_id#") == 1, "admissions are read once"
+
+
+def test_changed_facts_keep_their_keys(spark):
+    kept = spark.createDataFrame([(1, 1, 5, None), (2, 2, None, 7), (3, 3, 1, 1), (4, None, 1, 1)], "id long, day long, n long, free long")
+    new = spark.createDataFrame([(1, 5, 9), (2, 0, None), (6, 2, 2), (5, None, 3), (None, 8, 8)], "day long, n long, free long")
+    assert _rows(merge_changed_facts(kept, new, ["day"], "id", "n")) == [
+        (1, 1, 5, 9, "kept"), (2, 2, 0, None, "changed"), (3, 3, 1, 1, "kept"), (4, None, 1, 1, "kept"),
+        (5, 5, None, 3, "added"), (6, 6, 2, 2, "added"), (7, None, 8, 8, "added")]
+
+
 def test_only_years_with_changes_are_rewritten(spark):
     folder = fresh_folder(spark, "years-test")
     rows = spark.createDataFrame([(1, 2020), (2, 2021), (3, 2022)], "id long, y long")
