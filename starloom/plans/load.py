@@ -151,12 +151,14 @@ def fact_measures() -> dict[str, Column]:
 
 def refresh(kept: MartTables, sources: Sources, since: dt.date) -> MartTables:
     """The recurring run over rebuilt staging, keeping keys and ward history."""
-    staged = stage_table(OccupancyMart(sources).members, fresh_folder(sources.spark, "refresh-stage"),
-                         "daily")
+    folder = fresh_folder(sources.spark, "refresh-stage")
+    staged = stage_table(OccupancyMart(sources).members, folder, "daily")
     dims = next_dimensions(kept, staged, sources["ward_extracts"])
+    dims = replace(dims, ward_dim=stage_table(dims.ward_dim, folder, "ward_dimension"))
     recomputed, _ = load_fact(
         staged.filter(F.col("admission_date") >= F.lit(since.isoformat()).cast("date")),
-        lookups=fact_lookups(dims), measures=fact_measures(), key="report_id", order_by=FACT_GRAIN)
+        lookups=fact_lookups(dims), measures=fact_measures(), key=None, order_by=FACT_GRAIN)
+    recomputed = stage_table(recomputed, folder, "recomputed_facts")
     merged = merge_facts_since(
         kept=fact_grain(kept.fact, kept.time_dim, kept.ward_dim),
         recomputed=fact_grain(recomputed, dims.time_dim, dims.ward_dim),

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.facts import merge_changed_facts
+from starloom.operators.facts import load_fact, merge_changed_facts
 from starloom.plans import load
 from starloom.plans.ward_history import history_problems, ward_history
 from starloom.session import fresh_folder
@@ -150,6 +150,21 @@ def test_touched_days_are_found_while_counting(spark, odd_sources):
     assert physical.count("[admission_id#") == 1, "admissions are read once"
 
 
+def test_change_log_of_missing_and_repeated_keys(spark):
+    old = spark.createDataFrame([(None, 1), (5, 2), (5, 3), (6, None)], "id long, n long")
+    new = spark.createDataFrame([(None, 1), (5, 2), (6, None)], "id long, n long")
+    assert _rows(load.change_log("t", old, new, "id")) == sorted([
+        ("t", None, "removed", None, None, None), ("t", None, "added", None, None, None), ("t", 5, "changed", "n", "3", "2")], key=repr)
+
+
+def test_facts_without_a_key_are_not_numbered(spark):
+    stage = spark.createDataFrame([("a", 3), ("a", 3), (None, 4), ("c", None)], "name string, n long")
+    members = spark.createDataFrame([("a", 7), ("c", 9)], "name string, id long")
+    found = [load_fact(stage, [(members, ["name"], [], "id", "fk")], {"total": F.col("n")}, key, ["name"]) for key in (None, "k")]
+    assert _rows(found[0][0]) == _rows(found[1][0].drop("k")) == sorted([(7, 3), (7, 3), (9, None)], key=repr)
+    assert _rows(found[0][1]) == _rows(found[1][1]) == [(None, 4)]
+
+
 def test_changed_facts_keep_their_keys(spark):
     kept = spark.createDataFrame([(1, 1, 5, None), (2, 2, None, 7), (3, 3, 1, 1), (4, None, 1, 1)], "id long, day long, n long, free long")
     new = spark.createDataFrame([(1, 5, 9), (2, 0, None), (6, 2, 2), (5, None, 3), (None, 8, 8)], "day long, n long, free long")
@@ -174,6 +189,8 @@ def test_change_log_names_old_and_new_values(spark, caught_up):
     assert _rows(load.change_log("t", old, new, "id")) == sorted([
         ("t", 1, "changed", "name", "a", "A"), ("t", 1, "changed", "at", "2024-01-02 00:00:00", "2024-01-02 03:00:00"),
         ("t", 2, "changed", "n", None, "0"), ("t", 3, "removed", None, None, None), ("t", 4, "added", None, None, None)], key=repr)
+    plan = load.change_log("t", old, new, "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "array(" not in plan[plan.index("Join FullOuter"):], "rows are joined before they become texts"
     kept, mart = caught_up[2], caught_up[4]
     assert load.mart_changes(mart, mart).count() == 0
     found = load.mart_changes(kept, mart)
