@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.facts import load_fact, merge_changed_facts
 from starloom.plans import load
+from starloom.plans.occupancy import OccupancyMart
 from starloom.plans.ward_history import history_problems, ward_history
 from starloom.session import fresh_folder
 from starloom.sources.regional import SOURCE_SCHEMAS, Sources
@@ -150,6 +151,17 @@ def test_touched_days_are_found_while_counting(spark, odd_sources):
     assert physical.count("[admission_id#") == 1, "admissions are read once"
 
 
+def test_error_logs_read_only_incomplete_rows(spark, odd_sources):
+    nothing = odd_sources.replace(nyr_admission=odd_sources["nyr_admission"].limit(0), wyr_bedassigned=odd_sources["wyr_bedassigned"].limit(0))
+    for sources, staged, incomplete in [(odd_sources, 11, 6), (nothing, 0, 0)]:
+        plain, stored = OccupancyMart(sources), OccupancyMart(sources)
+        stored.store_stage(fresh_folder(spark, "stage-test"))
+        assert (stored.stacked.count(), stored.incomplete.count()) == (staged, incomplete)
+        assert stored.audited == plain.audited
+        assert _rows(stored.date_errors) == _rows(plain.date_errors)
+        assert _rows(stored.other_errors) == _rows(plain.other_errors)
+
+
 def test_change_log_of_missing_and_repeated_keys(spark):
     old = spark.createDataFrame([(None, 1), (5, 2), (5, 3), (6, None)], "id long, n long")
     new = spark.createDataFrame([(None, 1), (5, 2), (6, None)], "id long, n long")
